@@ -11,6 +11,9 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -268,7 +271,6 @@ def hashed_token_encoder(dim: int = 64):
     It stands in for a language model's token table when none is supplied;
     callers pass their own ``encode(list_of_token_lists) -> list_of_matrices``.
     """
-    import numpy as np
     import xxhash
 
     def encode(token_lists):
@@ -291,8 +293,6 @@ def embed_text(df: DataFrame, column: str, encoder=None, dim: int = 64, key: str
     Texts are tokenized whole (Unicode word characters and single symbols);
     an empty text gets a zero vector.
     """
-    import numpy as np
-    import pandas as pd
     import regex
 
     make = encoder or hashed_token_encoder(dim)

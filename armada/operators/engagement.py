@@ -175,6 +175,22 @@ def approx_session_quantiles(app_sessions: DataFrame, asg: DataFrame, study: Stu
                         for i, n in enumerate(["p25", "p50", "p75", "p90"])])
 
 
+def approx_daily_active_users(activity: DataFrame, asg: DataFrame, study: Study,
+                              rsd: float = 0.008) -> DataFrame:
+    """Per (active_date, arm): approximate distinct active users (HyperLogLog++, relative sd ``rsd``).
+
+    Each partition keeps a fixed-size sketch per group, so the cost does not
+    grow with the number of distinct users; rsd 0.008 keeps the error under 2%
+    with 95% probability.  Users count for every arm they ever held.
+    """
+    days = (activity.filter((F.col("keep_alive_flag") == 1) & F.col("user_id").isNotNull()
+                            & (F.col("user_id") != "") & study.dates_in_window("active_date"))
+            .select("user_id", "active_date"))
+    return (days.join(attr.ever_arms(asg, study), "user_id")
+            .groupBy("active_date", "variation")
+            .agg(F.approx_count_distinct("user_id", rsd).alias("users")))
+
+
 def _distinct_triples(df: DataFrame) -> DataFrame:
     return df.select("user_id", "bot_id", "event_date").filter(F.col("bot_id").isNotNull()).distinct()
 

@@ -1,0 +1,101 @@
+"""Writing results: replace one experiment's report, refresh single days, export CSV, reuse stored tables.
+
+Report tables are Parquet folders partitioned by ``experiment_id`` (and by
+``event_date`` for daily reports).  Replacing uses dynamic partition
+overwrite, so a job rewrites only the partitions it owns and leaves other
+experiments and days alone.  A partition whose new result is empty is
+overwritten with an empty file of the table's schema, because dynamic
+overwrite never touches partitions that receive no rows.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _escape(spark: SparkSession, value) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    text = value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
+    utils = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return utils.escapePathName(text)
+
+
+def partition_path(spark: SparkSession, target: str, spec: dict) -> str:
+    parts = [f"{k}={_escape(spark, v)}" for k, v in spec.items()]
+    return "/".join([target.rstrip("/"), *parts])
+
+
+def _overwrite_partitions(df: DataFrame, target: str, partition_cols: list[str]) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(target))
+
+
+def _clear_partition(df: DataFrame, target: str, spec: dict) -> None:
+    """Overwrite one partition folder with an empty file carrying the data columns' schema."""
+    spark = df.sparkSession
+    data_cols = [c for c in df.columns if c not in spec]
+    empty = spark.createDataFrame([], df.select(*data_cols).schema)
+    empty.coalesce(1).write.mode("overwrite").parquet(partition_path(spark, target, spec))
+
+
+def write_report(df: DataFrame, target: str, experiment: str) -> None:
+    """Store ``df`` as the rows of ``experiment`` in the report at ``target``, replacing its previous rows."""
+    rows = df.withColumn("experiment_id", F.lit(experiment))
+    if df.isEmpty():
+        _clear_partition(rows, target, {"experiment_id": experiment})
+    else:
+        _overwrite_partitions(rows, target, ["experiment_id"])
+
+
+def refresh_days(df: DataFrame, target: str, experiment: str, days, day_col: str = "event_date") -> None:
+    """Replace the given days of ``experiment`` in a daily report; days with no new rows are cleared.
+
+    ``df`` must hold exactly the recomputed rows of those days.  Other days and
+    experiments keep their files, and rerunning with the same input rewrites
+    the same partitions with the same rows.
+    """
+    days = sorted(set(days))
+    rows = df.withColumn("experiment_id", F.lit(experiment))
+    present = {r[0] for r in rows.select(day_col).distinct().collect()}
+    if present:
+        _overwrite_partitions(rows, target, ["experiment_id", day_col])
+    for d in days:
+        if d not in present:
+            _clear_partition(rows, target, {"experiment_id": experiment, day_col: d})
+
+
+def read_report(spark: SparkSession, target: str, experiment: str | None = None,
+                schema=None) -> DataFrame:
+    """A stored report (optionally one experiment's rows, pruned to its partition)."""
+    reader = spark.read.option("basePath", target)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(target)
+    if experiment is not None:
+        df = df.filter(F.col("experiment_id") == F.lit(experiment))
+    return df
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """CSV with a header; values with newlines, quotes or commas are quoted, quotes doubled."""
+    (df.write.mode("overwrite").option("header", True).option("quoteAll", False)
+     .option("escape", '"').option("quote", '"').csv(path))
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Reuse the table stored at ``path`` when present, else store ``df`` there first; read it back.
+
+    Put every parameter that shapes ``df`` into ``path``, so different inputs
+    never share a stored table.
+    """
+    spark = df.sparkSession
+    df.write.mode("ignore").parquet(path)
+    return spark.read.parquet(path)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace a whole stored table (for small dimension tables such as the registry)."""
+    df.write.mode("overwrite").parquet(path)
