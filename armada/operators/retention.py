@@ -8,6 +8,8 @@ create hot join keys, and no per-user date list is ever collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from armada.functions.columns import ratio, valid_user
 from armada.operators import attribution as attr
 from armada.study import Study
 
+EPOCH_DAY = dt.date(1970, 1, 1)
 HORIZONS = (1, 3, 7, 15)
 # Return days counted after the window end by active-user retention.
 FOLLOWUP_DAYS = 15
@@ -126,7 +129,7 @@ def retention_curve(first_visits: DataFrame, backend: DataFrame, asg: DataFrame,
             .select("user_id", "variation").distinct())
     cohort_arms = cohort.join(arms, "user_id", "left")
     day = F.to_date(F.timestamp_millis("ingest_timestamp"))
-    end_ms = (study.end_date.toordinal() - 719162 + 1) * 86_400_000
+    end_ms = (study.end_date - EPOCH_DAY).days * 86_400_000 + 86_400_000
     visits = (backend.filter((F.col("event_name") == F.lit(event_name))
                              & (F.col("device_type") == F.lit("MOBILE"))
                              & (F.col("ingest_timestamp") < F.lit(end_ms)))
