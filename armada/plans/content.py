@@ -7,13 +7,12 @@ rescanning the event logs.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from armada import sinks
 from armada.operators import content as con
 from armada.plans import params
+from armada.plans.params import slug
 from armada.sources.tables import Tables
 
 
@@ -21,10 +20,6 @@ def _tag(spark, tag):
     return params.setting(spark, "armada.item.tag", tag)
 
 
-def _slug(value) -> str:
-    return re.sub(r"[^A-Za-z0-9_.-]", lambda m: f"%{ord(m.group()):02X}", str(value))
-
-
 def items_with_tag(spark: SparkSession, root: str, tag: str | None = None) -> DataFrame:
     return con.items_with_tag(Tables(spark, root).bot_catalog, _tag(spark, tag))
 
@@ -51,7 +46,7 @@ def stored_behaviour(spark: SparkSession, root: str, tag: str | None = None, aft
                      group: str = "tagged") -> DataFrame:
     """item_behaviour, stored once per (tables, tag, date, group) and reused when present."""
     tag, after = _tag(spark, tag), params.after_date(spark, after)
-    path = (f"{params.output_root(spark)}/item_behaviour/root={_slug(root)}/tag={_slug(tag)}"
+    path = (f"{params.output_root(spark)}/item_behaviour/root={slug(root)}/tag={slug(tag)}"
             f"/after={after.isoformat()}/group={group}")
     return sinks.materialize(item_behaviour(spark, root, tag, after, group), path)
 
@@ -113,7 +108,7 @@ def tagged_vs_matched_test(spark: SparkSession, root: str, tag: str | None = Non
     """The Welch comparison, published together with the cluster and distribution summaries."""
     tag = _tag(spark, tag)
     test = con.welch_test(groups(spark, root, tag, after))
-    out = publish_to or f"{params.output_root(spark)}/tag_analysis/tag={_slug(tag)}"
+    out = publish_to or f"{params.output_root(spark)}/tag_analysis/tag={slug(tag)}"
     test.write.mode("overwrite").parquet(f"{out}/comparison")
     cluster_items(spark, root, tag, after).write.mode("overwrite").parquet(f"{out}/clusters")
     distribution_summary(spark, root, tag, after).write.mode("overwrite").parquet(f"{out}/distribution")

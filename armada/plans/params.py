@@ -9,6 +9,7 @@ defaults describe a demonstration experiment and its main phase.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -73,3 +74,8 @@ def shared_dir(spark: SparkSession) -> str:
             raise
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="armada-"))
         return checkpoint_dir(spark)
+
+
+def slug(value) -> str:
+    """A value as one folder name (characters other than letters, digits, '_', '.', '-' percent-encoded)."""
+    return re.sub(r"[^A-Za-z0-9_.-]", lambda m: f"%{ord(m.group()):02X}", str(value))
