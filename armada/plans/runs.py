@@ -8,12 +8,15 @@ DataFrame lists every stored report with its row count for the experiment.
 
 from __future__ import annotations
 
+import uuid
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armada import sinks
+from armada.operators import attribution as attr
 from armada.operators import catalog as cat
 from armada.operators import engagement as eng
 from armada.operators import monetization as mon
@@ -21,7 +24,7 @@ from armada.operators import retention as ret
 from armada.plans import catalog as catalog_jobs
 from armada.plans import params
 from armada.plans.engagement import chat_depth_report_path, inner_days, refresh_chat_depth
-from armada.sources.tables import Tables
+from armada.sources.tables import SCHEMAS, Tables
 from armada.study import Study
 
 SUMMARY_SCHEMA = "report string, experiment_id string, rows bigint"
@@ -126,6 +129,42 @@ def _chat_depth(spark: SparkSession, t: Tables, s: Study) -> DataFrame:
     return _stored(spark, "chat_depth_daily", s.experiment)
 
 
+SLICED_LOGS = ("chat_send_log", "ui_event_log")
+
+
+class _SlicedTables:
+    """Raw tables, except that the sliced logs are read from their written slices."""
+
+    def __init__(self, tables: Tables, slices: dict[str, DataFrame]):
+        self._tables, self._slices = tables, slices
+
+    def __getattr__(self, name: str) -> DataFrame:
+        return self._slices[name] if name in self._slices else getattr(self._tables, name)
+
+
+@contextmanager
+def experiment_slice(spark: SparkSession, t: Tables, s: Study):
+    """The experiment's rows of the chat and client logs, written once to the shared folder.
+
+    A row is kept when its user ever held an arm of the experiment and its
+    event date lies in [date(S), date(E)] or its ingest time in [S, E]; every
+    metric of a run filters within that, so all of them read the slice instead
+    of the whole logs.  The slice folder is made by this run and removed at its end.
+    """
+    folder = f"{params.shared_dir(spark)}/armada-slices/{uuid.uuid4().hex}"
+    users = attr.ever_arms(t.assignment_log, s).select("user_id").distinct()
+    slices = {}
+    for name in SLICED_LOGS:
+        keep = s.dates_in_window("event_date") | s.instant_in_window("ingest_timestamp")
+        t[name].filter(keep).join(users, "user_id", "left_semi").write.parquet(f"{folder}/{name}")
+        slices[name] = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}")
+    try:
+        yield _SlicedTables(t, slices)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def resolve(spark: SparkSession, root: str, tag: str | None, as_of) -> Study | None:
     """Refresh the stored registry and resolve ``tag`` to its experiment's study."""
     registry = catalog_jobs.experiment_registry_refresh(spark, root, as_of)
@@ -138,9 +177,11 @@ def full_tag_run(spark: SparkSession, root: str, tag: str | None = None, as_of=N
     if s is None:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
     t = Tables(spark, root)
-    parts = [_retention(spark, t, s), _chat_depth(spark, t, s),
-             _store_all(spark, engagement_reports(t, s), s.experiment),
-             _store_all(spark, revenue_reports(t, s), s.experiment)]
+    parts = [_retention(spark, t, s)]
+    with experiment_slice(spark, t, s) as sliced:
+        parts += [_chat_depth(spark, sliced, s),
+                  _store_all(spark, engagement_reports(sliced, s), s.experiment),
+                  _store_all(spark, revenue_reports(sliced, s), s.experiment)]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -150,9 +191,9 @@ def engagement_refresh_run(spark: SparkSession, root: str, tag: str | None = Non
     s = resolve(spark, root, tag, as_of)
     if s is None:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
-    t = Tables(spark, root)
-    return _chat_depth(spark, t, s).unionByName(
-        _store_all(spark, engagement_reports(t, s), s.experiment))
+    with experiment_slice(spark, Tables(spark, root), s) as sliced:
+        return _chat_depth(spark, sliced, s).unionByName(
+            _store_all(spark, engagement_reports(sliced, s), s.experiment))
 
 
 def all_tags_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
