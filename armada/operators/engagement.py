@@ -10,7 +10,7 @@ experiment dominates the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armada.functions.columns import ratio
@@ -290,49 +290,50 @@ def view_total(ui_events: DataFrame, asg: DataFrame, study: Study) -> DataFrame:
 
 # -- ordered per-user metrics ------------------------------------------------------------
 
-def _epoch_us(c: str) -> F.Column:
-    return F.unix_micros(F.col(c))
+def sessions(events: DataFrame, gap: int, ts: str = "ingest_timestamp",
+             bucket_seconds: int = 3600) -> DataFrame:
+    """Per user, runs of events with no pause over ``gap`` seconds: start, end, events, distinct bots.
 
-
-def previous_event_time(events: DataFrame, ts: str = "ingest_timestamp", tie: str = "event_id",
-                        bucket_seconds: int = 3600) -> DataFrame:
-    """Adds ``prev_us``: the user's previous event time (epoch microseconds) in (ts, tie) order.
-
-    The ordering window is partitioned by (user, hour bucket) rather than by
-    user, so one very active user is spread over many tasks; the first event of
-    a bucket takes the last event of the preceding bucket.  Callers only use
-    gaps up to ``bucket_seconds``: an event with no predecessor in its own or the
-    previous bucket is further than that from any earlier event.
+    Two session-window aggregations keep every group bounded.  The first
+    merges events into session fragments inside (user, time bucket) groups,
+    so one very active user is spread over many tasks; the second merges each
+    user's fragments (at most a few per bucket) with a per-row gap that spans
+    the fragment plus ``gap``.  A pause of exactly ``gap`` seconds stays in the
+    session; one microsecond more starts a new one.
     """
-    us = bucket_seconds * 1_000_000
-    ev = events.withColumn("_us", _epoch_us(ts)).withColumn("_bucket", F.floor(F.col("_us") / us))
-    w = Window.partitionBy("user_id", "_bucket").orderBy("_us", tie)
-    ev = ev.withColumn("_prev_in", F.lag("_us").over(w))
-    last = (ev.groupBy("user_id", "_bucket").agg(F.max("_us").alias("_prev_bucket_last"))
-            .withColumn("_bucket", F.col("_bucket") + 1))
-    return (ev.join(last, ["user_id", "_bucket"], "left")
-            .withColumn("prev_us", F.coalesce("_prev_in", "_prev_bucket_last"))
-            .drop("_prev_in", "_prev_bucket_last"))
+    gap_us = gap * 1_000_000 + 1
+    bucket = F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000))
+    fragments = (events.groupBy("user_id", bucket.alias("_bucket"),
+                                F.session_window(ts, f"{gap_us} microseconds").alias("_w"))
+                 .agg(F.min(ts).alias("_start"), F.max(ts).alias("_end"), F.count(F.lit(1)).alias("_n"),
+                      F.collect_set("bot_id").alias("_bots")))
+    span = F.concat((F.unix_micros("_end") - F.unix_micros("_start") + F.lit(gap_us)).cast("string"),
+                    F.lit(" microseconds"))
+    return (fragments.groupBy("user_id", F.session_window("_start", span).alias("_s"))
+            .agg(F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+                 F.sum("_n").alias("events"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("_bots")))).cast("long").alias("bots")))
 
 
 def dwell_time(ui_events: DataFrame, asg: DataFrame, study: Study,
                gap: int = DWELL_GAP_SECONDS) -> DataFrame:
     """Per arm: dwell minutes between page views (gaps over ``gap`` s count 0), users, per-user means.
 
-    Dwell of a view = seconds since the user's previous view.  Per user:
-    minutes, minutes per distinct active day and per distinct page; then per
-    arm the sum, the user count and the means over users.
+    The dwell of a view is the time since the user's previous view, or 0 after
+    a longer pause, so a user's total dwell is the summed span of their view
+    sessions.  Per user: minutes, minutes per distinct active day and per
+    distinct page; per arm the sum, the user count and the means over users.
     """
     views = (_ui(ui_events, "page_view").filter(study.midnight_in_window("event_date"))
              .dropDuplicates(["event_id"])
-             .select("user_id", "event_id", "ingest_timestamp", "event_date", "page_name"))
-    dwell_s = (F.col("_us") - F.col("prev_us")) / 1e6
-    timed = previous_event_time(views, bucket_seconds=max(gap, 1)).withColumn(
-        "dwell", F.when(F.col("prev_us").isNull() | (dwell_s > gap), 0.0).otherwise(dwell_s))
-    per_user = timed.groupBy("user_id").agg(
-        (F.sum("dwell") / 60.0).alias("minutes"), F.count_distinct("event_date").alias("days"),
-        F.count_distinct("page_name").alias("pages"))
-    per_user = (per_user.withColumn("per_day", ratio("minutes", "days"))
+             .select("user_id", "event_id", "bot_id", "ingest_timestamp", "event_date", "page_name"))
+    spans = (sessions(views, gap)
+             .withColumn("_s", F.unix_micros("session_end") - F.unix_micros("session_start"))
+             .groupBy("user_id").agg((F.sum("_s") / 6e7).alias("minutes")))
+    spread = views.groupBy("user_id").agg(F.count_distinct("event_date").alias("days"),
+                                          F.count_distinct("page_name").alias("pages"))
+    per_user = (spans.join(spread, "user_id")
+                .withColumn("per_day", ratio("minutes", "days"))
                 .withColumn("per_page", ratio("minutes", "pages")))
     out = per_user.join(attr.ever_arms(asg, study), "user_id").groupBy("variation").agg(
         F.sum("minutes").alias("minutes"), F.count(F.lit(1)).alias("users"),
@@ -342,37 +343,6 @@ def dwell_time(ui_events: DataFrame, asg: DataFrame, study: Study,
 
 
 def ui_sessions(ui_events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Client sessions: a new session starts at a user's first event or after more than ``gap`` s idle.
-
-    Two passes keep every group bounded: sessions are first cut inside
-    (user, hour-bucket) fragments, then fragments are stitched per user in
-    time order (at most one fragment start per bucket continues a session, so
-    the per-user pass sees a calendar-bounded number of rows).
-    """
-    ev = ui_events.dropDuplicates(["event_id"]).select("user_id", "event_id", "bot_id",
-                                                       "ingest_timestamp")
-    ev = previous_event_time(ev, bucket_seconds=max(gap, 1))
-    gap_us = gap * 1_000_000
-    ev = ev.withColumn("_new", F.col("prev_us").isNull() | ((F.col("_us") - F.col("prev_us")) > gap_us))
-    # Session starts are the events with _new; give every event the start time of its session.
-    # Inside a bucket, the start is the latest _new at or before the event; events before the
-    # bucket's first start continue the session carried over from earlier buckets.
-    w = Window.partitionBy("user_id", "_bucket").orderBy("_us", "event_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ev = ev.withColumn("_start_in", F.max(F.when(F.col("_new"), F.col("_us"))).over(w))
-    starts = (ev.filter("_new").groupBy("user_id", "_bucket")
-              .agg(F.max("_us").alias("_last_start")))
-    # Per user, each bucket inherits the latest session start of the buckets before it; this
-    # window sees one row per (user, bucket with events), a calendar-bounded count.
-    earlier = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    bk = (ev.select("user_id", "_bucket").distinct()
-          .join(starts, ["user_id", "_bucket"], "left")
-          .withColumn("_before", F.max("_last_start").over(earlier))
-          .select("user_id", "_bucket", "_before"))
-    ev = ev.join(bk, ["user_id", "_bucket"], "left").withColumn(
-        "session_us", F.coalesce("_start_in", "_before"))
-    out = ev.groupBy("user_id", "session_us").agg(
-        F.min("ingest_timestamp").alias("session_start"), F.max("ingest_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("events"), F.count_distinct("bot_id").alias("bots"))
-    return out.select("user_id", "session_start", "session_end", "events", "bots")
+    """Client sessions: a new session starts at a user's first event or after more than ``gap`` s idle."""
+    ev = ui_events.dropDuplicates(["event_id"]).select("user_id", "event_id", "bot_id", "ingest_timestamp")
+    return sessions(ev, gap).select("user_id", "session_start", "session_end", "events", "bots")
