@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -55,3 +55,17 @@ def whole_days(start: str | Column, end: str | Column) -> Column:
 def ingest_seconds(ms: str | Column) -> Column:
     """Epoch milliseconds floored to a whole-second timestamp."""
     return F.timestamp_seconds(F.floor(col(ms) / F.lit(1000)))
+
+
+def attach_control(rows: DataFrame, keys: list[str], control: str, cols: list[str]) -> DataFrame:
+    """Treatment rows with the control row's ``cols`` of the same ``keys`` alongside (as ``c_<col>``).
+
+    ``rows`` are aggregated metrics, one per (keys, arm), so each window group
+    holds at most one row per arm; the metric plan runs once, with no join or
+    subquery.  Rows whose keys have no control row are dropped.
+    """
+    w = Window.partitionBy(*[F.col(k) for k in keys])
+    is_control = F.col("variation") == F.lit(control)
+    out = rows.select("*", F.max(is_control.cast("int")).over(w).alias("_has_control"),
+                      *[F.max(F.when(is_control, F.col(c))).over(w).alias(f"c_{c}") for c in cols])
+    return out.filter((F.col("_has_control") == 1) & ~is_control).drop("_has_control")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armada.functions import stats
-from armada.functions.columns import ratio
+from armada.functions.columns import attach_control, ratio
 from armada.operators import attribution as attr
 from armada.study import Study
 
@@ -88,11 +88,11 @@ def ltv_daily(purchase_log: DataFrame, asg: DataFrame, study: Study) -> DataFram
     The experiment's earliest qualifying purchase day (pooled over arms) is dropped.
     """
     rows = _exposed_orders(purchase_log, asg, study)
-    first_day = rows.agg(F.min("event_date")).scalar()
-    rows = rows.filter(F.col("event_date") > first_day)
     out = rows.groupBy("variation", "event_date").agg(
         F.count(F.lit(1)).alias("payers"), F.sum("revenue").alias("revenue"),
         F.sum(F.when(F.col("offset") <= LTV_DAYS, F.col("revenue")).otherwise(0.0)).alias("_r7"))
+    # one row per (arm, day) remains, so the pooled first day is a small window minimum
+    out = out.filter(F.col("event_date") > F.min("event_date").over(Window.partitionBy()))
     return out.select("variation", "event_date", "payers", F.round("revenue", 4).alias("revenue"),
                       ratio("_r7", "payers", 4).alias("ltv7"),
                       ratio("revenue", "payers", 4).alias("arppu"))
@@ -101,12 +101,11 @@ def ltv_daily(purchase_log: DataFrame, asg: DataFrame, study: Study) -> DataFram
 def payment_rate_daily(purchase_log: DataFrame, asg: DataFrame, study: Study) -> DataFrame:
     """ltv_daily plus purchase_users (any purchase row that day, on/after exposure) and payers / purchase_users."""
     ltv = ltv_daily(purchase_log, asg, study)
-    paid_rows = _exposed_orders(purchase_log, asg, study)
-    first_day = paid_rows.agg(F.min("event_date")).scalar()
     p = purchases(purchase_log).filter(F.col("event_date") <= F.lit(study.end_date))
+    # the trimmed first day is already absent from ltv, so the left join drops it here too
     anyone = (p.select("user_id", "event_date").distinct()
               .join(attr.first_exposure(asg, study), "user_id")
-              .filter((F.col("event_date") >= F.col("first_date")) & (F.col("event_date") > first_day))
+              .filter(F.col("event_date") >= F.col("first_date"))
               .groupBy("variation", "event_date").agg(F.count(F.lit(1)).alias("purchase_users")))
     out = ltv.join(anyone, ["variation", "event_date"], "left")
     return out.select("variation", "event_date", "payers", "revenue", "ltv7", "arppu",
@@ -275,10 +274,7 @@ def ad_metrics(ad_log: DataFrame, asg: DataFrame, study: Study) -> DataFrame:
 # -- comparisons -----------------------------------------------------------------------------
 
 def _with_control(metrics: DataFrame, control: str, cols: list[str]) -> DataFrame:
-    ctrl = metrics.filter(F.col("variation") == F.lit(control))
-    treat = metrics.filter(F.col("variation") != F.lit(control))
-    out = treat.select("*", *[ctrl.select(c).scalar().alias(f"c_{c}") for c in cols])
-    return out.filter(F.col(f"c_{cols[0]}").isNotNull())
+    return attach_control(metrics, [], control, cols)
 
 
 def _raw_uplift(t, c, zero_value):

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armada.functions import stats
-from armada.functions.columns import ratio, valid_user
+from armada.functions.columns import arm_sort_key, attach_control, ratio, valid_user
 from armada.operators import attribution as attr
 from armada.study import Study
 
@@ -166,17 +166,7 @@ def retention_rates(wide: DataFrame, horizons=HORIZONS) -> DataFrame:
 
 
 def _against_control(rows: DataFrame, keys: list[str], control: str, cols: list[str]) -> DataFrame:
-    """Treatment rows joined with the control row of the same keys (control columns prefixed c_).
-
-    Rows without a control counterpart are dropped.  With no keys there is one
-    control row per table; its values are attached as scalar subqueries.
-    """
-    ctrl = rows.filter(F.col("variation") == F.lit(control))
-    treat = rows.filter(F.col("variation") != F.lit(control))
-    if not keys:
-        attached = treat.select("*", *[ctrl.select(c).scalar().alias(f"c_{c}") for c in cols])
-        return attached.filter(F.col(f"c_{cols[0]}").isNotNull())
-    return treat.join(ctrl.select(*keys, *[F.col(c).alias(f"c_{c}") for c in cols]), keys)
+    return attach_control(rows, keys, control, cols)
 
 
 def _z_and_uplift(p_t, n_t, p_c, n_c):
@@ -229,12 +219,17 @@ def retention_report_frequentist(wide: DataFrame, control: str = "0") -> DataFra
 
 
 def trim_observed_days(wide: DataFrame, key: str = "dt") -> DataFrame:
-    """Drop the earliest and latest observed day (pooled over arms) when there are more than 2."""
-    span = wide.agg(F.min(key).alias("lo"), F.max(key).alias("hi"),
-                    F.count_distinct(key).alias("n"))
-    lo, hi, n = (span.select(c).scalar() for c in ("lo", "hi", "n"))
-    keep = (n <= 2) | ((F.col(key) > lo) & (F.col(key) < hi))
-    return wide.filter(keep)
+    """Drop the earliest and latest observed day (pooled over arms) when there are more than 2.
+
+    The wide table has one row per (day, arm), so the window over all of it
+    sees at most days x arms rows.
+    """
+    everything = Window.partitionBy()
+    days = F.size(F.collect_set(key).over(everything))
+    keep = (F.col("_n") <= 2) | ((F.col(key) > F.col("_lo")) & (F.col(key) < F.col("_hi")))
+    return (wide.select("*", F.min(key).over(everything).alias("_lo"), F.max(key).over(everything).alias("_hi"),
+                        days.alias("_n"))
+            .filter(keep).drop("_lo", "_hi", "_n"))
 
 
 def retention_report_bayes(wide: DataFrame, control: str = "0", trim: bool = True) -> DataFrame:
@@ -324,15 +319,17 @@ def mean_retention_curve(rates: DataFrame, control: str = "0") -> DataFrame:
 
 
 def baseline_retention_test(curve: DataFrame) -> DataFrame:
-    """Prototype test of each arm's daily rate against the lowest arm's unweighted mean rate b."""
-    from armada.functions.columns import arm_sort_key
+    """Prototype test of each arm's daily rate against the lowest arm's unweighted mean rate b.
 
+    The curve has one row per (arm, day), so the windows over it are small.
+    """
+    everything = Window.partitionBy()
     rows = (curve.filter(F.col("variation").isNotNull() & (F.col("users") > 0))
-            .withColumn("rate", ratio("retained", "users")))
-    lowest = rows.select(F.min(arm_sort_key("variation")).alias("k")).select("k.text")
-    low_arm = lowest.scalar()
-    b = rows.filter(F.col("variation") == low_arm).agg(F.avg("rate")).scalar()
-    others = rows.filter(F.col("variation") != low_arm).withColumn("baseline", b)
+            .withColumn("rate", ratio("retained", "users"))
+            .withColumn("_low", F.min(arm_sort_key("variation")).over(everything)["text"]))
+    lowest = F.col("variation") == F.col("_low")
+    others = (rows.withColumn("baseline", F.avg(F.when(lowest, F.col("rate"))).over(everything))
+              .filter(~lowest))
     bb = F.col("baseline")
     z = F.when((bb > 0) & (bb < 1),
                (F.col("rate") - bb) / F.sqrt(bb * (1.0 - bb) / F.col("users").cast("double")))
