@@ -92,7 +92,8 @@ def ltv_daily(purchase_log: DataFrame, asg: DataFrame, study: Study) -> DataFram
         F.count(F.lit(1)).alias("payers"), F.sum("revenue").alias("revenue"),
         F.sum(F.when(F.col("offset") <= LTV_DAYS, F.col("revenue")).otherwise(0.0)).alias("_r7"))
     # one row per (arm, day) remains, so the pooled first day is a small window minimum
-    out = out.filter(F.col("event_date") > F.min("event_date").over(Window.partitionBy()))
+    out = (out.withColumn("_first", F.min("event_date").over(Window.partitionBy()))
+           .filter(F.col("event_date") > F.col("_first")))
     return out.select("variation", "event_date", "payers", F.round("revenue", 4).alias("revenue"),
                       ratio("_r7", "payers", 4).alias("ltv7"),
                       ratio("revenue", "payers", 4).alias("arppu"))
