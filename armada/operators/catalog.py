@@ -196,9 +196,14 @@ def registry_study(registry_row) -> Study:
 
 
 def resolve_study(registry: DataFrame, tag: str) -> Study | None:
-    """Look up the experiment of a tag key; collects at most one registry row."""
+    """Look up the experiment of a tag key; collects at most one registry row.
+
+    None when no row has the key, or when the row found lacks a start or end.
+    """
     rows = experiment_by_tag(registry, tag).take(1)
-    return registry_study(rows[0]) if rows else None
+    if not rows or rows[0]["phase_start_time"] is None or rows[0]["phase_end_time"] is None:
+        return None
+    return registry_study(rows[0])
 
 
 def as_of_datetime(value) -> dt.datetime:

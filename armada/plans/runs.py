@@ -19,6 +19,7 @@ from armada import sinks
 from armada.operators import attribution as attr
 from armada.operators import catalog as cat
 from armada.operators import engagement as eng
+from armada.operators import experiments as multi
 from armada.operators import monetization as mon
 from armada.operators import retention as ret
 from armada.plans import catalog as catalog_jobs
@@ -197,25 +198,37 @@ def engagement_refresh_run(spark: SparkSession, root: str, tag: str | None = Non
 
 
 def all_tags_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """For every tag key in the registry, the daily chat, view and payer reports of its experiment.
+    """For every tag key in the registry, the daily chat depth, bot view and payer reports of its experiment.
 
-    The registry is a bounded dimension (one row per tag key), so its rows
-    are resolved on the driver and each experiment's reports are separate
-    Spark jobs over the same cached-free scans.
+    The registry is refreshed and every tag key resolved to its experiment;
+    then each report is one plan for all experiments (keyed by experiment_id),
+    so each log is scanned once however many tags there are.  Every
+    experiment's partitions are replaced (chat depth day by day), and the
+    summary lists each report's stored row count per experiment.
     """
     registry = catalog_jobs.experiment_registry_refresh(spark, root, as_of)
-    keys = sorted(r["tag_key"] for r in cat.list_tags(registry).collect())
+    studies = multi.Studies.of(multi.registry_windows(registry))
+    if studies.count == 0:
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
     t = Tables(spark, root)
+    owned = studies.windows.select("experiment_id")
+    ids = list(studies.ids) if studies.ids is not None else [r[0] for r in owned.collect()]
+    chat_target = chat_depth_report_path(spark)
+    sinks.refresh_experiment_days(multi.chat_depth_daily(t.chat_send_log, t.assignment_log, studies),
+                                  chat_target, multi.inner_day_grid(studies))
+    root_out = f"{params.output_root(spark)}/reports"
+    stored = {"chat_depth_daily": chat_target}
+    for name, df in {
+        "view_daily": multi.view_daily(t.ui_event_log, t.assignment_log, studies),
+        "arppu_daily": multi.arppu_daily(t.purchase_log, t.assignment_log, studies),
+    }.items():
+        sinks.write_experiment_reports(df, f"{root_out}/{name}", ids)
+        stored[name] = f"{root_out}/{name}"
     parts = []
-    for key in keys:
-        s = cat.resolve_study(registry, key)
-        if s is None:
-            continue
-        parts.append(_chat_depth(spark, t, s))
-        parts.append(_store_all(spark, {
-            "view_daily": eng.view_daily(t.ui_event_log, t.assignment_log, s),
-            "arppu_daily": mon.arppu_daily(t.purchase_log, t.assignment_log, s),
-        }, s.experiment))
-    if not parts:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(["report", "experiment_id"])
+    for name, path in stored.items():
+        counts = (sinks.read_report(spark, path).filter(F.col("experiment_id").isin(*ids))
+                  .groupBy("experiment_id").agg(F.count(F.lit(1)).alias("rows")))
+        parts.append(owned.join(counts, "experiment_id", "left").select(
+            F.lit(name).alias("report"), "experiment_id",
+            F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
+    return reduce(DataFrame.unionByName, parts)

@@ -67,6 +67,35 @@ def refresh_days(df: DataFrame, target: str, experiment: str, days, day_col: str
             _clear_partition(rows, target, {"experiment_id": experiment, day_col: d})
 
 
+def write_experiment_reports(df: DataFrame, target: str, experiments) -> None:
+    """Store rows of many experiments (``df`` carries ``experiment_id``), replacing each one's previous rows.
+
+    ``experiments`` lists the experiments the run owns (a bounded list); those
+    with no rows in ``df`` get an empty partition, as in ``write_report``.
+    """
+    present = {r[0] for r in df.select("experiment_id").distinct().collect()}
+    if present:
+        _overwrite_partitions(df, target, ["experiment_id"])
+    for experiment in sorted(set(experiments) - present):
+        _clear_partition(df, target, {"experiment_id": experiment})
+
+
+def refresh_experiment_days(df: DataFrame, target: str, owned: DataFrame,
+                            day_col: str = "event_date") -> None:
+    """Replace the (experiment_id, day) partitions listed in ``owned``; those with no new rows are cleared.
+
+    ``df`` holds the recomputed rows of exactly those days, for many
+    experiments at once; ``owned`` has one row per (experiment_id, day), a
+    bounded grid of window days.
+    """
+    keys = ["experiment_id", day_col]
+    present = {tuple(r) for r in df.select(*keys).distinct().collect()}
+    if present:
+        _overwrite_partitions(df, target, keys)
+    for experiment, day in sorted({tuple(r) for r in owned.select(*keys).collect()} - present):
+        _clear_partition(df, target, {"experiment_id": experiment, day_col: day})
+
+
 def read_report(spark: SparkSession, target: str, experiment: str | None = None,
                 schema=None) -> DataFrame:
     """A stored report (optionally one experiment's rows, pruned to its partition)."""
