@@ -71,6 +71,28 @@ def new_user_retention_wide(first_visits: DataFrame, activity: DataFrame, asg: D
     return _wide(cohort_arms, flags, attr.assigned_by_event_date(asg, study))
 
 
+def new_user_retention_rolling(first_visits: DataFrame, activity: DataFrame, asg: DataFrame,
+                               study: Study, horizons=HORIZONS) -> DataFrame:
+    """Rolling form of the new-user table: users active again on day N *or any later day*.
+
+    Cohorts, arms, activity bounds (midnight in [S, E]) and total_assigned are
+    those of ``new_user_retention_wide``.  Only each user's last real activity
+    day decides every horizon, so activity is reduced to one row per user by a
+    map-side-combined ``max`` before it meets the cohort.
+    """
+    cohort = (first_visits.filter(study.dates_in_window("first_visit_date") & valid_user("user_id"))
+              .select("user_id", F.col("first_visit_date").alias("dt")).distinct())
+    last = (activity.filter((F.col("keep_alive_flag") == 1) & valid_user("user_id")
+                            & study.midnight_in_window("active_date"))
+            .groupBy("user_id").agg(F.max("active_date").alias("last_active")))
+    flags = cohort.join(last, "user_id").select(
+        "user_id", "dt",
+        *[(F.col("last_active") >= F.date_add("dt", h)).cast("int").alias(f"d{h}") for h in horizons])
+    members = attr.window_arms(asg, study, "ts")
+    return _wide(cohort.join(members, "user_id"), flags, attr.assigned_by_event_date(asg, study),
+                 horizons=horizons)
+
+
 def active_user_retention_wide(activity: DataFrame, asg: DataFrame, study: Study,
                                country: DataFrame | None = None,
                                date_only: bool = False) -> DataFrame:

@@ -46,6 +46,12 @@ def new_user_retention_wide(spark: SparkSession, root: str, **kw) -> DataFrame:
     return store(new_user_wide(spark, root, **kw), spark, "new_user_retention_wide", s.experiment)
 
 
+def new_user_retention_rolling(spark: SparkSession, root: str, **kw) -> DataFrame:
+    """Per first-visit day and arm: cohort size and users back on day 1/3/7/15 or any later day."""
+    t, s = _inputs(spark, root, kw)
+    return ret.new_user_retention_rolling(t.user_first_visit, t.user_active_day, t.assignment_log, s)
+
+
 def active_user_retention_wide(spark: SparkSession, root: str, **kw) -> DataFrame:
     """Store and return the active-user wide table of the experiment."""
     s = params.study(spark, **kw)
