@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from armada.functions.columns import arm_sort_key, ratio, valid_arm
 from armada.operators.monetization import user_day_revenue
+from armada.operators.retention import HORIZONS, WIDE_COLUMNS
 
 # Largest number of experiments whose window table is broadcast and whose ids
 # are pushed into the assignment scan as a literal list.  Past it the window
@@ -87,12 +88,12 @@ class Studies:
         return F.col(date_col).between(F.lit(self.first_date), F.lit(self.last_date))
 
     def assignments(self, asg: DataFrame) -> DataFrame:
-        """Assignment rows of the experiments with a valid arm, as (experiment_id, user_id, variation, event_date)."""
+        """Assignment rows of the experiments with a valid arm: experiment_id, user_id, variation, timestamp_assigned, event_date."""
         rows = asg.filter(valid_arm("variation_id") & F.col("user_id").isNotNull())
         if self.ids is not None:
             rows = rows.filter(F.col("experiment_id").isin(*self.ids))
         rows = rows.select("experiment_id", "user_id", F.col("variation_id").alias("variation"),
-                           "event_date")
+                           "timestamp_assigned", "event_date")
         return rows.join(self.table.select("experiment_id"), "experiment_id", "left_semi")
 
 
@@ -169,3 +170,55 @@ def inner_day_grid(studies: Studies) -> DataFrame:
     days = F.sequence(F.date_add("start_date", 1), F.date_sub("end_date", 1))
     return (w.filter(F.datediff("end_date", "start_date") >= 2)
             .select("experiment_id", F.explode(days).alias("event_date")))
+
+
+def _first_midnight_date() -> Column:
+    """The first date whose midnight is at or after the experiment's start instant."""
+    return F.when(F.col("start_ts") == F.to_timestamp(F.col("start_date")), F.col("start_date")
+                  ).otherwise(F.date_add("start_date", 1))
+
+
+def new_user_retention_wide(first_visits: DataFrame, activity: DataFrame, asg: DataFrame,
+                            studies: Studies, horizons=HORIZONS) -> DataFrame:
+    """Per (experiment, first-visit day, arm): cohort size, users back exactly 1/3/7/15 days later, users assigned.
+
+    Per experiment this is the single-experiment wide table: cohort days in
+    [date(S), date(E)], arms from assignments in [S, E], returns counted only
+    on days whose midnight lies in [S, E], total_assigned over all of the
+    experiment's assignments.  Cohort user-days are expanded to one probe per
+    (experiment, horizon) and semi-joined with distinct active user-days on
+    (user, date); the active side is shared by every experiment.
+    """
+    w = studies.table
+    cohort = (first_visits.filter(studies.dates_in_span("first_visit_date")
+                                  & F.col("user_id").isNotNull() & (F.col("user_id") != ""))
+              .select("user_id", F.col("first_visit_date").alias("dt")).distinct())
+    members = (studies.assignments(asg).join(w, "experiment_id")
+               .filter(F.col("timestamp_assigned").between(F.col("start_ts"), F.col("end_ts")))
+               .select("experiment_id", "user_id", "variation").distinct())
+    cohort_arms = (cohort.join(members, "user_id").join(w, "experiment_id")
+                   .filter(F.col("dt").between(F.col("start_date"), F.col("end_date")))
+                   .select("experiment_id", "user_id", "dt", "variation"))
+    probes = (cohort_arms.select("experiment_id", "user_id", "dt").distinct()
+              .join(w, "experiment_id")
+              .select("experiment_id", "user_id", "dt", _first_midnight_date().alias("_lo"),
+                      F.col("end_date").alias("_hi"),
+                      F.explode(F.array(*[F.lit(h) for h in horizons])).alias("n"))
+              .withColumn("active_date", F.date_add("dt", F.col("n")))
+              .filter(F.col("active_date").between(F.col("_lo"), F.col("_hi"))))
+    active = (activity.filter((F.col("keep_alive_flag") == 1) & F.col("user_id").isNotNull()
+                              & (F.col("user_id") != "") & studies.dates_in_span("active_date"))
+              .select("user_id", "active_date").distinct())
+    flags = (probes.join(active, ["user_id", "active_date"], "left_semi")
+             .groupBy("experiment_id", "user_id", "dt")
+             .agg(*[F.max(F.when(F.col("n") == h, 1).otherwise(0)).alias(f"d{h}") for h in horizons]))
+    counts = (cohort_arms.join(flags, ["experiment_id", "user_id", "dt"], "left")
+              .groupBy("experiment_id", "dt", "variation")
+              .agg(F.count(F.lit(1)).alias("users"),
+                   *[F.coalesce(F.sum(f"d{h}"), F.lit(0)).cast("long").alias(f"d{h}") for h in horizons]))
+    assigned = (studies.assignments(asg)
+                .select("experiment_id", F.col("event_date").alias("dt"), "variation", "user_id").distinct()
+                .groupBy("experiment_id", "dt", "variation").agg(F.count(F.lit(1)).alias("total_assigned")))
+    wide = counts.join(assigned, ["experiment_id", "dt", "variation"], "left").withColumn(
+        "total_assigned", F.coalesce("total_assigned", F.lit(0)).cast("long"))
+    return wide.select("experiment_id", *WIDE_COLUMNS)

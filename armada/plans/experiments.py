@@ -36,3 +36,10 @@ def experiments_arppu_daily(spark: SparkSession, root: str, as_of=None) -> DataF
     """Payer revenue per (experiment, inner day, arm) for every registry experiment."""
     t = Tables(spark, root)
     return multi.arppu_daily(t.purchase_log, t.assignment_log, studies(spark, root, as_of))
+
+
+def experiments_new_user_retention_wide(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The new-user retention wide table per (experiment, cohort day, arm) for every registry experiment."""
+    t = Tables(spark, root)
+    return multi.new_user_retention_wide(t.user_first_visit, t.user_active_day, t.assignment_log,
+                                         studies(spark, root, as_of))

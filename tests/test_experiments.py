@@ -18,6 +18,7 @@ from armada.operators import catalog as cat
 from armada.operators import engagement as eng
 from armada.operators import experiments as multi
 from armada.operators import monetization as mon
+from armada.operators import retention as ret
 from armada.plans import catalog as catalog_jobs
 from armada.plans import params, runs
 from armada.plans.engagement import chat_depth_report_path
@@ -32,6 +33,7 @@ def ts(text):
 REGISTRY = [
     ("chat_memory_v2", "chat", ts("2024-01-03 12:00:00"), ts("2024-02-20 12:00:00"), 2, "0"),
     ("memory_garden_v4", "chat", ts("2024-01-01 00:00:00"), ts("2024-01-20 00:00:00"), 2, "0"),
+    ("search_harbor_v4", "search", ts("2024-01-02 00:00:00"), ts("2024-02-05 00:00:00"), 2, "0"),
     ("onboarding_sunny_v4", "onboarding", ts("2024-01-10 06:30:00"), ts("2024-02-25 23:00:00"), 3, None),
     ("onboarding_sunny_v4", "welcome", ts("2024-01-10 06:30:00"), ts("2024-02-25 23:00:00"), 3, None),
     ("ads_echo_v1", " ads ", ts("2024-02-01 00:00:00"), ts("2024-02-28 00:00:00"), 2, "0"),
@@ -57,7 +59,7 @@ def per_experiment(registry):
 def test_registry_windows_resolve_like_tag_lookups(spark):
     registry = made_up_registry(spark)
     studies = multi.Studies.of(multi.registry_windows(registry))
-    assert studies.ids == ("chat_memory_v2", "onboarding_sunny_v4", "recs_night_v2")
+    assert studies.ids == ("chat_memory_v2", "onboarding_sunny_v4", "recs_night_v2", "search_harbor_v4")
     singles = per_experiment(registry)
     assert set(singles) == set(studies.ids)
     windows = {r["experiment_id"]: r for r in studies.windows.collect()}
@@ -91,6 +93,10 @@ def test_keyed_reports_equal_per_experiment_reports(spark, data_dir, folder):
                        lambda s: eng.view_daily(t.ui_event_log, t.assignment_log, s)),
         "arppu_daily": (multi.arppu_daily(t.purchase_log, t.assignment_log, studies),
                         lambda s: mon.arppu_daily(t.purchase_log, t.assignment_log, s)),
+        "new_user_retention_wide": (
+            multi.new_user_retention_wide(t.user_first_visit, t.user_active_day, t.assignment_log, studies),
+            lambda s: ret.new_user_retention_wide(t.user_first_visit, t.user_active_day,
+                                                  t.assignment_log, s)),
     }
     for name, (keyed, single) in reports.items():
         got = keyed.toPandas()
