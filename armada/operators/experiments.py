@@ -149,6 +149,98 @@ def view_daily(ui_events: DataFrame, asg: DataFrame, studies: Studies) -> DataFr
                       ratio("total", "users", 4).alias("ratio"))
 
 
+def _window_cols() -> list[str]:
+    return ["experiment_id", "start_ts", "end_ts", "start_date", "end_date"]
+
+
+def _ts_in_window(ts_col: str) -> Column:
+    """S <= ts <= E against the window columns of the row's experiment."""
+    return F.col(ts_col).between(F.col("start_ts"), F.col("end_ts"))
+
+
+def intensity(events: DataFrame, arms: DataFrame, studies: Studies, key: str, keep: Column, *,
+              day: str = "event_date", carry: tuple[str, ...] = (), on_day: bool = False) -> DataFrame:
+    """Per (experiment, day, arm): total = distinct ``key``, users = distinct users, ratio = total / users.
+
+    ``events`` are already cut to the span of all windows.  They are reduced to
+    distinct (user, key, day, *carry) rows once for every experiment, joined
+    with ``arms`` (experiment_id, user_id, variation[, day]) on the user (and
+    the day when ``on_day``), and kept where ``keep`` holds against the
+    experiment's window columns; ``carry`` names the columns ``keep`` reads.
+    """
+    reduced = events.select("user_id", key, day, *carry).distinct()
+    on = ["user_id", day] if on_day else ["user_id"]
+    joined = (reduced.join(arms.withColumnRenamed("event_date", day) if on_day else arms, on)
+              .join(studies.table.select(*_window_cols()), "experiment_id").filter(keep))
+    out = joined.groupBy("experiment_id", day, "variation").agg(
+        F.count_distinct(key).alias("total"), F.count_distinct("user_id").alias("users"))
+    return out.select("experiment_id", F.col(day).alias("event_date"), "variation", "total", "users",
+                      ratio("total", "users", 4).alias("ratio"))
+
+
+def day_arms(asg: DataFrame, studies: Studies) -> DataFrame:
+    """Distinct (experiment_id, user_id, event_date, variation): every arm assigned that day."""
+    return (studies.assignments(asg)
+            .select("experiment_id", "user_id", "event_date", "variation").distinct())
+
+
+def _chat_method(chat_sends: DataFrame, studies: Studies, method: str) -> DataFrame:
+    return chat_sends.filter((F.col("method") == F.lit(method)) & studies.dates_in_span("event_date"))
+
+
+def _ui_event(ui_events: DataFrame, studies: Studies, name: str) -> DataFrame:
+    return ui_events.filter((F.col("event_name") == F.lit(name)) & studies.dates_in_span("event_date"))
+
+
+def continue_daily(chat_sends: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, inner day, arm): 'continue' messages sent in [S, E], users, messages per user."""
+    return intensity(_chat_method(chat_sends, studies, "continue"), ever_arms(asg, studies), studies,
+                     "event_id", _inner("event_date") & _ts_in_window("ingest_timestamp"),
+                     carry=("ingest_timestamp",))
+
+
+def regenerate_daily(chat_sends: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, inner day, arm): regenerated replies, users, regenerations per user."""
+    return intensity(_chat_method(chat_sends, studies, "regenerate"), ever_arms(asg, studies), studies,
+                     "event_id", _inner("event_date"))
+
+
+def edit_daily(chat_sends: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, inner day, arm): edited messages and editors, by arms assigned the same day."""
+    return intensity(_chat_method(chat_sends, studies, "edit"), day_arms(asg, studies), studies,
+                     "event_id", _inner("event_date"), on_day=True)
+
+
+def reset_daily(ui_events: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, inner day, arm): conversation resets in [S, E], users, resets per user."""
+    return intensity(_ui_event(ui_events, studies, "conversation_reset"), ever_arms(asg, studies),
+                     studies, "event_id", _inner("event_date") & _ts_in_window("ingest_timestamp"),
+                     carry=("ingest_timestamp",))
+
+
+def follow_daily(ui_events: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, ingest day, arm): follows by non-test users in [S, E]; inner days when the window exceeds 2 days."""
+    if studies.count == 0:
+        span = F.lit(False)
+    else:
+        span = F.col("ingest_timestamp").between(F.lit(studies.first_date), F.date_add(
+            F.lit(studies.last_date), 1))
+    events = (ui_events.filter((F.col("event_name") == "bot_follow") & span
+                               & ~F.col("user_id").startswith("test"))
+              .withColumn("ingest_day", F.to_date("ingest_timestamp")))
+    long_window = F.timestamp_diff("DAY", F.col("start_ts"), F.col("end_ts")) > 2
+    keep = _ts_in_window("ingest_timestamp") & (~long_window | _inner("ingest_day"))
+    return intensity(events, ever_arms(asg, studies), studies, "event_id", keep, day="ingest_day",
+                     carry=("ingest_timestamp",))
+
+
+def conversations_daily(chat_sends: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, inner day, arm): conversations with a message sent in [S, E] that day, users, ratio."""
+    events = chat_sends.filter(F.col("conversation_id").isNotNull() & studies.dates_in_span("event_date"))
+    return intensity(events, ever_arms(asg, studies), studies, "conversation_id",
+                     _inner("event_date") & _ts_in_window("ingest_timestamp"), carry=("ingest_timestamp",))
+
+
 def arppu_daily(purchase_log: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
     """Per (experiment, day, arm) with a paid order: revenue by type, payers and revenue per payer."""
     revenue = user_day_revenue(purchase_log.filter(studies.dates_in_span("event_date")))

@@ -43,3 +43,43 @@ def experiments_new_user_retention_wide(spark: SparkSession, root: str, as_of=No
     t = Tables(spark, root)
     return multi.new_user_retention_wide(t.user_first_visit, t.user_active_day, t.assignment_log,
                                          studies(spark, root, as_of))
+
+
+def _chat_report(op, spark: SparkSession, root: str, as_of) -> DataFrame:
+    t = Tables(spark, root)
+    return op(t.chat_send_log, t.assignment_log, studies(spark, root, as_of))
+
+
+def _ui_report(op, spark: SparkSession, root: str, as_of) -> DataFrame:
+    t = Tables(spark, root)
+    return op(t.ui_event_log, t.assignment_log, studies(spark, root, as_of))
+
+
+def experiments_continue_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """'continue' messages per (experiment, inner day, arm) for every registry experiment."""
+    return _chat_report(multi.continue_daily, spark, root, as_of)
+
+
+def experiments_regenerate_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Regenerated replies per (experiment, inner day, arm) for every registry experiment."""
+    return _chat_report(multi.regenerate_daily, spark, root, as_of)
+
+
+def experiments_edit_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Edited messages per (experiment, inner day, same-day arm) for every registry experiment."""
+    return _chat_report(multi.edit_daily, spark, root, as_of)
+
+
+def experiments_conversations_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Conversations with a message per (experiment, inner day, arm) for every registry experiment."""
+    return _chat_report(multi.conversations_daily, spark, root, as_of)
+
+
+def experiments_reset_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Conversation resets per (experiment, inner day, arm) for every registry experiment."""
+    return _ui_report(multi.reset_daily, spark, root, as_of)
+
+
+def experiments_follow_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Bot follows per (experiment, ingest day, arm) for every registry experiment."""
+    return _ui_report(multi.follow_daily, spark, root, as_of)

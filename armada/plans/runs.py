@@ -198,7 +198,7 @@ def engagement_refresh_run(spark: SparkSession, root: str, tag: str | None = Non
 
 
 def all_tags_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """For every tag key in the registry, the daily chat depth, bot view and payer reports of its experiment.
+    """For every tag key in the registry, the daily engagement and payer reports of its experiment.
 
     The registry is refreshed and every tag key resolved to its experiment;
     then each report is one plan for all experiments (keyed by experiment_id),
@@ -218,9 +218,16 @@ def all_tags_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
                                   chat_target, multi.inner_day_grid(studies))
     root_out = f"{params.output_root(spark)}/reports"
     stored = {"chat_depth_daily": chat_target}
+    chat, ui, asg = t.chat_send_log, t.ui_event_log, t.assignment_log
     for name, df in {
-        "view_daily": multi.view_daily(t.ui_event_log, t.assignment_log, studies),
-        "arppu_daily": multi.arppu_daily(t.purchase_log, t.assignment_log, studies),
+        "continue_daily": multi.continue_daily(chat, asg, studies),
+        "regenerate_daily": multi.regenerate_daily(chat, asg, studies),
+        "edit_daily": multi.edit_daily(chat, asg, studies),
+        "conversations_daily": multi.conversations_daily(chat, asg, studies),
+        "view_daily": multi.view_daily(ui, asg, studies),
+        "reset_daily": multi.reset_daily(ui, asg, studies),
+        "follow_daily": multi.follow_daily(ui, asg, studies),
+        "arppu_daily": multi.arppu_daily(t.purchase_log, asg, studies),
     }.items():
         sinks.write_experiment_reports(df, f"{root_out}/{name}", ids)
         stored[name] = f"{root_out}/{name}"

@@ -93,6 +93,11 @@ def test_keyed_reports_equal_per_experiment_reports(spark, data_dir, folder):
                        lambda s: eng.view_daily(t.ui_event_log, t.assignment_log, s)),
         "arppu_daily": (multi.arppu_daily(t.purchase_log, t.assignment_log, studies),
                         lambda s: mon.arppu_daily(t.purchase_log, t.assignment_log, s)),
+        **{name: (getattr(multi, name)(log, t.assignment_log, studies),
+                  lambda s, name=name, log=log: getattr(eng, name)(log, t.assignment_log, s))
+           for name, log in [("continue_daily", t.chat_send_log), ("regenerate_daily", t.chat_send_log),
+                             ("edit_daily", t.chat_send_log), ("conversations_daily", t.chat_send_log),
+                             ("reset_daily", t.ui_event_log), ("follow_daily", t.ui_event_log)]},
         "new_user_retention_wide": (
             multi.new_user_retention_wide(t.user_first_visit, t.user_active_day, t.assignment_log, studies),
             lambda s: ret.new_user_retention_wide(t.user_first_visit, t.user_active_day,
@@ -113,15 +118,17 @@ def test_all_tags_run_stores_each_experiments_reports(spark, sf001):
     registry = catalog_jobs.registry(spark, sf001, as_of)
     singles = per_experiment(registry)
     assert set(summary["experiment_id"]) == set(singles)
-    assert set(summary["report"]) == {"chat_depth_daily", "view_daily", "arppu_daily"}
+    chat_reports = ["chat_depth_daily", "continue_daily", "regenerate_daily", "edit_daily",
+                    "conversations_daily"]
+    ui_reports = ["view_daily", "reset_daily", "follow_daily"]
+    assert set(summary["report"]) == {*chat_reports, *ui_reports, "arppu_daily"}
     t = Tables(spark, sf001)
     root = f"{params.output_root(spark)}/reports"
     for experiment, study in singles.items():
-        for name, direct in {
-            "chat_depth_daily": eng.chat_depth_daily(t.chat_send_log, t.assignment_log, study),
-            "view_daily": eng.view_daily(t.ui_event_log, t.assignment_log, study),
-            "arppu_daily": mon.arppu_daily(t.purchase_log, t.assignment_log, study),
-        }.items():
+        directs = {name: getattr(eng, name)(t.chat_send_log, t.assignment_log, study) for name in chat_reports}
+        directs.update({name: getattr(eng, name)(t.ui_event_log, t.assignment_log, study) for name in ui_reports})
+        directs["arppu_daily"] = mon.arppu_daily(t.purchase_log, t.assignment_log, study)
+        for name, direct in directs.items():
             path = chat_depth_report_path(spark) if name == "chat_depth_daily" else f"{root}/{name}"
             stored = sinks.read_report(spark, path, experiment).select(*direct.columns).toPandas()
             expected = direct.toPandas()
