@@ -1,4 +1,4 @@
-"""Daily metrics of many experiments in one plan, keyed by ``experiment_id``.
+"""Daily reports and retention counts of many experiments in one plan, keyed by ``experiment_id``.
 
 The single-experiment operators turn one window into literal bounds.  Here
 the windows are a DataFrame (one row per experiment, from the registry), so
@@ -14,6 +14,7 @@ The results equal the single-experiment operators run once per experiment.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from armada.functions.columns import arm_sort_key, ratio, valid_arm
 from armada.operators.monetization import user_day_revenue
-from armada.operators.retention import HORIZONS, WIDE_COLUMNS
+from armada.operators.retention import FOLLOWUP_DAYS, HORIZONS, WIDE_COLUMNS
 
 # Largest number of experiments whose window table is broadcast and whose ids
 # are pushed into the assignment scan as a literal list.  Past it the window
@@ -270,37 +271,21 @@ def _first_midnight_date() -> Column:
                   ).otherwise(F.date_add("start_date", 1))
 
 
-def new_user_retention_wide(first_visits: DataFrame, activity: DataFrame, asg: DataFrame,
-                            studies: Studies, horizons=HORIZONS) -> DataFrame:
-    """Per (experiment, first-visit day, arm): cohort size, users back exactly 1/3/7/15 days later, users assigned.
+def _keyed_wide(cohort_arms: DataFrame, active: DataFrame, asg: DataFrame, studies: Studies,
+                lo: Column, hi: Column, horizons) -> DataFrame:
+    """Counts per (experiment, dt, arm) from cohort rows (experiment_id, user_id, dt, variation).
 
-    Per experiment this is the single-experiment wide table: cohort days in
-    [date(S), date(E)], arms from assignments in [S, E], returns counted only
-    on days whose midnight lies in [S, E], total_assigned over all of the
-    experiment's assignments.  Cohort user-days are expanded to one probe per
-    (experiment, horizon) and semi-joined with distinct active user-days on
-    (user, date); the active side is shared by every experiment.
+    Each cohort user-day becomes one probe per horizon, kept when the probed
+    day lies in [lo, hi] (columns over the window), and is semi-joined with
+    the distinct active user-days, which every experiment shares.
     """
     w = studies.table
-    cohort = (first_visits.filter(studies.dates_in_span("first_visit_date")
-                                  & F.col("user_id").isNotNull() & (F.col("user_id") != ""))
-              .select("user_id", F.col("first_visit_date").alias("dt")).distinct())
-    members = (studies.assignments(asg).join(w, "experiment_id")
-               .filter(F.col("timestamp_assigned").between(F.col("start_ts"), F.col("end_ts")))
-               .select("experiment_id", "user_id", "variation").distinct())
-    cohort_arms = (cohort.join(members, "user_id").join(w, "experiment_id")
-                   .filter(F.col("dt").between(F.col("start_date"), F.col("end_date")))
-                   .select("experiment_id", "user_id", "dt", "variation"))
     probes = (cohort_arms.select("experiment_id", "user_id", "dt").distinct()
               .join(w, "experiment_id")
-              .select("experiment_id", "user_id", "dt", _first_midnight_date().alias("_lo"),
-                      F.col("end_date").alias("_hi"),
+              .select("experiment_id", "user_id", "dt", lo.alias("_lo"), hi.alias("_hi"),
                       F.explode(F.array(*[F.lit(h) for h in horizons])).alias("n"))
               .withColumn("active_date", F.date_add("dt", F.col("n")))
               .filter(F.col("active_date").between(F.col("_lo"), F.col("_hi"))))
-    active = (activity.filter((F.col("keep_alive_flag") == 1) & F.col("user_id").isNotNull()
-                              & (F.col("user_id") != "") & studies.dates_in_span("active_date"))
-              .select("user_id", "active_date").distinct())
     flags = (probes.join(active, ["user_id", "active_date"], "left_semi")
              .groupBy("experiment_id", "user_id", "dt")
              .agg(*[F.max(F.when(F.col("n") == h, 1).otherwise(0)).alias(f"d{h}") for h in horizons]))
@@ -314,3 +299,76 @@ def new_user_retention_wide(first_visits: DataFrame, activity: DataFrame, asg: D
     wide = counts.join(assigned, ["experiment_id", "dt", "variation"], "left").withColumn(
         "total_assigned", F.coalesce("total_assigned", F.lit(0)).cast("long"))
     return wide.select("experiment_id", *WIDE_COLUMNS)
+
+
+def _real_activity(activity: DataFrame, span: Column) -> DataFrame:
+    """Distinct (user_id, active_date) with flag 1 and a non-empty user, cut to ``span``."""
+    return (activity.filter((F.col("keep_alive_flag") == 1) & F.col("user_id").isNotNull()
+                            & (F.col("user_id") != "") & span)
+            .select("user_id", "active_date").distinct())
+
+
+def new_user_retention_wide(first_visits: DataFrame, activity: DataFrame, asg: DataFrame,
+                            studies: Studies, horizons=HORIZONS) -> DataFrame:
+    """Per (experiment, first-visit day, arm): cohort size, users back exactly 1/3/7/15 days later, users assigned.
+
+    Per experiment this is the single-experiment wide table: cohort days in
+    [date(S), date(E)], arms from assignments in [S, E], returns counted only
+    on days whose midnight lies in [S, E], total_assigned over all of the
+    experiment's assignments.
+    """
+    w = studies.table
+    cohort = (first_visits.filter(studies.dates_in_span("first_visit_date")
+                                  & F.col("user_id").isNotNull() & (F.col("user_id") != ""))
+              .select("user_id", F.col("first_visit_date").alias("dt")).distinct())
+    members = (studies.assignments(asg).join(w, "experiment_id")
+               .filter(F.col("timestamp_assigned").between(F.col("start_ts"), F.col("end_ts")))
+               .select("experiment_id", "user_id", "variation").distinct())
+    cohort_arms = (cohort.join(members, "user_id").join(w, "experiment_id")
+                   .filter(F.col("dt").between(F.col("start_date"), F.col("end_date")))
+                   .select("experiment_id", "user_id", "dt", "variation"))
+    active = _real_activity(activity, studies.dates_in_span("active_date"))
+    return _keyed_wide(cohort_arms, active, asg, studies, _first_midnight_date(), F.col("end_date"),
+                       horizons)
+
+
+def first_arm(asg: DataFrame, studies: Studies) -> DataFrame:
+    """(experiment_id, user_id, variation): each user's earliest assignment in [S, E], ties by lowest arm."""
+    best = F.min(F.struct(F.col("timestamp_assigned").alias("ts"), arm_sort_key("variation").alias("arm")))
+    return (studies.assignments(asg).join(studies.table, "experiment_id")
+            .filter(F.col("timestamp_assigned").between(F.col("start_ts"), F.col("end_ts")))
+            .groupBy("experiment_id", "user_id").agg(best.alias("_best"))
+            .select("experiment_id", "user_id", F.col("_best.arm.text").alias("variation")))
+
+
+def active_user_retention_wide(activity: DataFrame, asg: DataFrame, studies: Studies,
+                               horizons=HORIZONS, followup_days: int = FOLLOWUP_DAYS) -> DataFrame:
+    """Per (experiment, active day, arm): active users and those active again exactly 1/3/7/15 days later.
+
+    Per experiment this is the single-experiment active-user table: cohort days
+    whose midnight lies in [S, E], each user in the arm of their first
+    in-window assignment, returns counted until date(E) + ``followup_days``.
+    """
+    span = F.col("active_date").between(F.lit(studies.first_date), F.date_add(
+        F.lit(studies.last_date), followup_days)) if studies.count else F.lit(False)
+    active = _real_activity(activity, span)
+    cohort_arms = (active.join(first_arm(asg, studies), "user_id").join(studies.table, "experiment_id")
+                   .filter(F.col("active_date").between(_first_midnight_date(), F.col("end_date")))
+                   .select("experiment_id", "user_id", F.col("active_date").alias("dt"), "variation"))
+    return _keyed_wide(cohort_arms, active, asg, studies, F.lit(dt.date(1970, 1, 1)),
+                       F.date_add("end_date", followup_days), horizons)
+
+
+def arpu_daily(purchase_log: DataFrame, ui_events: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, inner day, arm): revenue of same-day-attributed user-days over users with a page view."""
+    arms = (day_arms(asg, studies).join(studies.table.select(*_window_cols()), "experiment_id")
+            .filter(_inner("event_date")).select("experiment_id", "user_id", "event_date", "variation"))
+    keys = ["experiment_id", "event_date", "variation"]
+    rev = (user_day_revenue(purchase_log.filter(studies.dates_in_span("event_date")))
+           .join(arms, ["user_id", "event_date"]).groupBy(*keys).agg(F.sum("revenue").alias("revenue")))
+    act = (ui_events.filter((F.col("event_name") == "page_view") & studies.dates_in_span("event_date"))
+           .select("user_id", "event_date").distinct()
+           .join(arms, ["user_id", "event_date"])
+           .groupBy(*keys).agg(F.count(F.lit(1)).alias("active_users")))
+    out = act.join(rev, keys, "left").withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
+    return out.select(*keys, "revenue", "active_users", ratio("revenue", "active_users", 4).alias("arpu"))

@@ -1,4 +1,4 @@
-"""Daily reports for every registry experiment at once, one plan per report keyed by experiment_id.
+"""Reports for every registry experiment at once, one plan per report keyed by experiment_id.
 
 Each job builds the registry as of ``as_of``, resolves every tag key to its
 experiment, and computes the report for all of them in a single pass over
@@ -83,3 +83,15 @@ def experiments_reset_daily(spark: SparkSession, root: str, as_of=None) -> DataF
 def experiments_follow_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Bot follows per (experiment, ingest day, arm) for every registry experiment."""
     return _ui_report(multi.follow_daily, spark, root, as_of)
+
+
+def experiments_active_user_retention_wide(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The active-user retention wide table per (experiment, active day, arm) for every registry experiment."""
+    t = Tables(spark, root)
+    return multi.active_user_retention_wide(t.user_active_day, t.assignment_log, studies(spark, root, as_of))
+
+
+def experiments_arpu_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Revenue per page-viewing user per (experiment, inner day, arm) for every registry experiment."""
+    t = Tables(spark, root)
+    return multi.arpu_daily(t.purchase_log, t.ui_event_log, t.assignment_log, studies(spark, root, as_of))

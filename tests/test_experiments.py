@@ -98,6 +98,11 @@ def test_keyed_reports_equal_per_experiment_reports(spark, data_dir, folder):
            for name, log in [("continue_daily", t.chat_send_log), ("regenerate_daily", t.chat_send_log),
                              ("edit_daily", t.chat_send_log), ("conversations_daily", t.chat_send_log),
                              ("reset_daily", t.ui_event_log), ("follow_daily", t.ui_event_log)]},
+        "active_user_retention_wide": (
+            multi.active_user_retention_wide(t.user_active_day, t.assignment_log, studies),
+            lambda s: ret.active_user_retention_wide(t.user_active_day, t.assignment_log, s)),
+        "arpu_daily": (multi.arpu_daily(t.purchase_log, t.ui_event_log, t.assignment_log, studies),
+                       lambda s: mon.arpu_daily(t.purchase_log, t.ui_event_log, t.assignment_log, s)),
         "new_user_retention_wide": (
             multi.new_user_retention_wide(t.user_first_visit, t.user_active_day, t.assignment_log, studies),
             lambda s: ret.new_user_retention_wide(t.user_first_visit, t.user_active_day,
