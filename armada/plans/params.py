@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-import tempfile
 
 from pyspark.sql import SparkSession
 
-from armada.session import checkpoint_dir
+from armada.session import shared_dir as session_shared_dir
 from armada.study import Study
 
 DEFAULTS = {
@@ -66,14 +65,7 @@ def output_root(spark: SparkSession) -> str:
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; local sessions without one get a fresh folder."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="armada-"))
-        return checkpoint_dir(spark)
+    return session_shared_dir(spark)
 
 
 def slug(value) -> str:

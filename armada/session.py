@@ -8,6 +8,8 @@ once it has measured the actual sizes.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -45,3 +47,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return value.rstrip("/")
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local session without one gets a fresh folder."""
+    try:
+        return checkpoint_dir(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="armada-"))
+        return checkpoint_dir(spark)

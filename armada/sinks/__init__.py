@@ -11,10 +11,14 @@ overwrite never touches partitions that receive no rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from armada.session import shared_dir
+
 
 def _escape(spark: SparkSession, value) -> str:
     """A partition value as Spark writes it in a folder name."""
@@ -41,13 +45,33 @@ def _clear_partition(df: DataFrame, target: str, spec: dict) -> None:
     empty.coalesce(1).write.mode("overwrite").parquet(partition_path(spark, target, spec))
 
 
+@contextmanager
+def evaluated_once(df: DataFrame):
+    """``df`` computed once into a staging folder in the shared checkpoint folder, and read back.
+
+    A report is checked (for emptiness, or for the keys it holds) and then
+    written; staging it first means its plan, and the scans of the logs
+    beneath it, run once rather than once per action.  Reports are aggregated
+    rows, so the staged copy is small.  The folder is made here and removed
+    when the block ends.
+    """
+    spark = df.sparkSession
+    folder = f"{shared_dir(spark)}/armada-staging/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def write_report(df: DataFrame, target: str, experiment: str) -> None:
     """Store ``df`` as the rows of ``experiment`` in the report at ``target``, replacing its previous rows."""
-    rows = df.withColumn("experiment_id", F.lit(experiment))
-    if df.isEmpty():
-        _clear_partition(rows, target, {"experiment_id": experiment})
-    else:
-        _overwrite_partitions(rows, target, ["experiment_id"])
+    with evaluated_once(df.withColumn("experiment_id", F.lit(experiment))) as rows:
+        if rows.isEmpty():
+            _clear_partition(rows, target, {"experiment_id": experiment})
+        else:
+            _overwrite_partitions(rows, target, ["experiment_id"])
 
 
 def refresh_days(df: DataFrame, target: str, experiment: str, days, day_col: str = "event_date") -> None:
@@ -58,13 +82,13 @@ def refresh_days(df: DataFrame, target: str, experiment: str, days, day_col: str
     the same partitions with the same rows.
     """
     days = sorted(set(days))
-    rows = df.withColumn("experiment_id", F.lit(experiment))
-    present = {r[0] for r in rows.select(day_col).distinct().collect()}
-    if present:
-        _overwrite_partitions(rows, target, ["experiment_id", day_col])
-    for d in days:
-        if d not in present:
-            _clear_partition(rows, target, {"experiment_id": experiment, day_col: d})
+    with evaluated_once(df.withColumn("experiment_id", F.lit(experiment))) as rows:
+        present = {r[0] for r in rows.select(day_col).distinct().collect()}
+        if present:
+            _overwrite_partitions(rows, target, ["experiment_id", day_col])
+        for d in days:
+            if d not in present:
+                _clear_partition(rows, target, {"experiment_id": experiment, day_col: d})
 
 
 def write_experiment_reports(df: DataFrame, target: str, experiments) -> None:
@@ -73,11 +97,12 @@ def write_experiment_reports(df: DataFrame, target: str, experiments) -> None:
     ``experiments`` lists the experiments the run owns (a bounded list); those
     with no rows in ``df`` get an empty partition, as in ``write_report``.
     """
-    present = {r[0] for r in df.select("experiment_id").distinct().collect()}
-    if present:
-        _overwrite_partitions(df, target, ["experiment_id"])
-    for experiment in sorted(set(experiments) - present):
-        _clear_partition(df, target, {"experiment_id": experiment})
+    with evaluated_once(df) as rows:
+        present = {r[0] for r in rows.select("experiment_id").distinct().collect()}
+        if present:
+            _overwrite_partitions(rows, target, ["experiment_id"])
+        for experiment in sorted(set(experiments) - present):
+            _clear_partition(rows, target, {"experiment_id": experiment})
 
 
 def refresh_experiment_days(df: DataFrame, target: str, owned: DataFrame,
@@ -89,11 +114,12 @@ def refresh_experiment_days(df: DataFrame, target: str, owned: DataFrame,
     bounded grid of window days.
     """
     keys = ["experiment_id", day_col]
-    present = {tuple(r) for r in df.select(*keys).distinct().collect()}
-    if present:
-        _overwrite_partitions(df, target, keys)
-    for experiment, day in sorted({tuple(r) for r in owned.select(*keys).collect()} - present):
-        _clear_partition(df, target, {"experiment_id": experiment, day_col: day})
+    with evaluated_once(df) as rows:
+        present = {tuple(r) for r in rows.select(*keys).distinct().collect()}
+        if present:
+            _overwrite_partitions(rows, target, keys)
+        for experiment, day in sorted({tuple(r) for r in owned.select(*keys).collect()} - present):
+            _clear_partition(rows, target, {"experiment_id": experiment, day_col: day})
 
 
 def read_report(spark: SparkSession, target: str, experiment: str | None = None,
