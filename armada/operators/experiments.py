@@ -88,6 +88,13 @@ class Studies:
             return F.lit(False)
         return F.col(date_col).between(F.lit(self.first_date), F.lit(self.last_date))
 
+    def instants_in_span(self, ts_col: str) -> Column:
+        """Midnight of the first date(S) <= ts < midnight after the last date(E): literal scan bounds."""
+        if self.count == 0:
+            return F.lit(False)
+        return ((F.col(ts_col) >= F.lit(self.first_date).cast("timestamp"))
+                & (F.col(ts_col) < F.date_add(F.lit(self.last_date), 1).cast("timestamp")))
+
     def assignments(self, asg: DataFrame) -> DataFrame:
         """Assignment rows of the experiments with a valid arm: experiment_id, user_id, variation, timestamp_assigned, event_date."""
         rows = asg.filter(valid_arm("variation_id") & F.col("user_id").isNotNull())
@@ -221,12 +228,8 @@ def reset_daily(ui_events: DataFrame, asg: DataFrame, studies: Studies) -> DataF
 
 def follow_daily(ui_events: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
     """Per (experiment, ingest day, arm): follows by non-test users in [S, E]; inner days when the window exceeds 2 days."""
-    if studies.count == 0:
-        span = F.lit(False)
-    else:
-        span = F.col("ingest_timestamp").between(F.lit(studies.first_date), F.date_add(
-            F.lit(studies.last_date), 1))
-    events = (ui_events.filter((F.col("event_name") == "bot_follow") & span
+    events = (ui_events.filter((F.col("event_name") == "bot_follow")
+                               & studies.instants_in_span("ingest_timestamp")
                                & ~F.col("user_id").startswith("test"))
               .withColumn("ingest_day", F.to_date("ingest_timestamp")))
     long_window = F.timestamp_diff("DAY", F.col("start_ts"), F.col("end_ts")) > 2
@@ -242,6 +245,103 @@ def conversations_daily(chat_sends: DataFrame, asg: DataFrame, studies: Studies)
                      _inner("event_date") & _ts_in_window("ingest_timestamp"), carry=("ingest_timestamp",))
 
 
+def _triples(events: DataFrame) -> DataFrame:
+    return (events.select("user_id", "bot_id", "event_date").filter(F.col("bot_id").isNotNull())
+            .distinct())
+
+
+def funnel(first: DataFrame, second: DataFrame, asg: DataFrame, studies: Studies,
+           names=("shown", "clicked")) -> DataFrame:
+    """Per (experiment, inner day, arm): distinct bots at step one and those the same user reached at step two that day.
+
+    Both steps are reduced to distinct (user, bot, day) once for all
+    experiments; the arm is the user's lowest arm of that day.
+    """
+    a = _triples(first.filter(studies.dates_in_span("event_date")))
+    b = _triples(second.filter(studies.dates_in_span("event_date"))).withColumn("_hit", F.lit(True))
+    j = (a.join(b, ["user_id", "bot_id", "event_date"], "left")
+         .join(day_min_arm(asg, studies), ["user_id", "event_date"]))
+    n1, n2 = names
+    out = j.groupBy("experiment_id", "event_date", "variation").agg(
+        F.count_distinct("bot_id").alias(n1),
+        F.count_distinct(F.when(F.col("_hit"), F.col("bot_id"))).alias(n2))
+    return out.withColumn("rate", ratio(n2, n1, 4))
+
+
+def click_rate_daily(ui_events: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, inner day, arm): share of shown bots that the same user viewed that day."""
+    name = F.col("event_name")
+    return funnel(ui_events.filter(name == "card_show"), ui_events.filter(name == "bot_view"), asg,
+                  studies, ("shown", "clicked"))
+
+
+def chat_start_rate_daily(ui_events: DataFrame, chat_sends: DataFrame, asg: DataFrame,
+                          studies: Studies) -> DataFrame:
+    """Per (experiment, inner day, arm): share of viewed bots that the same user chatted with that day."""
+    return funnel(ui_events.filter(F.col("event_name") == "bot_view"), chat_sends, asg, studies,
+                  ("viewed", "chatted"))
+
+
+def whole_window(events: DataFrame, arms: DataFrame, studies: Studies, key: str, keep: Column,
+                 carry: tuple[str, ...]) -> DataFrame:
+    """Per (experiment, arm) over each window: distinct ``key``, distinct users and their ratio.
+
+    Events are reduced to distinct (user, key, *carry) rows once; ``keep``
+    checks the carried columns against the row's own window after the join.
+    """
+    reduced = events.select("user_id", key, *carry).distinct()
+    joined = (reduced.join(arms, "user_id")
+              .join(studies.table.select(*_window_cols()), "experiment_id").filter(keep))
+    out = joined.groupBy("experiment_id", "variation").agg(
+        F.count_distinct(key).alias("total"), F.count_distinct("user_id").alias("users"))
+    return out.select("experiment_id", "variation", "total", "users",
+                      ratio("total", "users", 4).alias("ratio"))
+
+
+def _in_window_total(events: DataFrame, asg: DataFrame, studies: Studies, key: str = "event_id"):
+    events = events.filter(studies.instants_in_span("ingest_timestamp"))
+    return whole_window(events, ever_arms(asg, studies), studies, key,
+                        _ts_in_window("ingest_timestamp"), ("ingest_timestamp",))
+
+
+def continue_total(chat_sends: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm) over the window: continue messages, users, continues per user."""
+    return _in_window_total(chat_sends.filter(F.col("method") == "continue"), asg, studies)
+
+
+def regenerate_total(chat_sends: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm) over the window: regenerations, users, regenerations per user."""
+    return _in_window_total(chat_sends.filter(F.col("method") == "regenerate"), asg, studies)
+
+
+def edit_total(chat_sends: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm) over the window: edited messages, editors, edits per editor."""
+    return _in_window_total(chat_sends.filter(F.col("method") == "edit"), asg, studies)
+
+
+def new_conversations_total(chat_sends: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm) over the window: conversations whose first message was seen, users, ratio."""
+    events = chat_sends.filter(F.col("conversation_id").isNotNull() & (F.col("conversation_length") == 1))
+    return _in_window_total(events, asg, studies, key="conversation_id")
+
+
+def reset_total(ui_events: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm) over the window: conversation resets, users, resets per user."""
+    return _in_window_total(ui_events.filter(F.col("event_name") == "conversation_reset"), asg, studies)
+
+
+def follow_total(ui_events: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm) over the window: bot follows (test users included), users, ratio."""
+    return _in_window_total(ui_events.filter(F.col("event_name") == "bot_follow"), asg, studies)
+
+
+def view_total(ui_events: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm): bot views whose day's midnight lies in [S, E], viewers, views per viewer."""
+    events = ui_events.filter((F.col("event_name") == "bot_view") & studies.dates_in_span("event_date"))
+    keep = F.col("event_date").between(_first_midnight_date(), F.col("end_date"))
+    return whole_window(events, ever_arms(asg, studies), studies, "event_id", keep, ("event_date",))
+
+
 def arppu_daily(purchase_log: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
     """Per (experiment, day, arm) with a paid order: revenue by type, payers and revenue per payer."""
     revenue = user_day_revenue(purchase_log.filter(studies.dates_in_span("event_date")))

@@ -227,6 +227,15 @@ def all_tags_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         "view_daily": multi.view_daily(ui, asg, studies),
         "reset_daily": multi.reset_daily(ui, asg, studies),
         "follow_daily": multi.follow_daily(ui, asg, studies),
+        "click_rate_daily": multi.click_rate_daily(ui, asg, studies),
+        "chat_start_rate_daily": multi.chat_start_rate_daily(ui, chat, asg, studies),
+        "continue_total": multi.continue_total(chat, asg, studies),
+        "regenerate_total": multi.regenerate_total(chat, asg, studies),
+        "edit_total": multi.edit_total(chat, asg, studies),
+        "new_conversations_total": multi.new_conversations_total(chat, asg, studies),
+        "reset_total": multi.reset_total(ui, asg, studies),
+        "follow_total": multi.follow_total(ui, asg, studies),
+        "view_total": multi.view_total(ui, asg, studies),
         "arppu_daily": multi.arppu_daily(t.purchase_log, asg, studies),
     }.items():
         sinks.write_experiment_reports(df, f"{root_out}/{name}", ids)

@@ -97,7 +97,15 @@ def test_keyed_reports_equal_per_experiment_reports(spark, data_dir, folder):
                   lambda s, name=name, log=log: getattr(eng, name)(log, t.assignment_log, s))
            for name, log in [("continue_daily", t.chat_send_log), ("regenerate_daily", t.chat_send_log),
                              ("edit_daily", t.chat_send_log), ("conversations_daily", t.chat_send_log),
-                             ("reset_daily", t.ui_event_log), ("follow_daily", t.ui_event_log)]},
+                             ("reset_daily", t.ui_event_log), ("follow_daily", t.ui_event_log),
+                             ("click_rate_daily", t.ui_event_log),
+                             ("continue_total", t.chat_send_log), ("regenerate_total", t.chat_send_log),
+                             ("edit_total", t.chat_send_log), ("new_conversations_total", t.chat_send_log),
+                             ("reset_total", t.ui_event_log), ("follow_total", t.ui_event_log),
+                             ("view_total", t.ui_event_log)]},
+        "chat_start_rate_daily": (
+            multi.chat_start_rate_daily(t.ui_event_log, t.chat_send_log, t.assignment_log, studies),
+            lambda s: eng.chat_start_rate_daily(t.ui_event_log, t.chat_send_log, t.assignment_log, s)),
         "active_user_retention_wide": (
             multi.active_user_retention_wide(t.user_active_day, t.assignment_log, studies),
             lambda s: ret.active_user_retention_wide(t.user_active_day, t.assignment_log, s)),
@@ -124,14 +132,18 @@ def test_all_tags_run_stores_each_experiments_reports(spark, sf001):
     singles = per_experiment(registry)
     assert set(summary["experiment_id"]) == set(singles)
     chat_reports = ["chat_depth_daily", "continue_daily", "regenerate_daily", "edit_daily",
-                    "conversations_daily"]
-    ui_reports = ["view_daily", "reset_daily", "follow_daily"]
-    assert set(summary["report"]) == {*chat_reports, *ui_reports, "arppu_daily"}
+                    "conversations_daily", "continue_total", "regenerate_total", "edit_total",
+                    "new_conversations_total"]
+    ui_reports = ["view_daily", "reset_daily", "follow_daily", "click_rate_daily", "reset_total",
+                  "follow_total", "view_total"]
+    assert set(summary["report"]) == {*chat_reports, *ui_reports, "chat_start_rate_daily", "arppu_daily"}
     t = Tables(spark, sf001)
     root = f"{params.output_root(spark)}/reports"
     for experiment, study in singles.items():
         directs = {name: getattr(eng, name)(t.chat_send_log, t.assignment_log, study) for name in chat_reports}
         directs.update({name: getattr(eng, name)(t.ui_event_log, t.assignment_log, study) for name in ui_reports})
+        directs["chat_start_rate_daily"] = eng.chat_start_rate_daily(t.ui_event_log, t.chat_send_log,
+                                                                     t.assignment_log, study)
         directs["arppu_daily"] = mon.arppu_daily(t.purchase_log, t.assignment_log, study)
         for name, direct in directs.items():
             path = chat_depth_report_path(spark) if name == "chat_depth_daily" else f"{root}/{name}"
