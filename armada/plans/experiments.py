@@ -95,3 +95,50 @@ def experiments_arpu_daily(spark: SparkSession, root: str, as_of=None) -> DataFr
     """Revenue per page-viewing user per (experiment, inner day, arm) for every registry experiment."""
     t = Tables(spark, root)
     return multi.arpu_daily(t.purchase_log, t.ui_event_log, t.assignment_log, studies(spark, root, as_of))
+
+
+def experiments_click_rate_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Share of shown bots then viewed per (experiment, inner day, arm) for every registry experiment."""
+    return _ui_report(multi.click_rate_daily, spark, root, as_of)
+
+
+def experiments_continue_total(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """'continue' messages per (experiment, arm) over each window for every registry experiment."""
+    return _chat_report(multi.continue_total, spark, root, as_of)
+
+
+def experiments_regenerate_total(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Regenerations per (experiment, arm) over each window for every registry experiment."""
+    return _chat_report(multi.regenerate_total, spark, root, as_of)
+
+
+def experiments_edit_total(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Edited messages per (experiment, arm) over each window for every registry experiment."""
+    return _chat_report(multi.edit_total, spark, root, as_of)
+
+
+def experiments_new_conversations_total(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Conversations started per (experiment, arm) over each window for every registry experiment."""
+    return _chat_report(multi.new_conversations_total, spark, root, as_of)
+
+
+def experiments_reset_total(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Conversation resets per (experiment, arm) over each window for every registry experiment."""
+    return _ui_report(multi.reset_total, spark, root, as_of)
+
+
+def experiments_follow_total(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Bot follows per (experiment, arm) over each window for every registry experiment."""
+    return _ui_report(multi.follow_total, spark, root, as_of)
+
+
+def experiments_view_total(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Bot views per (experiment, arm) over each window for every registry experiment."""
+    return _ui_report(multi.view_total, spark, root, as_of)
+
+
+def experiments_chat_start_rate_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Share of viewed bots then chatted with per (experiment, inner day, arm) for every registry experiment."""
+    t = Tables(spark, root)
+    return multi.chat_start_rate_daily(t.ui_event_log, t.chat_send_log, t.assignment_log,
+                                       studies(spark, root, as_of))
