@@ -142,7 +142,7 @@ def combine_metrics(df: DataFrame, keys: list[str], sums: dict[str, str],
     return out
 
 
-def _sessions(app_sessions: DataFrame) -> DataFrame:
+def session_minutes(app_sessions: DataFrame) -> DataFrame:
     """One row per session_id with whole minutes; sessions without an end or ending early drop out."""
     return (app_sessions.dropDuplicates(["session_id"])
             .filter(F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time")))
@@ -151,7 +151,7 @@ def _sessions(app_sessions: DataFrame) -> DataFrame:
 
 def session_time_daily(app_sessions: DataFrame, asg: DataFrame, study: Study) -> DataFrame:
     """Per (day, arm): session minutes, users with sessions and minutes per user, by first in-window arm."""
-    per_user_day = (_sessions(app_sessions.filter(study.inner_days("event_date")))
+    per_user_day = (session_minutes(app_sessions.filter(study.inner_days("event_date")))
                     .groupBy("user_id", "event_date").agg(F.sum("minutes").alias("minutes")))
     out = (per_user_day.join(attr.first_arm(asg, study), "user_id")
            .groupBy("event_date", "variation")
@@ -166,7 +166,7 @@ def approx_session_quantiles(app_sessions: DataFrame, asg: DataFrame, study: Stu
     ``percentile_approx`` keeps a bounded sketch per arm (rank error about
     1/accuracy of the row count), so a dominant arm never gathers its rows in one task.
     """
-    s = _sessions(app_sessions.filter(study.dates_in_window("event_date")))
+    s = session_minutes(app_sessions.filter(study.dates_in_window("event_date")))
     j = s.join(attr.first_arm(asg, study), "user_id")
     q = F.percentile_approx("minutes", [0.25, 0.5, 0.75, 0.9], accuracy)
     out = j.groupBy("variation").agg(F.count(F.lit(1)).alias("sessions"), q.alias("q"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armada.functions.columns import arm_sort_key, ratio, valid_arm
+from armada.operators.engagement import session_minutes
 from armada.operators.monetization import user_day_revenue
 from armada.operators.retention import FOLLOWUP_DAYS, HORIZONS, WIDE_COLUMNS
 
@@ -342,6 +343,22 @@ def view_total(ui_events: DataFrame, asg: DataFrame, studies: Studies) -> DataFr
     return whole_window(events, ever_arms(asg, studies), studies, "event_id", keep, ("event_date",))
 
 
+def session_time_daily(app_sessions: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, inner day, arm): session minutes, users with sessions, minutes per user.
+
+    Sessions are reduced to minutes per (user, day) once for all experiments;
+    each user takes the arm of their first in-window assignment.
+    """
+    per_user_day = (session_minutes(app_sessions.filter(studies.dates_in_span("event_date")))
+                    .groupBy("user_id", "event_date").agg(F.sum("minutes").alias("minutes")))
+    out = (per_user_day.join(first_arm(asg, studies), "user_id")
+           .join(studies.table.select(*_window_cols()), "experiment_id")
+           .filter(_inner("event_date"))
+           .groupBy("experiment_id", "event_date", "variation")
+           .agg(F.sum("minutes").alias("minutes"), F.count(F.lit(1)).alias("users")))
+    return out.withColumn("minutes_per_user", ratio("minutes", "users", 2))
+
+
 def arppu_daily(purchase_log: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
     """Per (experiment, day, arm) with a paid order: revenue by type, payers and revenue per payer."""
     revenue = user_day_revenue(purchase_log.filter(studies.dates_in_span("event_date")))

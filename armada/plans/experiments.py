@@ -142,3 +142,9 @@ def experiments_chat_start_rate_daily(spark: SparkSession, root: str, as_of=None
     t = Tables(spark, root)
     return multi.chat_start_rate_daily(t.ui_event_log, t.chat_send_log, t.assignment_log,
                                        studies(spark, root, as_of))
+
+
+def experiments_session_time_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Session minutes per (experiment, inner day, first arm) for every registry experiment."""
+    t = Tables(spark, root)
+    return multi.session_time_daily(t.app_sessions, t.assignment_log, studies(spark, root, as_of))

@@ -103,6 +103,8 @@ def test_keyed_reports_equal_per_experiment_reports(spark, data_dir, folder):
                              ("edit_total", t.chat_send_log), ("new_conversations_total", t.chat_send_log),
                              ("reset_total", t.ui_event_log), ("follow_total", t.ui_event_log),
                              ("view_total", t.ui_event_log)]},
+        "session_time_daily": (multi.session_time_daily(t.app_sessions, t.assignment_log, studies),
+                               lambda s: eng.session_time_daily(t.app_sessions, t.assignment_log, s)),
         "chat_start_rate_daily": (
             multi.chat_start_rate_daily(t.ui_event_log, t.chat_send_log, t.assignment_log, studies),
             lambda s: eng.chat_start_rate_daily(t.ui_event_log, t.chat_send_log, t.assignment_log, s)),
