@@ -69,14 +69,23 @@ class Studies:
 
     @classmethod
     def of(cls, windows: DataFrame) -> "Studies":
-        """Measure ``windows`` (one row per experiment) with one small aggregate."""
+        """Measure ``windows`` (one row per experiment), fetching at most the bound plus one row.
+
+        Within the bound the rows become a local table, so plans that join it
+        several times never recompute it from the documents.  Past the bound
+        the table stays a plan and is measured by one aggregate.
+        """
         windows = windows.select(*WINDOW_COLUMNS)
+        rows = windows.limit(MAX_BROADCAST_STUDIES + 1).collect()
+        if len(rows) <= MAX_BROADCAST_STUDIES:
+            local = windows.sparkSession.createDataFrame(rows, windows.schema)
+            ids = tuple(sorted(r["experiment_id"] for r in rows))
+            lo = min((r["start_date"] for r in rows), default=None)
+            hi = max((r["end_date"] for r in rows), default=None)
+            return cls(local, len(rows), lo, hi, ids)
         size = windows.agg(F.count(F.lit(1)).alias("n"), F.min("start_date").alias("lo"),
                            F.max("end_date").alias("hi")).first()
-        ids = None
-        if size["n"] <= MAX_BROADCAST_STUDIES:
-            ids = tuple(sorted(r[0] for r in windows.select("experiment_id").collect()))
-        return cls(windows, size["n"], size["lo"], size["hi"], ids)
+        return cls(windows, size["n"], size["lo"], size["hi"], None)
 
     @property
     def table(self) -> DataFrame:
