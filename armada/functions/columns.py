@@ -35,6 +35,16 @@ def ratio(num: str | Column, den: str | Column, places: int | None = None) -> Co
     return F.round(r, places) if places is not None else r
 
 
+def money_sum(c: str | Column) -> Column:
+    """Exact sum of a money column: added as DECIMAL(38, 10), returned as DOUBLE.
+
+    Double sums depend on the order in which rows arrive, which changes with
+    the partitioning, and at 4-place rounding that can flip the last digit
+    between runs.  Decimal addition is exact, so every plan gives one result.
+    """
+    return F.sum(col(c).cast("decimal(38,10)")).cast("double")
+
+
 def guarded_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den with a zero denominator read as 1."""
     d = col(den).cast("double")

@@ -20,9 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from armada.functions.columns import arm_sort_key, ratio, valid_arm
+from armada.functions.columns import arm_sort_key, money_sum, ratio, valid_arm
 from armada.operators.engagement import session_minutes
-from armada.operators.monetization import user_day_revenue
+from armada.operators.monetization import purchases, user_day_revenue
 from armada.operators.retention import FOLLOWUP_DAYS, HORIZONS, WIDE_COLUMNS
 
 # Largest number of experiments whose window table is broadcast and whose ids
@@ -375,9 +375,9 @@ def arppu_daily(purchase_log: DataFrame, asg: DataFrame, studies: Studies) -> Da
               .join(studies.table.select("experiment_id", "start_date", "end_date"), "experiment_id")
               .filter(_inner("event_date")))
     out = joined.groupBy("experiment_id", "event_date", "variation").agg(
-        F.sum("subscription_revenue").alias("subscription_revenue"),
-        F.sum("currency_revenue").alias("currency_revenue"),
-        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("payers"))
+        money_sum("subscription_revenue").alias("subscription_revenue"),
+        money_sum("currency_revenue").alias("currency_revenue"),
+        money_sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("payers"))
     return out.select("experiment_id", "event_date", "variation", "subscription_revenue",
                       "currency_revenue", "revenue", "payers", F.col("payers").alias("active_users"),
                       ratio("revenue", "payers", 4).alias("arppu"))
@@ -491,10 +491,69 @@ def arpu_daily(purchase_log: DataFrame, ui_events: DataFrame, asg: DataFrame, st
             .filter(_inner("event_date")).select("experiment_id", "user_id", "event_date", "variation"))
     keys = ["experiment_id", "event_date", "variation"]
     rev = (user_day_revenue(purchase_log.filter(studies.dates_in_span("event_date")))
-           .join(arms, ["user_id", "event_date"]).groupBy(*keys).agg(F.sum("revenue").alias("revenue")))
+           .join(arms, ["user_id", "event_date"]).groupBy(*keys).agg(money_sum("revenue").alias("revenue")))
     act = (ui_events.filter((F.col("event_name") == "page_view") & studies.dates_in_span("event_date"))
            .select("user_id", "event_date").distinct()
            .join(arms, ["user_id", "event_date"])
            .groupBy(*keys).agg(F.count(F.lit(1)).alias("active_users")))
     out = act.join(rev, keys, "left").withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
     return out.select(*keys, "revenue", "active_users", ratio("revenue", "active_users", 4).alias("arpu"))
+
+
+def midnight_arms(asg: DataFrame, studies: Studies) -> DataFrame:
+    """Distinct (experiment_id, user_id, variation) from assignments whose day's midnight lies in [S, E]."""
+    return (studies.assignments(asg).join(studies.table, "experiment_id")
+            .filter(F.col("event_date").between(_first_midnight_date(), F.col("end_date")))
+            .select("experiment_id", "user_id", "variation").distinct())
+
+
+def _paid_revenue_per_user(purchase_log: DataFrame) -> DataFrame:
+    return purchases(purchase_log).filter("paid").groupBy("user_id").agg(money_sum("revenue").alias("revenue"))
+
+
+def arpu_total(purchase_log: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm): all-time paid revenue of assigned users / assigned users."""
+    out = (midnight_arms(asg, studies).join(_paid_revenue_per_user(purchase_log), "user_id", "left")
+           .groupBy("experiment_id", "variation")
+           .agg(F.count(F.lit(1)).alias("assigned_users"),
+                F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue")))
+    return out.select("experiment_id", "variation", "assigned_users", "revenue",
+                      ratio("revenue", "assigned_users", 4).alias("arpu"))
+
+
+def arppu_total(purchase_log: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm) with a payer: all-time paid revenue of assigned payers / payers."""
+    out = (midnight_arms(asg, studies).join(_paid_revenue_per_user(purchase_log), "user_id")
+           .groupBy("experiment_id", "variation")
+           .agg(F.count(F.lit(1)).alias("payers"), money_sum("revenue").alias("revenue")))
+    return out.select("experiment_id", "variation", "payers", "revenue",
+                      ratio("revenue", "payers", 4).alias("arppu"))
+
+
+def recharge_metrics(purchase_log: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm): assigned users, currency orders in the window, payers, revenue and ratios.
+
+    Currency orders are reduced to (user, day) counts once; each experiment
+    keeps the days whose midnight lies in its window, then sums per user.
+    """
+    members = midnight_arms(asg, studies)
+    per_day = (purchases(purchase_log)
+               .filter((F.col("type") == "currency") & studies.dates_in_span("event_date"))
+               .groupBy("user_id", "event_date").agg(F.count(F.lit(1)).alias("orders"),
+                                                     money_sum("revenue").alias("revenue")))
+    per_user = (per_day.join(members.select("experiment_id", "user_id").distinct(), "user_id")
+                .join(studies.table.select(*_window_cols()), "experiment_id")
+                .filter(F.col("event_date").between(_first_midnight_date(), F.col("end_date")))
+                .groupBy("experiment_id", "user_id")
+                .agg(F.sum("orders").alias("orders"), money_sum("revenue").alias("revenue")))
+    out = (members.join(per_user, ["experiment_id", "user_id"], "left")
+           .groupBy("experiment_id", "variation").agg(
+               F.count(F.lit(1)).alias("assigned_users"),
+               F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("orders"),
+               F.count("orders").alias("payers"),
+               F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue")))
+    has = F.col("orders") > 0
+    return out.select("experiment_id", "variation", "assigned_users", "orders", "payers", "revenue",
+                      F.when(has, ratio("revenue", "assigned_users")).alias("arpu"),
+                      F.when(has, ratio("payers", "assigned_users")).alias("conversion"),
+                      F.when(has, ratio("orders", "payers")).alias("orders_per_payer"))

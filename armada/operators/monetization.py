@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armada.functions import stats
-from armada.functions.columns import attach_control, ratio
+from armada.functions.columns import attach_control, money_sum, ratio
 from armada.operators import attribution as attr
 from armada.study import Study
 
@@ -32,9 +32,9 @@ def user_day_revenue(purchase_log: DataFrame) -> DataFrame:
     """Per (user, day) with a paid order: subscription, currency and total revenue."""
     p = purchases(purchase_log).filter("paid")
     out = p.groupBy("user_id", "event_date").agg(
-        F.sum(F.when(F.col("type") == "subscription", F.col("revenue")).otherwise(0.0))
+        money_sum(F.when(F.col("type") == "subscription", F.col("revenue")).otherwise(0.0))
         .alias("subscription_revenue"),
-        F.sum(F.when(F.col("type") == "currency", F.col("revenue")).otherwise(0.0))
+        money_sum(F.when(F.col("type") == "currency", F.col("revenue")).otherwise(0.0))
         .alias("currency_revenue"))
     return out.withColumn("revenue", F.col("subscription_revenue") + F.col("currency_revenue"))
 
@@ -47,7 +47,7 @@ def arpu_daily(purchase_log: DataFrame, ui_events: DataFrame, asg: DataFrame, st
     arms = attr.day_arms(asg, study)
     rev = (user_day_revenue(purchase_log.filter(study.inner_days("event_date")))
            .join(arms, ["user_id", "event_date"])
-           .groupBy("event_date", "variation").agg(F.sum("revenue").alias("revenue")))
+           .groupBy("event_date", "variation").agg(money_sum("revenue").alias("revenue")))
     act = (ui_events.filter((F.col("event_name") == "page_view") & study.inner_days("event_date"))
            .select("user_id", "event_date").distinct()
            .join(arms, ["user_id", "event_date"])
@@ -63,9 +63,9 @@ def arppu_daily(purchase_log: DataFrame, asg: DataFrame, study: Study) -> DataFr
     out = (user_day_revenue(purchase_log.filter(study.inner_days("event_date")))
            .join(attr.ever_arms(asg, study), "user_id")
            .groupBy("event_date", "variation").agg(
-               F.sum("subscription_revenue").alias("subscription_revenue"),
-               F.sum("currency_revenue").alias("currency_revenue"),
-               F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("payers")))
+               money_sum("subscription_revenue").alias("subscription_revenue"),
+               money_sum("currency_revenue").alias("currency_revenue"),
+               money_sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("payers")))
     return out.select("event_date", "variation", "subscription_revenue", "currency_revenue",
                       "revenue", "payers", F.col("payers").alias("active_users"),
                       ratio("revenue", "payers", 4).alias("arppu"))
@@ -76,7 +76,7 @@ def _exposed_orders(purchase_log: DataFrame, asg: DataFrame, study: Study, paid_
     p = purchases(purchase_log).filter(F.col("event_date") <= F.lit(study.end_date))
     if paid_only:
         p = p.filter("paid")
-    per_day = p.groupBy("user_id", "event_date").agg(F.sum("revenue").alias("revenue"))
+    per_day = p.groupBy("user_id", "event_date").agg(money_sum("revenue").alias("revenue"))
     j = per_day.join(attr.first_exposure(asg, study), "user_id").filter(
         F.col("event_date") >= F.col("first_date"))
     return j.withColumn("offset", F.datediff("event_date", "first_date"))
@@ -89,8 +89,8 @@ def ltv_daily(purchase_log: DataFrame, asg: DataFrame, study: Study) -> DataFram
     """
     rows = _exposed_orders(purchase_log, asg, study)
     out = rows.groupBy("variation", "event_date").agg(
-        F.count(F.lit(1)).alias("payers"), F.sum("revenue").alias("revenue"),
-        F.sum(F.when(F.col("offset") <= LTV_DAYS, F.col("revenue")).otherwise(0.0)).alias("_r7"))
+        F.count(F.lit(1)).alias("payers"), money_sum("revenue").alias("revenue"),
+        money_sum(F.when(F.col("offset") <= LTV_DAYS, F.col("revenue")).otherwise(0.0)).alias("_r7"))
     # one row per (arm, day) remains, so the pooled first day is a small window minimum
     out = (out.withColumn("_first", F.min("event_date").over(Window.partitionBy()))
            .filter(F.col("event_date") > F.col("_first")))
@@ -116,7 +116,7 @@ def payment_rate_daily(purchase_log: DataFrame, asg: DataFrame, study: Study) ->
 
 def _user_paid_revenue(purchase_log: DataFrame) -> DataFrame:
     return (purchases(purchase_log).filter("paid").groupBy("user_id")
-            .agg(F.sum("revenue").alias("revenue")))
+            .agg(money_sum("revenue").alias("revenue")))
 
 
 def arpu_total(purchase_log: DataFrame, asg: DataFrame, study: Study) -> DataFrame:
@@ -124,7 +124,7 @@ def arpu_total(purchase_log: DataFrame, asg: DataFrame, study: Study) -> DataFra
     arms = attr.window_arms(asg, study, "date_ts")
     out = (arms.join(_user_paid_revenue(purchase_log), "user_id", "left")
            .groupBy("variation").agg(F.count(F.lit(1)).alias("assigned_users"),
-                                     F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")))
+                                     F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue")))
     return out.select("variation", "assigned_users", "revenue",
                       ratio("revenue", "assigned_users", 4).alias("arpu"))
 
@@ -134,7 +134,7 @@ def arppu_total(purchase_log: DataFrame, asg: DataFrame, study: Study) -> DataFr
     arms = attr.window_arms(asg, study, "date_ts")
     out = (arms.join(_user_paid_revenue(purchase_log), "user_id")
            .groupBy("variation").agg(F.count(F.lit(1)).alias("payers"),
-                                     F.sum("revenue").alias("revenue")))
+                                     money_sum("revenue").alias("revenue")))
     return out.select("variation", "payers", "revenue", ratio("revenue", "payers", 4).alias("arppu"))
 
 
@@ -145,17 +145,17 @@ def ltv_from_first_payment(purchase_log: DataFrame, asg: DataFrame, study: Study
     by the calendar rather than by the user's order count.
     """
     per_day = (purchases(purchase_log).filter("paid").groupBy("user_id", "event_date")
-               .agg(F.sum("revenue").alias("revenue")))
+               .agg(money_sum("revenue").alias("revenue")))
     anchor = F.min("event_date").over(Window.partitionBy("user_id"))
     d = per_day.withColumn("anchor", anchor)
     per_user = d.groupBy("user_id").agg(
-        F.sum(F.when(F.col("event_date") <= F.date_add("anchor", LTV_DAYS), F.col("revenue"))
+        money_sum(F.when(F.col("event_date") <= F.date_add("anchor", LTV_DAYS), F.col("revenue"))
               .otherwise(0.0)).alias("r7"),
-        F.sum(F.when(F.col("event_date") <= F.lit(study.end_date), F.col("revenue"))
+        money_sum(F.when(F.col("event_date") <= F.lit(study.end_date), F.col("revenue"))
               .otherwise(0.0)).alias("rend"))
     out = (per_user.join(attr.window_arms(asg, study, "date_ts"), "user_id")
            .groupBy("variation").agg(F.count(F.lit(1)).alias("payers"),
-                                     F.sum("r7").alias("revenue_7"), F.sum("rend").alias("revenue_to_end")))
+                                     money_sum("r7").alias("revenue_7"), money_sum("rend").alias("revenue_to_end")))
     return out.select("variation", "payers", F.round("revenue_7", 4).alias("revenue_7"),
                       F.round("revenue_to_end", 4).alias("revenue_to_end"),
                       ratio("revenue_7", "payers", 4).alias("ltv7"),
@@ -168,12 +168,12 @@ def recharge_metrics(purchase_log: DataFrame, asg: DataFrame, study: Study) -> D
     per_user = (purchases(purchase_log)
                 .filter((F.col("type") == "currency") & study.midnight_in_window("event_date"))
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("orders"),
-                                        F.sum("revenue").alias("revenue")))
+                                        money_sum("revenue").alias("revenue")))
     out = (arms.join(per_user, "user_id", "left").groupBy("variation").agg(
         F.count(F.lit(1)).alias("assigned_users"),
         F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("orders"),
         F.count("orders").alias("payers"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")))
+        F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue")))
     has = F.col("orders") > 0
     return out.select("variation", "assigned_users", "orders", "payers", "revenue",
                       F.when(has, ratio("revenue", "assigned_users")).alias("arpu"),
@@ -212,7 +212,7 @@ def subscription_metrics(store_notices: DataFrame, purchase_log: DataFrame, asg:
     due_row = F.col("expiration_date").between(due_lo, due_hi)
     per_user = ledger.groupBy("user_id").agg(
         F.sum(F.when(F.col("kind") == "new", 1).otherwise(0)).alias("new_events"),
-        F.sum("revenue").alias("revenue"),
+        money_sum("revenue").alias("revenue"),
         F.max(due_row.cast("int")).alias("due"),
         F.max((F.col("kind") == "renewal").cast("int")).alias("renewed"))
     out = (attr.window_arms(asg, study, "days").join(per_user, "user_id", "left")
@@ -220,7 +220,7 @@ def subscription_metrics(store_notices: DataFrame, purchase_log: DataFrame, asg:
                F.count(F.lit(1)).alias("assigned_users"),
                F.count(F.when(F.col("new_events") > 0, 1)).alias("new_users"),
                F.coalesce(F.sum("new_events"), F.lit(0)).cast("long").alias("new_events"),
-               F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+               F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue"),
                F.count(F.when(F.col("due") == 1, 1)).alias("due_users"),
                F.count(F.when((F.col("due") == 1) & (F.col("renewed") == 1), 1)).alias("renewing_users")))
     return out.select("variation", "assigned_users", "new_users", "new_events",
@@ -236,13 +236,13 @@ def subscription_metrics_by_flag(purchase_log: DataFrame, asg: DataFrame, study:
     per_user = subs.groupBy("user_id").agg(
         F.max((in_win & F.col("new_subscription")).cast("int")).alias("new"),
         F.max((in_win & ~F.col("new_subscription")).cast("int")).alias("renew"),
-        F.sum(F.when(in_win, F.col("revenue")).otherwise(0.0)).alias("revenue"),
+        money_sum(F.when(in_win, F.col("revenue")).otherwise(0.0)).alias("revenue"),
         F.max(study.instant_in_window("expiration_date").cast("int")).alias("due"))
     out = (attr.window_arms(asg, study, "date_ts").join(per_user, "user_id", "left")
            .groupBy("variation").agg(
                F.count(F.lit(1)).alias("assigned_users"),
                F.count(F.when(F.col("new") == 1, 1)).alias("new_users"),
-               F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+               F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue"),
                F.count(F.when(F.col("renew") == 1, 1)).alias("renewing_users"),
                F.count(F.when(F.col("due") == 1, 1)).alias("due_users")))
     return out.select("variation", "assigned_users", "new_users",
@@ -255,13 +255,13 @@ def ad_metrics(ad_log: DataFrame, asg: DataFrame, study: Study) -> DataFrame:
     """Per arm: assigned users, ad revenue and ARPU, exposed users and rate, impressions, eCPM."""
     ads = ad_log.dropDuplicates(["event_id"])
     per_user = ads.groupBy("user_id").agg(
-        F.sum(F.when(F.col("kind") == "end", F.coalesce("ad_revenue", F.lit(0.0))).otherwise(0.0))
+        money_sum(F.when(F.col("kind") == "end", F.coalesce("ad_revenue", F.lit(0.0))).otherwise(0.0))
         .alias("revenue"),
         F.count(F.when(F.col("kind") == "impression", 1)).alias("impressions"))
     out = (attr.window_arms(asg, study, "days").join(per_user, "user_id", "left")
            .groupBy("variation").agg(
                F.count(F.lit(1)).alias("assigned_users"),
-               F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+               F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue"),
                F.count(F.when(F.col("impressions") > 0, 1)).alias("exposed_users"),
                F.coalesce(F.sum("impressions"), F.lit(0)).cast("long").alias("impressions")))
     none = F.col("impressions") == 0

@@ -148,3 +148,21 @@ def experiments_session_time_daily(spark: SparkSession, root: str, as_of=None) -
     """Session minutes per (experiment, inner day, first arm) for every registry experiment."""
     t = Tables(spark, root)
     return multi.session_time_daily(t.app_sessions, t.assignment_log, studies(spark, root, as_of))
+
+
+def experiments_arpu_total(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """All-time paid revenue per assigned user per (experiment, arm) for every registry experiment."""
+    t = Tables(spark, root)
+    return multi.arpu_total(t.purchase_log, t.assignment_log, studies(spark, root, as_of))
+
+
+def experiments_arppu_total(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """All-time paid revenue per payer per (experiment, arm) for every registry experiment."""
+    t = Tables(spark, root)
+    return multi.arppu_total(t.purchase_log, t.assignment_log, studies(spark, root, as_of))
+
+
+def experiments_recharge_metrics(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Currency-purchase metrics per (experiment, arm) over each window for every registry experiment."""
+    t = Tables(spark, root)
+    return multi.recharge_metrics(t.purchase_log, t.assignment_log, studies(spark, root, as_of))

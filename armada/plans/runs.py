@@ -237,6 +237,9 @@ def all_tags_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         "follow_total": multi.follow_total(ui, asg, studies),
         "view_total": multi.view_total(ui, asg, studies),
         "arppu_daily": multi.arppu_daily(t.purchase_log, asg, studies),
+        "arpu_total": multi.arpu_total(t.purchase_log, asg, studies),
+        "arppu_total": multi.arppu_total(t.purchase_log, asg, studies),
+        "recharge_metrics": multi.recharge_metrics(t.purchase_log, asg, studies),
     }.items():
         sinks.write_experiment_reports(df, f"{root_out}/{name}", ids)
         stored[name] = f"{root_out}/{name}"

@@ -103,6 +103,9 @@ def test_keyed_reports_equal_per_experiment_reports(spark, data_dir, folder):
                              ("edit_total", t.chat_send_log), ("new_conversations_total", t.chat_send_log),
                              ("reset_total", t.ui_event_log), ("follow_total", t.ui_event_log),
                              ("view_total", t.ui_event_log)]},
+        **{name: (getattr(multi, name)(t.purchase_log, t.assignment_log, studies),
+                  lambda s, name=name: getattr(mon, name)(t.purchase_log, t.assignment_log, s))
+           for name in ["arpu_total", "arppu_total", "recharge_metrics"]},
         "session_time_daily": (multi.session_time_daily(t.app_sessions, t.assignment_log, studies),
                                lambda s: eng.session_time_daily(t.app_sessions, t.assignment_log, s)),
         "chat_start_rate_daily": (
@@ -138,7 +141,8 @@ def test_all_tags_run_stores_each_experiments_reports(spark, sf001):
                     "new_conversations_total"]
     ui_reports = ["view_daily", "reset_daily", "follow_daily", "click_rate_daily", "reset_total",
                   "follow_total", "view_total"]
-    assert set(summary["report"]) == {*chat_reports, *ui_reports, "chat_start_rate_daily", "arppu_daily"}
+    purchase_reports = ["arppu_daily", "arpu_total", "arppu_total", "recharge_metrics"]
+    assert set(summary["report"]) == {*chat_reports, *ui_reports, "chat_start_rate_daily", *purchase_reports}
     t = Tables(spark, sf001)
     root = f"{params.output_root(spark)}/reports"
     for experiment, study in singles.items():
@@ -146,7 +150,8 @@ def test_all_tags_run_stores_each_experiments_reports(spark, sf001):
         directs.update({name: getattr(eng, name)(t.ui_event_log, t.assignment_log, study) for name in ui_reports})
         directs["chat_start_rate_daily"] = eng.chat_start_rate_daily(t.ui_event_log, t.chat_send_log,
                                                                      t.assignment_log, study)
-        directs["arppu_daily"] = mon.arppu_daily(t.purchase_log, t.assignment_log, study)
+        directs.update({name: getattr(mon, name)(t.purchase_log, t.assignment_log, study)
+                        for name in purchase_reports})
         for name, direct in directs.items():
             path = chat_depth_report_path(spark) if name == "chat_depth_daily" else f"{root}/{name}"
             stored = sinks.read_report(spark, path, experiment).select(*direct.columns).toPandas()
