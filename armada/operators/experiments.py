@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from armada.functions.columns import arm_sort_key, money_sum, ratio, valid_arm
 from armada.operators.engagement import session_minutes
-from armada.operators.monetization import purchases, user_day_revenue
+from armada.operators.monetization import LTV_DAYS, purchases, user_day_revenue
 from armada.operators.retention import FOLLOWUP_DAYS, HORIZONS, WIDE_COLUMNS
 
 # Largest number of experiments whose window table is broadcast and whose ids
@@ -557,3 +557,50 @@ def recharge_metrics(purchase_log: DataFrame, asg: DataFrame, studies: Studies)
                       F.when(has, ratio("revenue", "assigned_users")).alias("arpu"),
                       F.when(has, ratio("payers", "assigned_users")).alias("conversion"),
                       F.when(has, ratio("orders", "payers")).alias("orders_per_payer"))
+
+
+def first_exposure(asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, user, arm): the earliest assignment day whose midnight lies in [S, E]."""
+    return (studies.assignments(asg).join(studies.table, "experiment_id")
+            .filter(F.col("event_date").between(_first_midnight_date(), F.col("end_date")))
+            .groupBy("experiment_id", "user_id", "variation").agg(F.min("event_date").alias("first_date")))
+
+
+def _exposed_days(per_day: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per-user-day rows on or after the user's first exposure to the arm and up to date(E)."""
+    return (per_day.join(first_exposure(asg, studies), "user_id")
+            .join(studies.table.select(*_window_cols()), "experiment_id")
+            .filter((F.col("event_date") >= F.col("first_date")) & (F.col("event_date") <= F.col("end_date"))))
+
+
+def ltv_daily(purchase_log: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm, purchase day after first exposure): payers, revenue, 7-day LTV and revenue per payer.
+
+    Each experiment's earliest qualifying purchase day (pooled over its arms)
+    is dropped; the window behind that minimum holds one row per (arm, day).
+    """
+    per_day = (purchases(purchase_log).filter(F.col("paid") & studies.dates_in_span("event_date"))
+               .groupBy("user_id", "event_date").agg(money_sum("revenue").alias("revenue")))
+    rows = _exposed_days(per_day, asg, studies).withColumn(
+        "offset", F.datediff("event_date", "first_date"))
+    out = rows.groupBy("experiment_id", "variation", "event_date").agg(
+        F.count(F.lit(1)).alias("payers"), money_sum("revenue").alias("revenue"),
+        money_sum(F.when(F.col("offset") <= LTV_DAYS, F.col("revenue")).otherwise(0.0)).alias("_r7"))
+    out = (out.withColumn("_first", F.min("event_date").over(Window.partitionBy("experiment_id")))
+           .filter(F.col("event_date") > F.col("_first")))
+    return out.select("experiment_id", "variation", "event_date", "payers",
+                      F.round("revenue", 4).alias("revenue"), ratio("_r7", "payers", 4).alias("ltv7"),
+                      ratio("revenue", "payers", 4).alias("arppu"))
+
+
+def payment_rate_daily(purchase_log: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """ltv_daily per experiment plus users with any purchase row that day (on or after exposure) and payers / those users."""
+    keys = ["experiment_id", "variation", "event_date"]
+    anyone_days = (purchases(purchase_log).filter(studies.dates_in_span("event_date"))
+                   .select("user_id", "event_date").distinct())
+    anyone = (_exposed_days(anyone_days, asg, studies)
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias("purchase_users")))
+    out = ltv_daily(purchase_log, asg, studies).join(anyone, keys, "left")
+    return out.select(*keys, "payers", "revenue", "ltv7", "arppu",
+                      F.coalesce("purchase_users", F.lit(0)).cast("long").alias("purchase_users"),
+                      ratio("payers", "purchase_users", 4).alias("payment_rate"))

@@ -166,3 +166,15 @@ def experiments_recharge_metrics(spark: SparkSession, root: str, as_of=None) ->
     """Currency-purchase metrics per (experiment, arm) over each window for every registry experiment."""
     t = Tables(spark, root)
     return multi.recharge_metrics(t.purchase_log, t.assignment_log, studies(spark, root, as_of))
+
+
+def experiments_ltv_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Payers, revenue and 7-day LTV per (experiment, arm, purchase day) for every registry experiment."""
+    t = Tables(spark, root)
+    return multi.ltv_daily(t.purchase_log, t.assignment_log, studies(spark, root, as_of))
+
+
+def experiments_payment_rate_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Daily LTV measures plus the payment rate per (experiment, arm, day) for every registry experiment."""
+    t = Tables(spark, root)
+    return multi.payment_rate_daily(t.purchase_log, t.assignment_log, studies(spark, root, as_of))

@@ -240,6 +240,8 @@ def all_tags_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         "arpu_total": multi.arpu_total(t.purchase_log, asg, studies),
         "arppu_total": multi.arppu_total(t.purchase_log, asg, studies),
         "recharge_metrics": multi.recharge_metrics(t.purchase_log, asg, studies),
+        "ltv_daily": multi.ltv_daily(t.purchase_log, asg, studies),
+        "payment_rate_daily": multi.payment_rate_daily(t.purchase_log, asg, studies),
     }.items():
         sinks.write_experiment_reports(df, f"{root_out}/{name}", ids)
         stored[name] = f"{root_out}/{name}"

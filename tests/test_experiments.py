@@ -105,7 +105,7 @@ def test_keyed_reports_equal_per_experiment_reports(spark, data_dir, folder):
                              ("view_total", t.ui_event_log)]},
         **{name: (getattr(multi, name)(t.purchase_log, t.assignment_log, studies),
                   lambda s, name=name: getattr(mon, name)(t.purchase_log, t.assignment_log, s))
-           for name in ["arpu_total", "arppu_total", "recharge_metrics"]},
+           for name in ["arpu_total", "arppu_total", "recharge_metrics", "ltv_daily", "payment_rate_daily"]},
         "session_time_daily": (multi.session_time_daily(t.app_sessions, t.assignment_log, studies),
                                lambda s: eng.session_time_daily(t.app_sessions, t.assignment_log, s)),
         "chat_start_rate_daily": (
@@ -141,7 +141,8 @@ def test_all_tags_run_stores_each_experiments_reports(spark, sf001):
                     "new_conversations_total"]
     ui_reports = ["view_daily", "reset_daily", "follow_daily", "click_rate_daily", "reset_total",
                   "follow_total", "view_total"]
-    purchase_reports = ["arppu_daily", "arpu_total", "arppu_total", "recharge_metrics"]
+    purchase_reports = ["arppu_daily", "arpu_total", "arppu_total", "recharge_metrics", "ltv_daily",
+                        "payment_rate_daily"]
     assert set(summary["report"]) == {*chat_reports, *ui_reports, "chat_start_rate_daily", *purchase_reports}
     t = Tables(spark, sf001)
     root = f"{params.output_root(spark)}/reports"
