@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from armada.functions.columns import arm_sort_key, money_sum, ratio, valid_arm
+from armada.functions.columns import arm_sort_key, ingest_seconds, money_sum, ratio, valid_arm
 from armada.operators.engagement import session_minutes
 from armada.operators.monetization import LTV_DAYS, purchases, user_day_revenue
 from armada.operators.retention import FOLLOWUP_DAYS, HORIZONS, WIDE_COLUMNS
@@ -604,3 +604,21 @@ def payment_rate_daily(purchase_log: DataFrame, asg: DataFrame, studies: Studies
     return out.select(*keys, "payers", "revenue", "ltv7", "arppu",
                       F.coalesce("purchase_users", F.lit(0)).cast("long").alias("purchase_users"),
                       ratio("payers", "purchase_users", 4).alias("payment_rate"))
+
+
+def chat_total(backend: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm): backend chat events whose epoch-ms time, floored to seconds, lies in [S, E].
+
+    The scan is cut to the milliseconds of the span of all windows; each
+    experiment's own bounds are checked after the join.
+    """
+    if studies.count == 0:
+        span = F.lit(False)
+    else:
+        lo = F.unix_millis(F.lit(studies.first_date).cast("timestamp"))
+        hi = F.unix_millis(F.date_add(F.lit(studies.last_date), 1).cast("timestamp"))
+        span = (F.col("ingest_timestamp") >= lo) & (F.col("ingest_timestamp") < hi)
+    events = (backend.filter((F.col("event_name") == "chat") & span)
+              .withColumn("_ts", ingest_seconds("ingest_timestamp")))
+    return whole_window(events, ever_arms(asg, studies), studies, "event_id", _ts_in_window("_ts"),
+                        ("_ts",))

@@ -178,3 +178,9 @@ def experiments_payment_rate_daily(spark: SparkSession, root: str, as_of=None) -
     """Daily LTV measures plus the payment rate per (experiment, arm, day) for every registry experiment."""
     t = Tables(spark, root)
     return multi.payment_rate_daily(t.purchase_log, t.assignment_log, studies(spark, root, as_of))
+
+
+def experiments_chat_total(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Backend chat events per (experiment, arm) over each window for every registry experiment."""
+    t = Tables(spark, root)
+    return multi.chat_total(t.backend_log, t.assignment_log, studies(spark, root, as_of))

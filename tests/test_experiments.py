@@ -106,6 +106,8 @@ def test_keyed_reports_equal_per_experiment_reports(spark, data_dir, folder):
         **{name: (getattr(multi, name)(t.purchase_log, t.assignment_log, studies),
                   lambda s, name=name: getattr(mon, name)(t.purchase_log, t.assignment_log, s))
            for name in ["arpu_total", "arppu_total", "recharge_metrics", "ltv_daily", "payment_rate_daily"]},
+        "chat_total": (multi.chat_total(t.backend_log, t.assignment_log, studies),
+                       lambda s: eng.chat_total(t.backend_log, t.assignment_log, s)),
         "session_time_daily": (multi.session_time_daily(t.app_sessions, t.assignment_log, studies),
                                lambda s: eng.session_time_daily(t.app_sessions, t.assignment_log, s)),
         "chat_start_rate_daily": (
