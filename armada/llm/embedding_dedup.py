@@ -19,7 +19,8 @@ from armada.llm.store import new_folder, stored
 
 CLUSTER = 256  # vectors in a cluster of the build, about
 CANDIDATES, DEGREE = 48, 20
-QUERIES = 512  # searched at a time
+QUERIES = 128  # searched at a time
+PAIRS = 200_000  # compared at a time
 AUDITED = 64
 SLACK = 0.08  # the search goes on from vectors this much below the threshold
 
@@ -41,8 +42,31 @@ def robust_prune(similar: np.ndarray, own: np.ndarray) -> np.ndarray:
     return kept
 
 
-def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Medoids, and neighbour lists padded with -1: the union over all clusters, in both directions."""
+class Neighbours:
+    """Neighbour lists of all nodes, end to end in one array."""
+
+    def __init__(self, n: int, links: np.ndarray):
+        """``links`` has pairs of nodes in two rows, sorted."""
+        self.ends = np.cumsum(np.bincount(links[0], minlength=n))
+        self.counts, self.nodes = np.diff(self.ends, prepend=0), links[1]
+
+    def of(self, q: np.ndarray, v: np.ndarray):
+        """Yield ``q`` repeated and the neighbours of ``v``, about ``PAIRS`` at a time."""
+        part = np.cumsum(self.counts[v]) // PAIRS
+        for rows in np.split(np.arange(len(v)), np.flatnonzero(np.diff(part)) + 1):
+            counts = self.counts[v[rows]]
+            shift = np.repeat(self.ends[v[rows]] - np.cumsum(counts), counts)
+            yield np.repeat(q[rows], counts), self.nodes[shift + np.arange(len(shift))]
+
+
+def cosines(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products of unit vectors ``a`` and ``b``, without holding all pairs of vectors at once."""
+    parts = [np.einsum("ij,ij->i", vectors[a[i:i + PAIRS]], vectors[b[i:i + PAIRS]]) for i in range(0, len(a), PAIRS)]
+    return np.concatenate(parts) if parts else np.empty(0)
+
+
+def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, Neighbours]:
+    """Medoids, and the union of the neighbour lists of all clusters, in both directions."""
     n = len(vectors)
     centres = vectors[np.random.default_rng(7).permutation(n)[:max(1, 2 * n // CLUSTER)]]
     nearest = np.argsort(-(vectors @ centres.T), axis=1, kind="stable")[:, :2]
@@ -62,23 +86,19 @@ def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     both = np.concatenate(links, axis=1)
     both = np.unique(np.concatenate([both, both[::-1]], axis=1), axis=1)
     both = both[:, both[0] != both[1]]
-    counts = np.bincount(both[0], minlength=n)
-    place = np.arange(both.shape[1]) - np.repeat(np.cumsum(counts) - counts, counts)
-    lists = np.full((n, max(1, counts.max(initial=0))), -1)
-    lists[both[0], place] = both[1]
-    return np.unique(medoids), lists
+    return np.unique(medoids), Neighbours(n, both)
 
 
-def search(vectors: np.ndarray, queries: np.ndarray, medoids: np.ndarray, lists: np.ndarray,
+def search(vectors: np.ndarray, queries: np.ndarray, medoids: np.ndarray, lists: Neighbours,
            threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """``(query, vector)`` index pairs at or above the threshold, found along the graph."""
     seen = np.zeros((len(queries), len(vectors)), bool)
     starts = medoids[np.argsort(-(vectors[queries] @ vectors[medoids].T), axis=1)[:, :beam]]
     q, v = np.repeat(np.arange(len(queries)), starts.shape[1]), starts.ravel()
     best, found = np.full(len(queries), -np.inf), []
+    seen[q, v] = True
     while len(q):
-        seen[q, v] = True
-        near = np.einsum("ij,ij->i", vectors[queries[q]], vectors[v])
+        near = cosines(vectors, queries[q], v)
         found.append((q[near >= threshold], v[near >= threshold]))
         # Greedy: go on from the best new vectors while they improve. Range: go on from all that are close.
         order = np.lexsort([-near, q])
@@ -88,13 +108,16 @@ def search(vectors: np.ndarray, queries: np.ndarray, medoids: np.ndarray, lists:
         better = near[first] > best[q[first]]
         best[q[first]] = np.maximum(best[q[first]], near[first])
         go = (near >= threshold - SLACK) | ((rank < beam) & np.repeat(better, np.diff(np.append(first, len(q)))))
-        q, v = np.repeat(q[go], lists.shape[1]), lists[v[go]].ravel()
-        new = (v >= 0) & ~seen[q, v]
-        q, v = np.divmod(np.unique(q[new] * len(vectors) + v[new]), len(vectors))
+        reached = [np.empty(0, int)]
+        for to, v_next in lists.of(q[go], v[go]):
+            new = ~seen[to, v_next]
+            reached.append(np.unique(to[new] * len(vectors) + v_next[new]))
+            seen.ravel()[reached[-1]] = True
+        q, v = np.divmod(np.concatenate(reached), len(vectors))
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
-def audited_beam(vectors: np.ndarray, medoids: np.ndarray, lists: np.ndarray, threshold: float, least: float) -> int:
+def audited_beam(vectors: np.ndarray, medoids: np.ndarray, lists: Neighbours, threshold: float, least: float) -> int:
     """The narrowest beam, doubling from 4, with a recall of ``least`` on a sample against brute force.
 
     A beam as wide as the medoids and all new vectors sees everything, so one is always found.
@@ -177,7 +200,7 @@ def near_embeddings(vectors: DataFrame, threshold: float = 0.93, unit_rows: int
             queries = np.arange(at, min(at + QUERIES, len(ids)))
             q, v = search(rough, queries, medoids, lists, threshold - 1e-5, beam)
             q = queries[q]
-            true = (q != v) & (np.einsum("ij,ij->i", exact[q], exact[v]) >= threshold)
+            true = (q != v) & (cosines(exact, q, v) >= threshold)
             q, v = q[true], v[true]
             forest.link(q, v)
             # Two vectors can meet in several cells and blocks; the first that they share counts them.
