@@ -49,8 +49,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Sixteen shards of nearly equal bytes, with a gapless slot for every document."""
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return sharding.shard_by_bytes(table(spark, folder, "documents")).select(
-        "doc_id", "size", F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+    docs = table(spark, folder, "documents").withColumn("text_crc32", F.crc32(text))  # before the exchange: texts stay behind
+    return sharding.shard_by_bytes(docs).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 
