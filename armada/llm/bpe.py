@@ -25,8 +25,6 @@ NONE = np.int32(2**31 - 1)
 #: Longer pieces (in bytes) are merged one by one, with all places of a pair in one round.
 LONG = 256
 MATRIX_CELLS = 2_000_000
-#: Units remembered per Python worker before it starts afresh.
-MEMORY = 800_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -78,7 +76,9 @@ class PairTable:
 class Encoder:
     """Ids of texts, the same as the ``tiktoken`` library gives without special tokens."""
 
-    def __init__(self, ranks_path: str):
+    def __init__(self, ranks_path: str, memory: int = 800_000):
+        """After about ``memory`` units the encoder forgets what it has learnt."""
+        self.memory = memory
         self.tokens = read_ranks(ranks_path)
         self.pairs = PairTable(self.tokens)
         self.split = regex.compile(PATTERN)
@@ -92,7 +92,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
-        if len(self.units) > MEMORY:
+        if len(self.units) > self.memory:
             self.units, self.pieces = {}, {}
         out, waiting, new = [], [], set()
         for text in texts:
@@ -210,9 +210,9 @@ class Encoder:
 
 
 @functools.cache
-def encoder(ranks_path: str) -> Encoder:
+def encoder(ranks_path: str, memory: int = 800_000) -> Encoder:
     """One encoder per Python worker."""
-    return Encoder(ranks_path)
+    return Encoder(ranks_path, memory)
 
 
 def text_slices(batch: pa.RecordBatch, chars: int = 4_000_000) -> Iterator[tuple[list, list[str]]]:
@@ -236,9 +236,9 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     ``docs`` are ignored. Every worker must be able to read ``ranks_path``.
     """
     def run(batches):
-        own = encoder(ranks_path)
+        own = encoder(ranks_path, memory=400_000)  # ids and decoded bytes need the room
         for batch in batches:
-            for doc_ids, texts in text_slices(batch):
+            for doc_ids, texts in text_slices(batch, chars=1_000_000):
                 ids = own.encode(texts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, pa.int64()), pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())],
