@@ -8,6 +8,8 @@ deliveries); a null revenue reads 0 and refunds keep their sign.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +23,13 @@ PAID_TYPES = ("subscription", "currency")
 LTV_DAYS = 7
 
 
-def purchases(purchase_log: DataFrame) -> DataFrame:
-    """One row per order, revenue null -> 0, with a ``paid`` flag."""
-    return (purchase_log.dropDuplicates(["order_id"])
+def purchases(purchase_log: DataFrame, *more: str) -> DataFrame:
+    """One row per order, revenue null -> 0, with a ``paid`` flag; ``more`` names further columns to keep.
+
+    Repeated orders are exact copies, so distinct rows are distinct orders. Unlike a choice of one
+    row per id, that lets callers' filters on days and types pass through to the scan.
+    """
+    return (purchase_log.select("order_id", "user_id", "event_date", "type", "revenue", *more).distinct()
             .withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
             .withColumn("paid", F.col("type").isin(*PAID_TYPES)))
 
@@ -192,7 +198,10 @@ def subscription_ledger(store_notices: DataFrame, purchase_log: DataFrame, study
     apple = F.create_map(*[F.lit(x) for kv in APPLE_KINDS.items() for x in kv])
     kind = (F.when(F.col("store") == "google", F.try_element_at(google, F.col("notification_code")))
             .when(F.col("store") == "apple", F.try_element_at(apple, F.col("notification_type"))))
-    notices = (store_notices.dropDuplicates(["notice_id"])
+    first, after = (F.lit(d).cast("timestamp") for d in (study.start_date, study.end_date + dt.timedelta(days=1)))
+    notices = (store_notices.filter((F.col("sub_date") >= first) & (F.col("sub_date") < after))  # reaches the scan
+               .select("notice_id", "user_id", "store", "notification_code", "notification_type", "sub_date", "expiration_date")
+               .distinct()
                .withColumn("_day", F.to_date("sub_date"))
                .filter(study.dates_in_window("_day"))
                .withColumn("kind", kind).filter(F.col("kind").isNotNull()))
@@ -231,7 +240,7 @@ def subscription_metrics(store_notices: DataFrame, purchase_log: DataFrame, asg:
 
 def subscription_metrics_by_flag(purchase_log: DataFrame, asg: DataFrame, study: Study) -> DataFrame:
     """Per arm from purchase flags: new subscribers, revenue, ARPU, renewing and due users, renewal rate."""
-    subs = purchases(purchase_log).filter(F.col("type") == "subscription")
+    subs = purchases(purchase_log, "sub_date", "expiration_date", "new_subscription").filter(F.col("type") == "subscription")
     in_win = study.instant_in_window("sub_date")
     per_user = subs.groupBy("user_id").agg(
         F.max((in_win & F.col("new_subscription")).cast("int")).alias("new"),
