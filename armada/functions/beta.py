@@ -11,44 +11,44 @@ import math
 
 import numpy as np
 
-_CHUNK = 1 << 20
+_NODES = 4001
 
 
-def _win_series(a_t: float, b_t: float, a_c: float, b_c: float) -> float:
-    """P(X_t > X_c) for X_t ~ Beta(a_t, b_t) (integer a_t), X_c ~ Beta(a_c, b_c).
+def _log_odds_posterior(a: float, b: float):
+    """Beta(a, b) over the log odds: grid, density, distribution function and mean position of the grid.
 
-    Sum over i < a_t of B(a_c+i, b_c+b_t) / ((b_t+i) B(1+i, b_t) B(a_c, b_c)),
-    evaluated by the ratio of consecutive terms in log space.
+    In log odds the density falls off on both sides for all parameters, so sums over an even grid are
+    as good as exact. It is written relative to its peak, which keeps its precision for large counts.
     """
-    n = int(round(a_t))
-    log_term = (math.lgamma(b_c + b_t) + math.lgamma(a_c + b_c)
-                - math.lgamma(a_c + b_c + b_t) - math.lgamma(b_c))
-    total = 0.0
-    for start in range(0, n, _CHUNK):
-        i = np.arange(start, min(n, start + _CHUNK), dtype=np.float64)
-        log_ratio = (np.log(a_c + i) + np.log(b_t + i)
-                     - np.log(a_c + b_c + b_t + i) - np.log1p(i))
-        logs = log_term + np.concatenate(([0.0], np.cumsum(log_ratio[:-1])))
-        total += float(np.exp(logs).sum())
-        log_term = float(logs[-1] + log_ratio[-1])
-    return total
+    spread = math.sqrt(1 / a + 1 / b)
+    u = np.linspace(-14 * spread - 40 / a, 14 * spread + 40 / b, _NODES)
+    step, mean = u[1] - u[0], a / (a + b)
+    odds = np.log1p(mean * np.expm1(u))
+    density = np.exp(a * u - (a + b) * odds)
+    density /= density.sum() * step
+    slope = density * (a - (a + b) * mean * np.exp(u - odds))
+    below = step * (np.cumsum(density) - density / 2) - step**2 / 12 * slope
+    return u, density, below, math.log(a / b)
 
 
 def chance_to_win(a_t: float, b_t: float, a_c: float, b_c: float) -> float:
-    """Exact P(X_t > X_c) for integer Beta parameters.
+    """P(X_t > X_c) for independent Beta posteriors, at the same cost for any counts.
 
-    The series length is the parameter it sums over, so the cheapest of four
-    equivalent forms is used: over a_t, over a_c (complement), or over b_c / b_t
-    through the mirrored variables 1 - X.
+    The narrower posterior is summed over, and the other one's distribution function is interpolated
+    by cubics, since it changes little from node to node.
     """
-    options = [
-        (a_t, lambda: _win_series(a_t, b_t, a_c, b_c)),
-        (a_c, lambda: 1.0 - _win_series(a_c, b_c, a_t, b_t)),
-        (b_c, lambda: _win_series(b_c, a_c, b_t, a_t)),
-        (b_t, lambda: 1.0 - _win_series(b_t, a_t, b_c, a_c)),
-    ]
-    _, best = min(options, key=lambda o: o[0])
-    return min(1.0, max(0.0, best()))
+    if 1 / a_t + 1 / b_t > 1 / a_c + 1 / b_c:
+        return 1.0 - chance_to_win(a_c, b_c, a_t, b_t)
+    u, weight, _, centre = _log_odds_posterior(a_t, b_t)
+    v, density, below, other = _log_odds_posterior(a_c, b_c)
+    step = v[1] - v[0]
+    at = (u + (centre - other) - v[0]) / step
+    k = np.clip(at.astype(int), 0, _NODES - 2)
+    t = np.clip(at - k, 0.0, 1.0)
+    smooth = t * t * (3 - 2 * t)
+    lost = ((1 - smooth) * below[k] + smooth * below[k + 1]
+            + step * t * (1 - t) * ((1 - t) * density[k] - t * density[k + 1]))
+    return float(min(1.0, max(0.0, (weight * lost).sum() * (u[1] - u[0]))))
 
 
 def beta_moments(a: float, b: float) -> tuple[float, float]:
@@ -101,10 +101,17 @@ def uplift_interval(a_t: float, b_t: float, a_c: float, b_c: float) -> tuple[flo
 
 def sampled_uplift_interval(a_t: float, b_t: float, a_c: float, b_c: float, seed: int,
                             draws: int = 400_000) -> tuple[float, float]:
-    """The same interval from seeded posterior draws (reproducible per seed)."""
+    """The same interval from seeded posterior draws (reproducible per seed).
+
+    Draws are stratified: one from each of ``draws`` equally likely slices of a posterior, in random order.
+    """
     rng = np.random.default_rng(abs(int(seed)))
-    x_t = rng.beta(a_t, b_t, draws)
-    x_c = rng.beta(a_c, b_c, draws)
+
+    def stratified(a: float, b: float) -> np.ndarray:
+        edges, _, weights = _grid(a, b)
+        return np.interp((rng.permutation(draws) + rng.random(draws)) / draws, np.concatenate(([0.0], np.cumsum(weights))), edges)
+
+    x_t, x_c = stratified(a_t, b_t), stratified(a_c, b_c)
     mean_c, _ = beta_moments(a_c, b_c)
     low, high = np.quantile((x_t - x_c) / mean_c, [0.025, 0.975])
     return float(low), float(high)
