@@ -51,10 +51,11 @@ def guarded_ratio(num: str | Column, den: str | Column) -> Column:
     return col(num).cast("double") / F.when(d == 0, F.lit(1.0)).otherwise(d)
 
 
-def parse_iso_time(text: str | Column) -> Column:
-    """ISO-8601 text to a UTC timestamp cut to whole seconds; empty or unparsable text is null."""
+def parse_iso_time(text: str | Column, whole_seconds: bool = True) -> Column:
+    """ISO-8601 text to a UTC timestamp, cut to whole seconds if asked; empty or unparsable text is null."""
     t = F.trim(col(text))
-    return F.date_trunc("second", F.when(t == "", None).otherwise(t).try_cast("timestamp"))
+    time = F.when(t == "", None).otherwise(t).try_cast("timestamp")
+    return F.date_trunc("second", time) if whole_seconds else time
 
 
 def whole_days(start: str | Column, end: str | Column) -> Column:

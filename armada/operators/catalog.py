@@ -51,8 +51,8 @@ def flatten_experiments(docs: DataFrame) -> DataFrame:
         "project", "hypothesis", "description",
         F.array_join(F.coalesce("tags", F.array().cast("array<string>")), ", ").alias("tags"),
         "owner",
-        parse_iso_time("dateCreated").alias("date_created"),
-        parse_iso_time("dateUpdated").alias("date_updated"),
+        parse_iso_time("dateCreated", whole_seconds=False).alias("date_created"),
+        parse_iso_time("dateUpdated", whole_seconds=False).alias("date_updated"),
         "archived", "status",
         F.col("autoRefresh").alias("auto_refresh"),
         F.col("hashAttribute").alias("hash_attribute"),
@@ -68,7 +68,7 @@ def flatten_experiments(docs: DataFrame) -> DataFrame:
 
 def newest_experiments(docs: DataFrame, n: int = 3) -> DataFrame:
     """The n documents created most recently (unparsable creation times last, ties by id)."""
-    created = parse_iso_time("dateCreated")
+    created = parse_iso_time("dateCreated", whole_seconds=False)
     top = (docs.select(F.col("id").alias("experiment_id"), F.col("name").alias("experiment_name"),
                        created.alias("date_created"))
            .orderBy(F.col("date_created").desc_nulls_last(), "experiment_id")
@@ -152,7 +152,7 @@ def build_registry(docs: DataFrame, as_of, manual: DataFrame | None = None) -> D
 
 def list_tags(registry: DataFrame) -> DataFrame:
     """Distinct non-empty trimmed tag keys of the registry."""
-    key = F.trim(F.col("tags"))
+    key = F.regexp_replace("tags", r"(?U)^\s+|\s+$", "")
     return registry.select(key.alias("tag_key")).filter(F.col("tag_key") != "").distinct()
 
 

@@ -168,6 +168,8 @@ def _vectors(df: DataFrame) -> DataFrame:
 def cluster_items(standardized: DataFrame, ks=range(2, 7), seed: int = 42) -> DataFrame:
     """K-means for each k (below the row count); the best silhouette wins, smallest k on ties.
 
+    Bots that are all alike, or a single one, form cluster 0 with k = 1.
+
     The feature vectors are cached because every k refits over them.
     """
     from pyspark.ml.clustering import KMeans
@@ -181,12 +183,14 @@ def cluster_items(standardized: DataFrame, ks=range(2, 7), seed: int = 42) -> Da
             break
         model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
         pred = model.transform(data)
+        if pred.select("cluster").distinct().count() < 2:
+            continue  # equal rows can't be told apart
         score = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(pred)
         if best is None or score > best[0] + 1e-12:
             best = (score, k, pred)
     if best is None:
         data.unpersist()
-        return standardized.sparkSession.createDataFrame([], "bot_id bigint, cluster int, k int")
+        return standardized.select("bot_id", F.lit(0).alias("cluster"), F.lit(1).alias("k"))
     _, k, pred = best
     return pred.select("bot_id", F.col("cluster").cast("int").alias("cluster"), F.lit(k).alias("k"))
 
@@ -199,6 +203,8 @@ def project_items(standardized: DataFrame, k: int = 2) -> DataFrame:
     """
     from pyspark.ml.feature import PCA
 
+    if standardized.isEmpty():
+        return standardized.select("bot_id", *[F.lit(0.0).alias(f"pc{j + 1}") for j in range(k)])
     st = _scalar_stats(standardized)
     centred = standardized.select("bot_id", *[(F.col(f) - st[f"mean_{f}"]).alias(f) for f in FEATURES])
     model = PCA(k=k, inputCol="features", outputCol="pcs").fit(_vectors(centred))

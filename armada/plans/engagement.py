@@ -124,6 +124,8 @@ def read_chat_depth(spark: SparkSession, experiment: str, target: str | None = N
 def chat_depth_daily(spark: SparkSession, root: str, **kw) -> DataFrame:
     """Refresh every inner day of the experiment in the stored report and return its rows."""
     t, s = _inputs(spark, root, kw)
+    if not inner_days(s):  # nothing to store, and perhaps no report to read yet
+        return eng.chat_depth_daily(t.chat_send_log.filter("false"), t.assignment_log, s)
     target = chat_depth_report_path(spark)
     refresh_chat_depth(t.chat_send_log, t.assignment_log, s, inner_days(s), target)
     return read_chat_depth(spark, s.experiment, target)

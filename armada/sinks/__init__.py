@@ -137,17 +137,22 @@ def read_report(spark: SparkSession, target: str, experiment: str | None = None,
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV with a header; values with newlines, quotes or commas are quoted, quotes doubled."""
     (df.write.mode("overwrite").option("header", True).option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("escape", '"').option("quote", '"').csv(path))
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Reuse the table stored at ``path`` when present, else store ``df`` there first; read it back.
+    """Reuse the table stored whole at ``path``, else store ``df`` there first; read it back.
+
+    A folder without the marker that ends a write was left by a stopped one, and is written anew.
 
     Put every parameter that shapes ``df`` into ``path``, so different inputs
     never share a stored table.
     """
     spark = df.sparkSession
-    df.write.mode("ignore").parquet(path)
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
