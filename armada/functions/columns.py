@@ -68,7 +68,7 @@ def ingest_seconds(ms: str | Column) -> Column:
     return F.timestamp_seconds(F.floor(col(ms) / F.lit(1000)))
 
 
-def attach_control(rows: DataFrame, keys: list[str], control: str, cols: list[str]) -> DataFrame:
+def attach_control(rows: DataFrame, keys: list[str], control: str | Column, cols: list[str]) -> DataFrame:
     """Treatment rows with the control row's ``cols`` of the same ``keys`` alongside (as ``c_<col>``).
 
     ``rows`` are aggregated metrics, one per (keys, arm), so each window group

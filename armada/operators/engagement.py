@@ -324,21 +324,33 @@ def dwell_time(ui_events: DataFrame, asg: DataFrame, study: Study,
     sessions.  Per user: minutes, minutes per distinct active day and per
     distinct page; per arm the sum, the user count and the means over users.
     """
-    views = (_ui(ui_events, "page_view").filter(study.midnight_in_window("event_date"))
-             .dropDuplicates(["event_id"])
-             .select("user_id", "event_id", "bot_id", "ingest_timestamp", "event_date", "page_name"))
+    views = page_views(ui_events.filter(study.midnight_in_window("event_date")))
+    return dwell_summary(user_dwell(views, gap).join(attr.ever_arms(asg, study), "user_id"))
+
+
+def page_views(ui_events: DataFrame) -> DataFrame:
+    """Distinct page views; repeated events are exact copies."""
+    return (_ui(ui_events, "page_view")
+            .select("user_id", "event_id", "bot_id", "ingest_timestamp", "event_date", "page_name").distinct())
+
+
+def user_dwell(views: DataFrame, gap: int = DWELL_GAP_SECONDS) -> DataFrame:
+    """Per user: dwell minutes in all, per distinct active day and per distinct page."""
     spans = (sessions(views, gap)
              .withColumn("_s", F.unix_micros("session_end") - F.unix_micros("session_start"))
              .groupBy("user_id").agg((F.sum("_s") / 6e7).alias("minutes")))
     spread = views.groupBy("user_id").agg(F.count_distinct("event_date").alias("days"),
                                           F.count_distinct("page_name").alias("pages"))
-    per_user = (spans.join(spread, "user_id")
-                .withColumn("per_day", ratio("minutes", "days"))
-                .withColumn("per_page", ratio("minutes", "pages")))
-    out = per_user.join(attr.ever_arms(asg, study), "user_id").groupBy("variation").agg(
+    return spans.join(spread, "user_id").select(
+        "user_id", "minutes", ratio("minutes", "days").alias("per_day"), ratio("minutes", "pages").alias("per_page"))
+
+
+def dwell_summary(users: DataFrame, by=()) -> DataFrame:
+    """Dwell measures per arm from one row per user and arm."""
+    out = users.groupBy(*by, "variation").agg(
         F.sum("minutes").alias("minutes"), F.count(F.lit(1)).alias("users"),
         F.avg("per_day").alias("mean_minutes_per_day"), F.avg("per_page").alias("mean_minutes_per_page"))
-    return out.select("variation", "minutes", "users", ratio("minutes", "users").alias("minutes_per_user"),
+    return out.select(*by, "variation", "minutes", "users", ratio("minutes", "users").alias("minutes_per_user"),
                       "mean_minutes_per_day", "mean_minutes_per_page")
 
 

@@ -4,8 +4,7 @@ The single-experiment operators turn one window into literal bounds.  Here
 the windows are a DataFrame (one row per experiment, from the registry), so
 every log is scanned once for all experiments and each result row carries its
 ``experiment_id``.  The scan still gets literal bounds (the union of all
-windows) for pushdown, and the window table is broadcast only after its row
-count has been checked; facts are reduced to distinct rows before they meet
+windows) for pushdown; facts are reduced to distinct rows before they meet
 the assignments, and the assignments are cut to one row per (experiment,
 user) or (experiment, user, day) first.
 
@@ -15,23 +14,19 @@ The results equal the single-experiment operators run once per experiment.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armada.functions.columns import arm_sort_key, ingest_seconds, money_sum, ratio, valid_arm
-from armada.operators.engagement import session_minutes
+from armada.operators import monetization as mon
+from armada.operators.engagement import combine_metrics, dwell_summary, page_views, session_minutes, user_dwell
 from armada.operators.monetization import LTV_DAYS, purchases, user_day_revenue
 from armada.operators.retention import FOLLOWUP_DAYS, HORIZONS, WIDE_COLUMNS
-
-# Largest number of experiments whose window table is broadcast and whose ids
-# are pushed into the assignment scan as a literal list.  Past it the window
-# table is joined like any other table.
-MAX_BROADCAST_STUDIES = 10_000
-
-WINDOW_COLUMNS = ["experiment_id", "control", "start_ts", "end_ts", "start_date", "end_date"]
-
+from armada.session import shared_dir
+from armada.study import Study
 
 def registry_windows(registry: DataFrame) -> DataFrame:
     """The experiment each non-empty tag key resolves to, one row per experiment, as a window.
@@ -49,48 +44,59 @@ def registry_windows(registry: DataFrame) -> DataFrame:
                     & F.col("phase_end_time").isNotNull()))
     per_experiment = Window.partitionBy("experiment_id").orderBy("tags")
     one = best.withColumn("_rank", F.row_number().over(per_experiment)).filter("_rank = 1")
-    return one.select(
-        "experiment_id",
+    return _windows(one, F.col("experiment_id"))
+
+
+def row_windows(registry: DataFrame) -> DataFrame:
+    """Every registry row as a study of its own, with its ``tags`` and its ``experiment``.
+
+    Rows may share an experiment and differ in their windows, so ``experiment_id`` holds the tag key
+    (URL-encoded), a slash and the experiment's name; ``row_assignments`` uses the same key.
+    """
+    key = F.concat(F.url_encode("tags"), F.lit("/"), F.col("experiment_id"))
+    return _windows(registry.filter("phase_start_time IS NOT NULL AND phase_end_time IS NOT NULL"), key,
+                    "tags", F.col("experiment_id").alias("experiment"))
+
+
+def row_assignments(asg: DataFrame, studies: "Studies") -> DataFrame:
+    """The assignment log once per study of its experiment, keyed like ``row_windows``."""
+    return (asg.withColumnRenamed("experiment_id", "experiment")
+            .join(studies.windows.select("experiment", "experiment_id"), "experiment")
+            .select(*asg.columns))
+
+
+def _windows(registry: DataFrame, key: Column, *more) -> DataFrame:
+    return registry.select(
+        key.alias("experiment_id"),
         F.coalesce(F.col("control_group_key"), F.lit("0")).alias("control"),
         F.col("phase_start_time").alias("start_ts"), F.col("phase_end_time").alias("end_ts"),
         F.to_date("phase_start_time").alias("start_date"),
-        F.to_date("phase_end_time").alias("end_date"))
+        F.to_date("phase_end_time").alias("end_date"), *more)
 
 
 @dataclass(frozen=True)
 class Studies:
-    """Windows of many experiments: the table, plus literal bounds for the scans."""
+    """Windows of many experiments: a stored table, plus literal bounds for the scans."""
 
     windows: DataFrame
     count: int
-    first_date: object
-    last_date: object
-    ids: tuple[str, ...] | None
+    first_date: dt.date | None
+    last_date: dt.date | None
 
     @classmethod
     def of(cls, windows: DataFrame) -> "Studies":
-        """Measure ``windows`` (one row per experiment), fetching at most the bound plus one row.
+        """Store ``windows`` (one row per experiment) in the shared folder and measure the table.
 
-        Within the bound the rows become a local table, so plans that join it
-        several times never recompute it from the documents.  Past the bound
-        the table stays a plan and is measured by one aggregate.
+        Plans that join it several times then never recompute it from the documents, and Spark
+        chooses each join by the table's size on disk.
         """
-        windows = windows.select(*WINDOW_COLUMNS)
-        rows = windows.limit(MAX_BROADCAST_STUDIES + 1).collect()
-        if len(rows) <= MAX_BROADCAST_STUDIES:
-            local = windows.sparkSession.createDataFrame(rows, windows.schema)
-            ids = tuple(sorted(r["experiment_id"] for r in rows))
-            lo = min((r["start_date"] for r in rows), default=None)
-            hi = max((r["end_date"] for r in rows), default=None)
-            return cls(local, len(rows), lo, hi, ids)
-        size = windows.agg(F.count(F.lit(1)).alias("n"), F.min("start_date").alias("lo"),
-                           F.max("end_date").alias("hi")).first()
-        return cls(windows, size["n"], size["lo"], size["hi"], None)
-
-    @property
-    def table(self) -> DataFrame:
-        """The window table, marked for broadcast when its measured size allows."""
-        return F.broadcast(self.windows) if self.ids is not None else self.windows
+        spark = windows.sparkSession
+        folder = f"{shared_dir(spark)}/armada-windows/{uuid.uuid4().hex}"
+        windows.write.parquet(folder)
+        table = spark.read.schema(windows.schema).parquet(folder)
+        size = table.agg(F.count(F.lit(1)).alias("n"), F.min("start_date").alias("lo"),
+                         F.max("end_date").alias("hi")).first()
+        return cls(table, size["n"], size["lo"], size["hi"])
 
     def dates_in_span(self, date_col: str) -> Column:
         """first date(S) <= d <= last date(E) over all windows: a literal bound for pushdown."""
@@ -108,11 +114,9 @@ class Studies:
     def assignments(self, asg: DataFrame) -> DataFrame:
         """Assignment rows of the experiments with a valid arm: experiment_id, user_id, variation, timestamp_assigned, event_date."""
         rows = asg.filter(valid_arm("variation_id") & F.col("user_id").isNotNull())
-        if self.ids is not None:
-            rows = rows.filter(F.col("experiment_id").isin(*self.ids))
         rows = rows.select("experiment_id", "user_id", F.col("variation_id").alias("variation"),
                            "timestamp_assigned", "event_date")
-        return rows.join(self.table.select("experiment_id"), "experiment_id", "left_semi")
+        return rows.join(self.windows.select("experiment_id"), "experiment_id", "left_semi")
 
 
 def _inner(date_col: str) -> Column:
@@ -127,7 +131,7 @@ def ever_arms(asg: DataFrame, studies: Studies) -> DataFrame:
 
 def day_min_arm(asg: DataFrame, studies: Studies) -> DataFrame:
     """(experiment_id, user_id, event_date, variation): the lowest arm per user-day, inner days only."""
-    rows = studies.assignments(asg).join(studies.table, "experiment_id").filter(_inner("event_date"))
+    rows = studies.assignments(asg).join(studies.windows, "experiment_id").filter(_inner("event_date"))
     return (rows.groupBy("experiment_id", "user_id", "event_date")
             .agg(F.min(arm_sort_key("variation")).alias("_arm"))
             .select("experiment_id", "user_id", "event_date", F.col("_arm.text").alias("variation")))
@@ -159,7 +163,7 @@ def view_daily(ui_events: DataFrame, asg: DataFrame, studies: Studies) -> DataFr
     views = (ui_events.filter((F.col("event_name") == "bot_view") & studies.dates_in_span("event_date"))
              .select("user_id", "event_id", "event_date").distinct())
     joined = (views.join(ever_arms(asg, studies), "user_id")
-              .join(studies.table.select("experiment_id", "start_date", "end_date"), "experiment_id")
+              .join(studies.windows.select("experiment_id", "start_date", "end_date"), "experiment_id")
               .filter(_inner("event_date")))
     out = joined.groupBy("experiment_id", "event_date", "variation").agg(
         F.count_distinct("event_id").alias("total"), F.count_distinct("user_id").alias("users"))
@@ -189,7 +193,7 @@ def intensity(events: DataFrame, arms: DataFrame, studies: Studies, key: str, ke
     reduced = events.select("user_id", key, day, *carry).distinct()
     on = ["user_id", day] if on_day else ["user_id"]
     joined = (reduced.join(arms.withColumnRenamed("event_date", day) if on_day else arms, on)
-              .join(studies.table.select(*_window_cols()), "experiment_id").filter(keep))
+              .join(studies.windows.select(*_window_cols()), "experiment_id").filter(keep))
     out = joined.groupBy("experiment_id", day, "variation").agg(
         F.count_distinct(key).alias("total"), F.count_distinct("user_id").alias("users"))
     return out.select("experiment_id", F.col(day).alias("event_date"), "variation", "total", "users",
@@ -301,7 +305,7 @@ def whole_window(events: DataFrame, arms: DataFrame, studies: Studies, key: str,
     """
     reduced = events.select("user_id", key, *carry).distinct()
     joined = (reduced.join(arms, "user_id")
-              .join(studies.table.select(*_window_cols()), "experiment_id").filter(keep))
+              .join(studies.windows.select(*_window_cols()), "experiment_id").filter(keep))
     out = joined.groupBy("experiment_id", "variation").agg(
         F.count_distinct(key).alias("total"), F.count_distinct("user_id").alias("users"))
     return out.select("experiment_id", "variation", "total", "users",
@@ -361,7 +365,7 @@ def session_time_daily(app_sessions: DataFrame, asg: DataFrame, studies: Studies
     per_user_day = (session_minutes(app_sessions.filter(studies.dates_in_span("event_date")))
                     .groupBy("user_id", "event_date").agg(F.sum("minutes").alias("minutes")))
     out = (per_user_day.join(first_arm(asg, studies), "user_id")
-           .join(studies.table.select(*_window_cols()), "experiment_id")
+           .join(studies.windows.select(*_window_cols()), "experiment_id")
            .filter(_inner("event_date"))
            .groupBy("experiment_id", "event_date", "variation")
            .agg(F.sum("minutes").alias("minutes"), F.count(F.lit(1)).alias("users")))
@@ -372,7 +376,7 @@ def arppu_daily(purchase_log: DataFrame, asg: DataFrame, studies: Studies) -> Da
     """Per (experiment, day, arm) with a paid order: revenue by type, payers and revenue per payer."""
     revenue = user_day_revenue(purchase_log.filter(studies.dates_in_span("event_date")))
     joined = (revenue.join(ever_arms(asg, studies), "user_id")
-              .join(studies.table.select("experiment_id", "start_date", "end_date"), "experiment_id")
+              .join(studies.windows.select("experiment_id", "start_date", "end_date"), "experiment_id")
               .filter(_inner("event_date")))
     out = joined.groupBy("experiment_id", "event_date", "variation").agg(
         money_sum("subscription_revenue").alias("subscription_revenue"),
@@ -383,14 +387,6 @@ def arppu_daily(purchase_log: DataFrame, asg: DataFrame, studies: Studies) -> Da
                       ratio("revenue", "payers", 4).alias("arppu"))
 
 
-def inner_day_grid(studies: Studies) -> DataFrame:
-    """(experiment_id, event_date) for every inner day of every window: the days a daily report owns."""
-    w = studies.windows
-    days = F.sequence(F.date_add("start_date", 1), F.date_sub("end_date", 1))
-    return (w.filter(F.datediff("end_date", "start_date") >= 2)
-            .select("experiment_id", F.explode(days).alias("event_date")))
-
-
 def _first_midnight_date() -> Column:
     """The first date whose midnight is at or after the experiment's start instant."""
     return F.when(F.col("start_ts") == F.to_timestamp(F.col("start_date")), F.col("start_date")
@@ -398,14 +394,14 @@ def _first_midnight_date() -> Column:
 
 
 def _keyed_wide(cohort_arms: DataFrame, active: DataFrame, asg: DataFrame, studies: Studies,
-                lo: Column, hi: Column, horizons) -> DataFrame:
+                lo: Column, hi: Column, horizons, extra=()) -> DataFrame:
     """Counts per (experiment, dt, arm) from cohort rows (experiment_id, user_id, dt, variation).
 
     Each cohort user-day becomes one probe per horizon, kept when the probed
     day lies in [lo, hi] (columns over the window), and is semi-joined with
     the distinct active user-days, which every experiment shares.
     """
-    w = studies.table
+    w = studies.windows
     probes = (cohort_arms.select("experiment_id", "user_id", "dt").distinct()
               .join(w, "experiment_id")
               .select("experiment_id", "user_id", "dt", lo.alias("_lo"), hi.alias("_hi"),
@@ -416,7 +412,7 @@ def _keyed_wide(cohort_arms: DataFrame, active: DataFrame, asg: DataFrame, studi
              .groupBy("experiment_id", "user_id", "dt")
              .agg(*[F.max(F.when(F.col("n") == h, 1).otherwise(0)).alias(f"d{h}") for h in horizons]))
     counts = (cohort_arms.join(flags, ["experiment_id", "user_id", "dt"], "left")
-              .groupBy("experiment_id", "dt", "variation")
+              .groupBy("experiment_id", "dt", "variation", *extra)
               .agg(F.count(F.lit(1)).alias("users"),
                    *[F.coalesce(F.sum(f"d{h}"), F.lit(0)).cast("long").alias(f"d{h}") for h in horizons]))
     assigned = (studies.assignments(asg)
@@ -424,7 +420,7 @@ def _keyed_wide(cohort_arms: DataFrame, active: DataFrame, asg: DataFrame, studi
                 .groupBy("experiment_id", "dt", "variation").agg(F.count(F.lit(1)).alias("total_assigned")))
     wide = counts.join(assigned, ["experiment_id", "dt", "variation"], "left").withColumn(
         "total_assigned", F.coalesce("total_assigned", F.lit(0)).cast("long"))
-    return wide.select("experiment_id", *WIDE_COLUMNS)
+    return wide.select("experiment_id", *WIDE_COLUMNS, *extra)
 
 
 def _real_activity(activity: DataFrame, span: Column) -> DataFrame:
@@ -443,7 +439,7 @@ def new_user_retention_wide(first_visits: DataFrame, activity: DataFrame, asg: D
     on days whose midnight lies in [S, E], total_assigned over all of the
     experiment's assignments.
     """
-    w = studies.table
+    w = studies.windows
     cohort = (first_visits.filter(studies.dates_in_span("first_visit_date")
                                   & F.col("user_id").isNotNull() & (F.col("user_id") != ""))
               .select("user_id", F.col("first_visit_date").alias("dt")).distinct())
@@ -461,33 +457,40 @@ def new_user_retention_wide(first_visits: DataFrame, activity: DataFrame, asg: D
 def first_arm(asg: DataFrame, studies: Studies) -> DataFrame:
     """(experiment_id, user_id, variation): each user's earliest assignment in [S, E], ties by lowest arm."""
     best = F.min(F.struct(F.col("timestamp_assigned").alias("ts"), arm_sort_key("variation").alias("arm")))
-    return (studies.assignments(asg).join(studies.table, "experiment_id")
+    return (studies.assignments(asg).join(studies.windows, "experiment_id")
             .filter(F.col("timestamp_assigned").between(F.col("start_ts"), F.col("end_ts")))
             .groupBy("experiment_id", "user_id").agg(best.alias("_best"))
             .select("experiment_id", "user_id", F.col("_best.arm.text").alias("variation")))
 
 
 def active_user_retention_wide(activity: DataFrame, asg: DataFrame, studies: Studies,
-                               horizons=HORIZONS, followup_days: int = FOLLOWUP_DAYS) -> DataFrame:
+                               horizons=HORIZONS, followup_days: int = FOLLOWUP_DAYS,
+                               country: DataFrame | None = None) -> DataFrame:
     """Per (experiment, active day, arm): active users and those active again exactly 1/3/7/15 days later.
 
     Per experiment this is the single-experiment active-user table: cohort days
     whose midnight lies in [S, E], each user in the arm of their first
-    in-window assignment, returns counted until date(E) + ``followup_days``.
+    in-window assignment, returns counted until date(E) + ``followup_days``.  With
+    ``country`` (user_id, country) the counts are split by country, users without
+    one drop out, and cohort days are all dates from date(S) to date(E).
     """
     span = F.col("active_date").between(F.lit(studies.first_date), F.date_add(
         F.lit(studies.last_date), followup_days)) if studies.count else F.lit(False)
     active = _real_activity(activity, span)
-    cohort_arms = (active.join(first_arm(asg, studies), "user_id").join(studies.table, "experiment_id")
-                   .filter(F.col("active_date").between(_first_midnight_date(), F.col("end_date")))
-                   .select("experiment_id", "user_id", F.col("active_date").alias("dt"), "variation"))
+    first = _first_midnight_date() if country is None else F.col("start_date")
+    extra = [] if country is None else ["country"]
+    arms = first_arm(asg, studies)
+    cohort_arms = (active.join(arms if country is None else arms.join(country, "user_id"), "user_id")
+                   .join(studies.windows, "experiment_id")
+                   .filter(F.col("active_date").between(first, F.col("end_date")))
+                   .select("experiment_id", "user_id", F.col("active_date").alias("dt"), "variation", *extra))
     return _keyed_wide(cohort_arms, active, asg, studies, F.lit(dt.date(1970, 1, 1)),
-                       F.date_add("end_date", followup_days), horizons)
+                       F.date_add("end_date", followup_days), horizons, extra)
 
 
 def arpu_daily(purchase_log: DataFrame, ui_events: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
     """Per (experiment, inner day, arm): revenue of same-day-attributed user-days over users with a page view."""
-    arms = (day_arms(asg, studies).join(studies.table.select(*_window_cols()), "experiment_id")
+    arms = (day_arms(asg, studies).join(studies.windows.select(*_window_cols()), "experiment_id")
             .filter(_inner("event_date")).select("experiment_id", "user_id", "event_date", "variation"))
     keys = ["experiment_id", "event_date", "variation"]
     rev = (user_day_revenue(purchase_log.filter(studies.dates_in_span("event_date")))
@@ -502,7 +505,7 @@ def arpu_daily(purchase_log: DataFrame, ui_events: DataFrame, asg: DataFrame, st
 
 def midnight_arms(asg: DataFrame, studies: Studies) -> DataFrame:
     """Distinct (experiment_id, user_id, variation) from assignments whose day's midnight lies in [S, E]."""
-    return (studies.assignments(asg).join(studies.table, "experiment_id")
+    return (studies.assignments(asg).join(studies.windows, "experiment_id")
             .filter(F.col("event_date").between(_first_midnight_date(), F.col("end_date")))
             .select("experiment_id", "user_id", "variation").distinct())
 
@@ -542,7 +545,7 @@ def recharge_metrics(purchase_log: DataFrame, asg: DataFrame, studies: Studies)
                .groupBy("user_id", "event_date").agg(F.count(F.lit(1)).alias("orders"),
                                                      money_sum("revenue").alias("revenue")))
     per_user = (per_day.join(members.select("experiment_id", "user_id").distinct(), "user_id")
-                .join(studies.table.select(*_window_cols()), "experiment_id")
+                .join(studies.windows.select(*_window_cols()), "experiment_id")
                 .filter(F.col("event_date").between(_first_midnight_date(), F.col("end_date")))
                 .groupBy("experiment_id", "user_id")
                 .agg(F.sum("orders").alias("orders"), money_sum("revenue").alias("revenue")))
@@ -561,7 +564,7 @@ def recharge_metrics(purchase_log: DataFrame, asg: DataFrame, studies: Studies)
 
 def first_exposure(asg: DataFrame, studies: Studies) -> DataFrame:
     """Per (experiment, user, arm): the earliest assignment day whose midnight lies in [S, E]."""
-    return (studies.assignments(asg).join(studies.table, "experiment_id")
+    return (studies.assignments(asg).join(studies.windows, "experiment_id")
             .filter(F.col("event_date").between(_first_midnight_date(), F.col("end_date")))
             .groupBy("experiment_id", "user_id", "variation").agg(F.min("event_date").alias("first_date")))
 
@@ -569,7 +572,7 @@ def first_exposure(asg: DataFrame, studies: Studies) -> DataFrame:
 def _exposed_days(per_day: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
     """Per-user-day rows on or after the user's first exposure to the arm and up to date(E)."""
     return (per_day.join(first_exposure(asg, studies), "user_id")
-            .join(studies.table.select(*_window_cols()), "experiment_id")
+            .join(studies.windows.select(*_window_cols()), "experiment_id")
             .filter((F.col("event_date") >= F.col("first_date")) & (F.col("event_date") <= F.col("end_date"))))
 
 
@@ -622,3 +625,72 @@ def chat_total(backend: DataFrame, asg: DataFrame, studies: Studies) -> DataFram
               .withColumn("_ts", ingest_seconds("ingest_timestamp")))
     return whole_window(events, ever_arms(asg, studies), studies, "event_id", _ts_in_window("_ts"),
                         ("_ts",))
+
+
+def edits_per_user_day(chat_sends: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm): daily edits and editors summed over each window, and edits per editor-day."""
+    daily = intensity(_chat_method(chat_sends, studies, "edit"), ever_arms(asg, studies), studies, "event_id",
+                      F.col("event_date").between(F.col("start_date"), F.col("end_date")))
+    return combine_metrics(daily, ["experiment_id", "variation"], {"edits": "total", "editor_days": "users"},
+                           {"ratio": ("edits", "editor_days", 4)})
+
+
+def dwell_time(ui_events: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm): dwell minutes between page views, users and per-user means.
+
+    A window cuts a user's runs of views, so views are repeated for each study of their user.
+    """
+    arms = ever_arms(asg, studies)
+    views = (page_views(ui_events.filter(studies.dates_in_span("event_date")))
+             .join(arms.select("experiment_id", "user_id").distinct(), "user_id")
+             .join(studies.windows.select(*_window_cols()), "experiment_id")
+             .filter(F.col("event_date").between(_first_midnight_date(), F.col("end_date")))
+             .withColumn("user_id", F.struct("experiment_id", "user_id")))
+    users = user_dwell(views).select("user_id.*", "minutes", "per_day", "per_page")
+    return dwell_summary(users.join(arms, ["experiment_id", "user_id"]), ["experiment_id"])
+
+
+def ltv_from_first_payment(purchase_log: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm): revenue in the 8 days from each payer's first payment and up to date(E)."""
+    days = (mon.payment_days(purchase_log).join(midnight_arms(asg, studies), "user_id")
+            .join(studies.windows.select("experiment_id", "end_date"), "experiment_id"))
+    return mon.first_payment_summary(days, F.col("end_date"), ["experiment_id"])
+
+
+def date_arms(asg: DataFrame, studies: Studies) -> DataFrame:
+    """Distinct (experiment_id, user_id, variation) from assignments on dates from date(S) to date(E)."""
+    return (studies.assignments(asg).join(studies.windows, "experiment_id")
+            .filter(F.col("event_date").between(F.col("start_date"), F.col("end_date")))
+            .select("experiment_id", "user_id", "variation").distinct())
+
+
+def _per_member(rows: DataFrame, arms: DataFrame, studies: Studies, keep: Column, sums: list[Column]) -> DataFrame:
+    """``arms`` with the sums of each user's ``rows`` that ``keep`` admits to the experiment's window."""
+    per_user = (rows.join(arms.select("experiment_id", "user_id").distinct(), "user_id")
+                .join(studies.windows.select(*_window_cols()), "experiment_id").filter(keep)
+                .groupBy("experiment_id", "user_id").agg(*sums))
+    return arms.join(per_user, ["experiment_id", "user_id"], "left")
+
+
+def subscription_metrics(store_notices: DataFrame, purchase_log: DataFrame, asg: DataFrame,
+                         studies: Studies) -> DataFrame:
+    """Per (experiment, arm): new subscribers and events, revenue and renewals from the store notices."""
+    span = Study.of("", str(studies.first_date), str(studies.last_date))
+    ledger = mon.subscription_ledger(store_notices, purchase_log, span)
+    due = F.col("expiration_date").between(F.col("start_date").cast("timestamp"), F.col("end_date").cast("timestamp"))
+    keep = F.to_date("sub_date").between(F.col("start_date"), F.col("end_date"))
+    users = _per_member(ledger, date_arms(asg, studies), studies, keep, mon.notice_sums(due))
+    return mon.subscription_summary(users, ["experiment_id"])
+
+
+def subscription_metrics_by_flag(purchase_log: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm): new and renewing subscribers and revenue from the purchase flags."""
+    users = _per_member(mon.flagged_subscriptions(purchase_log), midnight_arms(asg, studies), studies, F.lit(True),
+                        mon.flag_sums(_ts_in_window("sub_date"), _ts_in_window("expiration_date")))
+    return mon.flag_summary(users, ["experiment_id"])
+
+
+def ad_metrics(ad_log: DataFrame, asg: DataFrame, studies: Studies) -> DataFrame:
+    """Per (experiment, arm): ad revenue, exposed users and impressions of assigned users."""
+    users = date_arms(asg, studies).join(mon.ads_per_user(ad_log), "user_id", "left")
+    return mon.ad_summary(users, ["experiment_id"])

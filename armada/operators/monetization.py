@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armada.functions import stats
@@ -150,19 +150,25 @@ def ltv_from_first_payment(purchase_log: DataFrame, asg: DataFrame, study: Study
     The anchor is a window minimum over each user's paid days, a group bounded
     by the calendar rather than by the user's order count.
     """
-    per_day = (purchases(purchase_log).filter("paid").groupBy("user_id", "event_date")
-               .agg(money_sum("revenue").alias("revenue")))
-    anchor = F.min("event_date").over(Window.partitionBy("user_id"))
-    d = per_day.withColumn("anchor", anchor)
-    per_user = d.groupBy("user_id").agg(
-        money_sum(F.when(F.col("event_date") <= F.date_add("anchor", LTV_DAYS), F.col("revenue"))
-              .otherwise(0.0)).alias("r7"),
-        money_sum(F.when(F.col("event_date") <= F.lit(study.end_date), F.col("revenue"))
-              .otherwise(0.0)).alias("rend"))
-    out = (per_user.join(attr.window_arms(asg, study, "date_ts"), "user_id")
-           .groupBy("variation").agg(F.count(F.lit(1)).alias("payers"),
-                                     money_sum("r7").alias("revenue_7"), money_sum("rend").alias("revenue_to_end")))
-    return out.select("variation", "payers", F.round("revenue_7", 4).alias("revenue_7"),
+    days = payment_days(purchase_log).join(attr.window_arms(asg, study, "date_ts"), "user_id")
+    return first_payment_summary(days, F.lit(study.end_date))
+
+
+def payment_days(purchase_log: DataFrame) -> DataFrame:
+    """Per (user, day) with a paid order: revenue, and the user's first such day as ``anchor``."""
+    return (purchases(purchase_log).filter("paid").groupBy("user_id", "event_date")
+            .agg(money_sum("revenue").alias("revenue"))
+            .withColumn("anchor", F.min("event_date").over(Window.partitionBy("user_id"))))
+
+
+def first_payment_summary(days: DataFrame, end: Column, by=()) -> DataFrame:
+    """Payers, revenue and revenue per payer from payment days with their users' arms; ``end`` is date(E)."""
+    day, revenue = F.col("event_date"), F.col("revenue")
+    out = days.groupBy(*by, "variation").agg(
+        F.count(F.when(day == F.col("anchor"), 1)).alias("payers"),
+        money_sum(F.when(day <= F.date_add("anchor", LTV_DAYS), revenue).otherwise(0.0)).alias("revenue_7"),
+        money_sum(F.when(day <= end, revenue).otherwise(0.0)).alias("revenue_to_end"))
+    return out.select(*by, "variation", "payers", F.round("revenue_7", 4).alias("revenue_7"),
                       F.round("revenue_to_end", 4).alias("revenue_to_end"),
                       ratio("revenue_7", "payers", 4).alias("ltv7"),
                       ratio("revenue_to_end", "payers", 4).alias("ltv_to_end"))
@@ -219,20 +225,29 @@ def subscription_metrics(store_notices: DataFrame, purchase_log: DataFrame, asg:
     ledger = subscription_ledger(store_notices, purchase_log, study)
     due_lo, due_hi = F.lit(study.start_date).cast("timestamp"), F.lit(study.end_date).cast("timestamp")
     due_row = F.col("expiration_date").between(due_lo, due_hi)
-    per_user = ledger.groupBy("user_id").agg(
+    per_user = ledger.groupBy("user_id").agg(*notice_sums(due_row))
+    return subscription_summary(attr.window_arms(asg, study, "days").join(per_user, "user_id", "left"))
+
+
+def notice_sums(due_row: Column) -> list[Column]:
+    """What a user's notices add up to; ``due_row`` tells whether a notice's term ends in the window."""
+    return [
         F.sum(F.when(F.col("kind") == "new", 1).otherwise(0)).alias("new_events"),
         money_sum("revenue").alias("revenue"),
         F.max(due_row.cast("int")).alias("due"),
-        F.max((F.col("kind") == "renewal").cast("int")).alias("renewed"))
-    out = (attr.window_arms(asg, study, "days").join(per_user, "user_id", "left")
-           .groupBy("variation").agg(
+        F.max((F.col("kind") == "renewal").cast("int")).alias("renewed")]
+
+
+def subscription_summary(users: DataFrame, by=()) -> DataFrame:
+    """Subscription measures per arm from one row per assigned user and arm."""
+    out = (users.groupBy(*by, "variation").agg(
                F.count(F.lit(1)).alias("assigned_users"),
                F.count(F.when(F.col("new_events") > 0, 1)).alias("new_users"),
                F.coalesce(F.sum("new_events"), F.lit(0)).cast("long").alias("new_events"),
                F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue"),
                F.count(F.when(F.col("due") == 1, 1)).alias("due_users"),
                F.count(F.when((F.col("due") == 1) & (F.col("renewed") == 1), 1)).alias("renewing_users")))
-    return out.select("variation", "assigned_users", "new_users", "new_events",
+    return out.select(*by, "variation", "assigned_users", "new_users", "new_events",
                       ratio("new_events", "assigned_users").alias("new_rate"), "revenue",
                       ratio("revenue", "assigned_users").alias("arpu"), "due_users", "renewing_users",
                       F.coalesce(ratio("renewing_users", "due_users"), F.lit(0.0)).alias("renewal_rate"))
@@ -240,21 +255,34 @@ def subscription_metrics(store_notices: DataFrame, purchase_log: DataFrame, asg:
 
 def subscription_metrics_by_flag(purchase_log: DataFrame, asg: DataFrame, study: Study) -> DataFrame:
     """Per arm from purchase flags: new subscribers, revenue, ARPU, renewing and due users, renewal rate."""
-    subs = purchases(purchase_log, "sub_date", "expiration_date", "new_subscription").filter(F.col("type") == "subscription")
-    in_win = study.instant_in_window("sub_date")
-    per_user = subs.groupBy("user_id").agg(
+    per_user = flagged_subscriptions(purchase_log).groupBy("user_id").agg(
+        *flag_sums(study.instant_in_window("sub_date"), study.instant_in_window("expiration_date")))
+    return flag_summary(attr.window_arms(asg, study, "date_ts").join(per_user, "user_id", "left"))
+
+
+def flagged_subscriptions(purchase_log: DataFrame) -> DataFrame:
+    return (purchases(purchase_log, "sub_date", "expiration_date", "new_subscription")
+            .filter(F.col("type") == "subscription"))
+
+
+def flag_sums(in_win: Column, due: Column) -> list[Column]:
+    """What a user's subscription orders add up to: begun in the window, and due to end in it."""
+    return [
         F.max((in_win & F.col("new_subscription")).cast("int")).alias("new"),
         F.max((in_win & ~F.col("new_subscription")).cast("int")).alias("renew"),
         money_sum(F.when(in_win, F.col("revenue")).otherwise(0.0)).alias("revenue"),
-        F.max(study.instant_in_window("expiration_date").cast("int")).alias("due"))
-    out = (attr.window_arms(asg, study, "date_ts").join(per_user, "user_id", "left")
-           .groupBy("variation").agg(
+        F.max(due.cast("int")).alias("due")]
+
+
+def flag_summary(users: DataFrame, by=()) -> DataFrame:
+    """Flag-based subscription measures per arm from one row per assigned user and arm."""
+    out = (users.groupBy(*by, "variation").agg(
                F.count(F.lit(1)).alias("assigned_users"),
                F.count(F.when(F.col("new") == 1, 1)).alias("new_users"),
                F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue"),
                F.count(F.when(F.col("renew") == 1, 1)).alias("renewing_users"),
                F.count(F.when(F.col("due") == 1, 1)).alias("due_users")))
-    return out.select("variation", "assigned_users", "new_users",
+    return out.select(*by, "variation", "assigned_users", "new_users",
                       ratio("new_users", "assigned_users").alias("new_rate"), "revenue",
                       ratio("revenue", "assigned_users").alias("arpu"), "renewing_users", "due_users",
                       ratio("renewing_users", "due_users").alias("renewal_rate"))
@@ -262,20 +290,28 @@ def subscription_metrics_by_flag(purchase_log: DataFrame, asg: DataFrame, study:
 
 def ad_metrics(ad_log: DataFrame, asg: DataFrame, study: Study) -> DataFrame:
     """Per arm: assigned users, ad revenue and ARPU, exposed users and rate, impressions, eCPM."""
-    ads = ad_log.dropDuplicates(["event_id"])
-    per_user = ads.groupBy("user_id").agg(
+    return ad_summary(attr.window_arms(asg, study, "days").join(ads_per_user(ad_log), "user_id", "left"))
+
+
+def ads_per_user(ad_log: DataFrame) -> DataFrame:
+    """Per user: revenue of finished ads and impressions; repeated events are exact copies."""
+    ads = ad_log.select("event_id", "user_id", "kind", "ad_revenue").distinct()
+    return ads.groupBy("user_id").agg(
         money_sum(F.when(F.col("kind") == "end", F.coalesce("ad_revenue", F.lit(0.0))).otherwise(0.0))
         .alias("revenue"),
         F.count(F.when(F.col("kind") == "impression", 1)).alias("impressions"))
-    out = (attr.window_arms(asg, study, "days").join(per_user, "user_id", "left")
-           .groupBy("variation").agg(
+
+
+def ad_summary(users: DataFrame, by=()) -> DataFrame:
+    """Ad measures per arm from one row per assigned user and arm."""
+    out = (users.groupBy(*by, "variation").agg(
                F.count(F.lit(1)).alias("assigned_users"),
                F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue"),
                F.count(F.when(F.col("impressions") > 0, 1)).alias("exposed_users"),
                F.coalesce(F.sum("impressions"), F.lit(0)).cast("long").alias("impressions")))
     none = F.col("impressions") == 0
     return out.select(
-        "variation", "assigned_users", "revenue", ratio("revenue", "assigned_users").alias("arpu"),
+        *by, "variation", "assigned_users", "revenue", ratio("revenue", "assigned_users").alias("arpu"),
         "exposed_users", ratio("exposed_users", "assigned_users").alias("exposure_rate"), "impressions",
         F.when(none, 0.0).otherwise(ratio(F.col("revenue") * 1000.0, "impressions")).alias("ecpm"),
         F.when(none, 0.0).otherwise(ratio("impressions", "exposed_users")).alias("impressions_per_exposed"))
@@ -283,23 +319,20 @@ def ad_metrics(ad_log: DataFrame, asg: DataFrame, study: Study) -> DataFrame:
 
 # -- comparisons -----------------------------------------------------------------------------
 
-def _with_control(metrics: DataFrame, control: str, cols: list[str]) -> DataFrame:
-    return attach_control(metrics, [], control, cols)
-
-
 def _raw_uplift(t, c, zero_value):
     return F.when(c == 0, F.lit(zero_value)).otherwise((t - c) / c)
 
 
-def _compare(metrics: DataFrame, control: str, x: str, n: str, arpu_num: str, rate_name: str,
+def _compare(metrics: DataFrame, control: str | Column, by, x: str, n: str, arpu_num: str, rate_name: str,
              stem: str, shown: str = "raw", zero_uplift=0.0) -> DataFrame:
     """Treatment vs control: Beta comparison of x / n and normal comparison of arpu_num / n.
 
     Values are rounded to 6 places; uplifts use raw rates and read ``zero_uplift``
-    when the control value is 0.  Rate columns are null when x > n.
+    when the control value is 0.  Rate columns are null when x > n.  ``by`` names further
+    key columns, such as the experiment and its control; ``control`` may be one of them.
     """
-    m = metrics.select("variation", x, n, arpu_num)
-    j = _with_control(m, control, [x, n, arpu_num])
+    m = metrics.select(*by, "variation", x, n, arpu_num)
+    j = attach_control(m, list(by), control, [x, n, arpu_num])
     rate_t = ratio(x, n)
     rate_c = ratio(f"c_{x}", f"c_{n}")
     arpu_t = F.coalesce(ratio(arpu_num, n), F.lit(0.0))
@@ -315,7 +348,7 @@ def _compare(metrics: DataFrame, control: str, x: str, n: str, arpu_num: str, ra
         return F.round(c, 6)
 
     return j.select(
-        "variation",
+        *by, "variation",
         r6(F.when(valid, show_c)).alias(f"control_{rate_name}"),
         r6(F.when(valid, show_t)).alias(rate_name),
         r6(F.when(valid, _raw_uplift(rate_t, rate_c, zero_uplift))).alias(f"{stem}_uplift"),
@@ -325,18 +358,18 @@ def _compare(metrics: DataFrame, control: str, x: str, n: str, arpu_num: str, ra
         r6(stats.normal_chance_to_win(arpu_t, arpu_c)).alias("arpu_chance_to_win"))
 
 
-def recharge_comparison(metrics: DataFrame, control: str = "0") -> DataFrame:
+def recharge_comparison(metrics: DataFrame, control: str | Column = "0", by=()) -> DataFrame:
     """Per treatment: Bayesian conversion (payers / assigned) and normal ARPU comparison with control."""
-    return _compare(metrics, control, "payers", "assigned_users", "revenue", "conversion", "conversion")
+    return _compare(metrics, control, by, "payers", "assigned_users", "revenue", "conversion", "conversion")
 
 
-def subscription_comparison(metrics: DataFrame, control: str = "0") -> DataFrame:
+def subscription_comparison(metrics: DataFrame, control: str | Column = "0", by=()) -> DataFrame:
     """Per treatment: Bayesian new-subscription events per assigned user (posterior rates shown) and ARPU."""
-    return _compare(metrics, control, "new_events", "assigned_users", "revenue", "new_rate", "new",
+    return _compare(metrics, control, by, "new_events", "assigned_users", "revenue", "new_rate", "new",
                     shown="posterior", zero_uplift=None)
 
 
-def ad_comparison(metrics: DataFrame, control: str = "0") -> DataFrame:
+def ad_comparison(metrics: DataFrame, control: str | Column = "0", by=()) -> DataFrame:
     """Per treatment: Bayesian ad exposure (exposed / assigned) and normal ad-ARPU comparison."""
-    return _compare(metrics, control, "exposed_users", "assigned_users", "revenue",
+    return _compare(metrics, control, by, "exposed_users", "assigned_users", "revenue",
                     "exposure_rate", "exposure")

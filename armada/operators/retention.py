@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armada.functions import stats
@@ -187,7 +187,7 @@ def retention_rates(wide: DataFrame, horizons=HORIZONS) -> DataFrame:
             .withColumn("ci_high", stats.clip01(F.col("rate") + stats.Z95 * se)))
 
 
-def _against_control(rows: DataFrame, keys: list[str], control: str, cols: list[str]) -> DataFrame:
+def _against_control(rows: DataFrame, keys: list[str], control: str | Column, cols: list[str]) -> DataFrame:
     return attach_control(rows, keys, control, cols)
 
 
@@ -213,40 +213,44 @@ def retention_significance(rates: DataFrame, control: str = "0") -> DataFrame:
                       (F.col("uplift") + F.col("_s")).alias("uplift_high"))
 
 
-def _wide_rates(wide: DataFrame) -> DataFrame:
+def _wide_rates(wide: DataFrame, by=()) -> DataFrame:
     base = wide.fillna(0, subset=["users", "d1", "d3", "d7", "d15"]).filter("users > 0")
-    return base.select("dt", "variation", "users", "d1", "total_assigned",
+    return base.select(*by, "dt", "variation", "users", "d1", "total_assigned",
                        ratio("d1", "users").alias("r1"), ratio("d3", "users").alias("r3"),
                        ratio("d7", "users").alias("r7"), ratio("d15", "users").alias("r15"))
 
 
-def retention_report_frequentist(wide: DataFrame, control: str = "0") -> DataFrame:
-    """Per (dt, treatment) with a control row: sizes, D1 rates, rates per horizon, D1 interval, uplift, z, p."""
-    j = _against_control(_wide_rates(wide), ["dt"], control, ["users", "r1"])
+def retention_report_frequentist(wide: DataFrame, control: str | Column = "0", by=()) -> DataFrame:
+    """Per (dt, treatment) with a control row: sizes, D1 rates, rates per horizon, D1 interval, uplift, z, p.
+
+    Here and in the reports below, ``by`` names further key columns of ``wide``, such as the
+    experiment and its control, and ``control`` may be one of them.
+    """
+    j = _against_control(_wide_rates(wide, by), [*by, "dt"], control, ["users", "r1"])
     p_t, p_c = F.col("r1"), F.col("c_r1")
     se_t = stats.proportion_se(p_t, F.col("users"))
     z, uplift, spread = _z_and_uplift(p_t, F.col("users"), p_c, F.col("c_users"))
     z = F.when((p_t != 0) & (p_c != 0), z)
-    out = j.select("dt", "variation", F.col("c_users").alias("control_users"), "users",
+    out = j.select(*by, "dt", "variation", F.col("c_users").alias("control_users"), "users",
                    F.col("c_r1").alias("control_d1"), F.col("r1").alias("d1"),
                    F.col("r3").alias("d3"), F.col("r7").alias("d7"), F.col("r15").alias("d15"),
                    stats.clip01(p_t - stats.Z95 * se_t).alias("d1_ci_low"),
                    stats.clip01(p_t + stats.Z95 * se_t).alias("d1_ci_high"),
                    uplift.alias("uplift"), spread.alias("_s"), z.alias("z"))
-    return out.select("dt", "variation", "control_users", "users", "control_d1", "d1", "d3", "d7",
+    return out.select(*by, "dt", "variation", "control_users", "users", "control_d1", "d1", "d3", "d7",
                       "d15", "d1_ci_low", "d1_ci_high", "uplift",
                       (F.col("uplift") - F.col("_s")).alias("uplift_low"),
                       (F.col("uplift") + F.col("_s")).alias("uplift_high"), "z",
                       stats.two_sided_p("z").alias("p_value"))
 
 
-def trim_observed_days(wide: DataFrame, key: str = "dt") -> DataFrame:
+def trim_observed_days(wide: DataFrame, key: str = "dt", by=()) -> DataFrame:
     """Drop the earliest and latest observed day (pooled over arms) when there are more than 2.
 
     The wide table has one row per (day, arm), so the window over all of it
     sees at most days x arms rows.
     """
-    everything = Window.partitionBy()
+    everything = Window.partitionBy(*by)
     days = F.size(F.collect_set(key).over(everything))
     keep = (F.col("_n") <= 2) | ((F.col(key) > F.col("_lo")) & (F.col(key) < F.col("_hi")))
     return (wide.select("*", F.min(key).over(everything).alias("_lo"), F.max(key).over(everything).alias("_hi"),
@@ -254,17 +258,17 @@ def trim_observed_days(wide: DataFrame, key: str = "dt") -> DataFrame:
             .filter(keep).drop("_lo", "_hi", "_n"))
 
 
-def retention_report_bayes(wide: DataFrame, control: str = "0", trim: bool = True) -> DataFrame:
+def retention_report_bayes(wide: DataFrame, control: str | Column = "0", trim: bool = True, by=()) -> DataFrame:
     """Per (dt, treatment): raw D1 rates, posterior uplift, exact chance to win, credible interval, coverage."""
-    rows = _wide_rates(trim_observed_days(wide) if trim else wide)
-    j = _against_control(rows, ["dt"], control, ["users", "d1", "r1"])
+    rows = _wide_rates(trim_observed_days(wide, by=by) if trim else wide, by)
+    j = _against_control(rows, [*by, "dt"], control, ["users", "d1", "r1"])
     valid = (F.col("d1") <= F.col("users")) & (F.col("c_d1") <= F.col("c_users"))
     post_t = stats.posterior_mean("d1", "users")
     post_c = stats.posterior_mean("c_d1", "c_users")
     interval = stats.beta_uplift_interval("d1", "users", "c_d1", "c_users")
     chance = stats.beta_chance_to_win("d1", "users", "c_d1", "c_users")
     return j.select(
-        "dt", "variation", F.col("c_users").alias("control_users"), "users",
+        *by, "dt", "variation", F.col("c_users").alias("control_users"), "users",
         F.col("c_r1").alias("control_d1"), F.col("r1").alias("d1"),
         F.col("r3").alias("d3"), F.col("r7").alias("d7"), F.col("r15").alias("d15"),
         F.when(valid, post_t / post_c - 1.0).alias("uplift"),
@@ -273,15 +277,15 @@ def retention_report_bayes(wide: DataFrame, control: str = "0", trim: bool = Tru
         ratio("users", "total_assigned").alias("coverage_ratio"))
 
 
-def pooled_retention(wide: DataFrame, control: str = "0") -> DataFrame:
+def pooled_retention(wide: DataFrame, control: str | Column = "0", by=()) -> DataFrame:
     """Whole-experiment D1 retention per treatment: trimmed days pooled, user-days as trials."""
-    sums = (trim_observed_days(wide).fillna(0, subset=["users", "d1"])
-            .groupBy("variation").agg(F.sum("users").alias("users"), F.sum("d1").alias("retained")))
-    j = _against_control(sums, [], control, ["users", "retained"])
+    sums = (trim_observed_days(wide, by=by).fillna(0, subset=["users", "d1"])
+            .groupBy(*by, "variation").agg(F.sum("users").alias("users"), F.sum("d1").alias("retained")))
+    j = _against_control(sums, list(by), control, ["users", "retained"])
     post_t = stats.posterior_mean("retained", "users")
     post_c = stats.posterior_mean("c_retained", "c_users")
     return j.select(
-        "variation", F.col("c_users").alias("control_users"),
+        *by, "variation", F.col("c_users").alias("control_users"),
         F.col("c_retained").alias("control_retained"), "users", "retained",
         F.round(ratio("c_retained", "c_users"), 6).alias("control_rate"),
         F.round(ratio("retained", "users"), 6).alias("rate"),

@@ -143,6 +143,19 @@ class _SlicedTables:
         return self._slices[name] if name in self._slices else getattr(self._tables, name)
 
 
+@contextmanager
+def written_once(spark: SparkSession, tables: dict[str, DataFrame]):
+    """The given tables, written to the shared folder and read back; the copies go when the block ends."""
+    folder = f"{params.shared_dir(spark)}/armada-slices/{uuid.uuid4().hex}"
+    try:
+        for name, df in tables.items():
+            df.write.parquet(f"{folder}/{name}")
+        yield {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in tables.items()}
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def experiment_slice(spark: SparkSession, t: Tables, s: Study):
     """The experiment's rows of the chat and client logs, written once to the shared folder.
@@ -150,20 +163,13 @@ def experiment_slice(spark: SparkSession, t: Tables, s: Study):
     A row is kept when its user ever held an arm of the experiment and its
     event date lies in [date(S), date(E)] or its ingest time in [S, E]; every
     metric of a run filters within that, so all of them read the slice instead
-    of the whole logs.  The slice folder is made by this run and removed at its end.
+    of the whole logs.
     """
-    folder = f"{params.shared_dir(spark)}/armada-slices/{uuid.uuid4().hex}"
     users = attr.ever_arms(t.assignment_log, s).select("user_id").distinct()
-    slices = {}
-    for name in SLICED_LOGS:
-        keep = s.dates_in_window("event_date") | s.instant_in_window("ingest_timestamp")
-        t[name].filter(keep).join(users, "user_id", "left_semi").write.parquet(f"{folder}/{name}")
-        slices[name] = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}")
-    try:
+    keep = s.dates_in_window("event_date") | s.instant_in_window("ingest_timestamp")
+    with written_once(spark, {name: t[name].filter(keep).join(users, "user_id", "left_semi").select(*t[name].columns)
+                              for name in SLICED_LOGS}) as slices:
         yield _SlicedTables(t, slices)
-    finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def resolve(spark: SparkSession, root: str, tag: str | None, as_of) -> Study | None:
@@ -197,59 +203,104 @@ def engagement_refresh_run(spark: SparkSession, root: str, tag: str | None = Non
             _store_all(spark, engagement_reports(sliced, s), s.experiment))
 
 
-def all_tags_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """For every tag key in the registry, the daily engagement and payer reports of its experiment.
-
-    The registry is refreshed and every tag key resolved to its experiment;
-    then each report is one plan for all experiments (keyed by experiment_id),
-    so each log is scanned once however many tags there are.  Every
-    experiment's partitions are replaced (chat depth day by day), and the
-    summary lists each report's stored row count per experiment.
-    """
-    registry = catalog_jobs.experiment_registry_refresh(spark, root, as_of)
-    studies = multi.Studies.of(multi.registry_windows(registry))
-    if studies.count == 0:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    t = Tables(spark, root)
-    owned = studies.windows.select("experiment_id")
-    ids = list(studies.ids) if studies.ids is not None else [r[0] for r in owned.collect()]
-    chat_target = chat_depth_report_path(spark)
-    sinks.refresh_experiment_days(multi.chat_depth_daily(t.chat_send_log, t.assignment_log, studies),
-                                  chat_target, multi.inner_day_grid(studies))
-    root_out = f"{params.output_root(spark)}/reports"
-    stored = {"chat_depth_daily": chat_target}
-    chat, ui, asg = t.chat_send_log, t.ui_event_log, t.assignment_log
-    for name, df in {
+def all_tags_metrics(t: Tables, studies: multi.Studies) -> dict[str, DataFrame]:
+    """Every report that is computed from the logs, for all studies at once."""
+    chat, ui, buy, asg = t.chat_send_log, t.ui_event_log, t.purchase_log, t.assignment_log
+    return {
+        "new_user_retention_wide": multi.new_user_retention_wide(t.user_first_visit, t.user_active_day, asg, studies),
+        "active_user_retention_wide": multi.active_user_retention_wide(t.user_active_day, asg, studies),
+        "country_active_retention": multi.active_user_retention_wide(
+            t.user_active_day, asg, studies, country=ret.user_country(t.backend_log)),
+        "chat_depth_daily": multi.chat_depth_daily(chat, asg, studies),
         "continue_daily": multi.continue_daily(chat, asg, studies),
         "regenerate_daily": multi.regenerate_daily(chat, asg, studies),
         "edit_daily": multi.edit_daily(chat, asg, studies),
-        "conversations_daily": multi.conversations_daily(chat, asg, studies),
-        "view_daily": multi.view_daily(ui, asg, studies),
         "reset_daily": multi.reset_daily(ui, asg, studies),
+        "view_daily": multi.view_daily(ui, asg, studies),
         "follow_daily": multi.follow_daily(ui, asg, studies),
+        "conversations_daily": multi.conversations_daily(chat, asg, studies),
+        "session_time_daily": multi.session_time_daily(t.app_sessions, asg, studies),
         "click_rate_daily": multi.click_rate_daily(ui, asg, studies),
         "chat_start_rate_daily": multi.chat_start_rate_daily(ui, chat, asg, studies),
+        "edits_per_user_day": multi.edits_per_user_day(chat, asg, studies),
+        "chat_total": multi.chat_total(t.backend_log, asg, studies),
         "continue_total": multi.continue_total(chat, asg, studies),
         "regenerate_total": multi.regenerate_total(chat, asg, studies),
         "edit_total": multi.edit_total(chat, asg, studies),
-        "new_conversations_total": multi.new_conversations_total(chat, asg, studies),
         "reset_total": multi.reset_total(ui, asg, studies),
-        "follow_total": multi.follow_total(ui, asg, studies),
         "view_total": multi.view_total(ui, asg, studies),
-        "arppu_daily": multi.arppu_daily(t.purchase_log, asg, studies),
-        "arpu_total": multi.arpu_total(t.purchase_log, asg, studies),
-        "arppu_total": multi.arppu_total(t.purchase_log, asg, studies),
-        "recharge_metrics": multi.recharge_metrics(t.purchase_log, asg, studies),
-        "ltv_daily": multi.ltv_daily(t.purchase_log, asg, studies),
-        "payment_rate_daily": multi.payment_rate_daily(t.purchase_log, asg, studies),
-    }.items():
-        sinks.write_experiment_reports(df, f"{root_out}/{name}", ids)
-        stored[name] = f"{root_out}/{name}"
-    parts = []
-    for name, path in stored.items():
-        counts = (sinks.read_report(spark, path).filter(F.col("experiment_id").isin(*ids))
-                  .groupBy("experiment_id").agg(F.count(F.lit(1)).alias("rows")))
-        parts.append(owned.join(counts, "experiment_id", "left").select(
-            F.lit(name).alias("report"), "experiment_id",
-            F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
-    return reduce(DataFrame.unionByName, parts)
+        "follow_total": multi.follow_total(ui, asg, studies),
+        "new_conversations_total": multi.new_conversations_total(chat, asg, studies),
+        "dwell_time": multi.dwell_time(ui, asg, studies),
+        "arpu_daily": multi.arpu_daily(buy, ui, asg, studies),
+        "arppu_daily": multi.arppu_daily(buy, asg, studies),
+        "ltv_daily": multi.ltv_daily(buy, asg, studies),
+        "payment_rate_daily": multi.payment_rate_daily(buy, asg, studies),
+        "arpu_total": multi.arpu_total(buy, asg, studies),
+        "arppu_total": multi.arppu_total(buy, asg, studies),
+        "ltv_from_first_payment": multi.ltv_from_first_payment(buy, asg, studies),
+        "recharge_metrics": multi.recharge_metrics(buy, asg, studies),
+        "subscription_metrics": multi.subscription_metrics(t.store_notices, buy, asg, studies),
+        "subscription_metrics_by_flag": multi.subscription_metrics_by_flag(buy, asg, studies),
+        "ad_metrics": multi.ad_metrics(t.ad_log, asg, studies),
+    }
+
+
+def all_tags_comparisons(stored: dict[str, DataFrame], studies: multi.Studies) -> dict[str, DataFrame]:
+    """Every report that compares arms with control, from the stored metrics of all studies."""
+    controls, by, control = studies.windows.select("experiment_id", "control"), ["experiment_id", "control"], F.col("control")
+    new, active, recharge, subscriptions, ads = (stored[name].join(controls, "experiment_id") for name in (
+        "new_user_retention_wide", "active_user_retention_wide", "recharge_metrics", "subscription_metrics", "ad_metrics"))
+    reports = {
+        "new_user_retention_report": ret.retention_report_bayes(new, control, trim=True, by=by),
+        "active_user_retention_report": ret.retention_report_bayes(active, control, trim=False, by=by),
+        "pooled_new_user_retention": ret.pooled_retention(new, control, by=by),
+        "pooled_active_retention": ret.pooled_retention(active, control, by=by),
+        "retention_report_frequentist": ret.retention_report_frequentist(new, control, by=by),
+        "recharge_comparison": mon.recharge_comparison(recharge, control, by),
+        "subscription_comparison": mon.subscription_comparison(subscriptions, control, by),
+        "ad_comparison": mon.ad_comparison(ads, control, by),
+    }
+    return {name: df.drop("control") for name, df in reports.items()}
+
+
+def all_tags_path(spark: SparkSession, report: str) -> str:
+    """Where ``all_tags_run`` stores a report, partitioned by ``experiment_id`` as ``row_windows`` writes it."""
+    return f"{params.output_root(spark)}/tag_reports/{report}"
+
+
+def all_tags_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Refresh the registry, then compute and store every report for each of its rows.
+
+    Each report is one plan for all registry rows, over assignments and logs that are cut to the
+    rows' users and windows once. A row's previous results are replaced. Returns one row per registry
+    row and report, ``row_count`` being the number of its stored rows, perhaps 0.
+    """
+    registry = catalog_jobs.experiment_registry_refresh(spark, root, as_of)
+    studies = multi.Studies.of(multi.row_windows(registry))
+    if studies.count == 0:
+        return spark.createDataFrame([], "tags string, experiment_id string, report string, row_count bigint")
+    t, owned, stored = Tables(spark, root), studies.windows.select("experiment_id"), {}
+    asg = multi.row_assignments(t.assignment_log, studies)
+    users = multi.ever_arms(asg, studies).select("user_id").distinct()
+    keep = studies.dates_in_span("event_date") | studies.instants_in_span("ingest_timestamp")
+
+    def store(reports: dict[str, DataFrame]) -> None:
+        for name, df in reports.items():
+            path = all_tags_path(spark, name)
+            sinks.replace_partitions(df, path, owned, ["experiment_id"])
+            stored[name] = sinks.read_report(spark, path, schema=df.schema)
+
+    with written_once(spark, {"assignment_log": asg} | {
+            name: t[name].filter(keep).join(users, "user_id", "left_semi").select(*t[name].columns)
+            for name in SLICED_LOGS}) as slices:
+        store(all_tags_metrics(_SlicedTables(t, slices), studies))
+    store(all_tags_comparisons(stored, studies))
+    counts = reduce(DataFrame.unionByName, [
+        df.groupBy("experiment_id").agg(F.count(F.lit(1)).alias("n")).withColumn("report", F.lit(name))
+        for name, df in stored.items()])
+    every = studies.windows.select("tags", "experiment", "experiment_id",
+                                   F.explode(F.array(*map(F.lit, stored))).alias("report"))
+    return every.join(counts, ["experiment_id", "report"], "left").select(
+        "tags", F.col("experiment").alias("experiment_id"), "report",
+        F.coalesce("n", F.lit(0)).cast("long").alias("row_count"))

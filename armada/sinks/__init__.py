@@ -65,13 +65,38 @@ def evaluated_once(df: DataFrame):
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def replace_partitions(df: DataFrame, target: str, owned: DataFrame, keys: list[str]) -> None:
+    """Make ``df`` the rows of the partitions that ``owned`` lists by ``keys``; other partitions stay as they are.
+
+    Only partitions that held rows and have none now are overwritten with an empty file, so
+    experiments and days without events cost nothing. A table written for the first time without
+    any row gets one empty partition, which gives it its schema.
+    """
+    spark = df.sparkSession
+    root = spark._jvm.org.apache.hadoop.fs.Path(target)
+    with evaluated_once(df) as rows:
+        some, emptied = not rows.isEmpty(), []
+        if root.getFileSystem(spark._jsc.hadoopConfiguration()).exists(root):
+            emptied = (spark.read.schema(rows.schema).parquet(target).select(*keys).distinct()
+                       .join(owned, keys, "left_semi")
+                       .join(rows.select(*keys).distinct(), keys, "left_anti").collect())
+        elif not some:
+            emptied = owned.select(*keys).limit(1).collect()
+        if some:
+            _overwrite_partitions(rows, target, keys)
+        for partition in emptied:
+            _clear_partition(rows, target, partition.asDict())
+
+
 def write_report(df: DataFrame, target: str, experiment: str) -> None:
     """Store ``df`` as the rows of ``experiment`` in the report at ``target``, replacing its previous rows."""
-    with evaluated_once(df.withColumn("experiment_id", F.lit(experiment))) as rows:
-        if rows.isEmpty():
-            _clear_partition(rows, target, {"experiment_id": experiment})
-        else:
-            _overwrite_partitions(rows, target, ["experiment_id"])
+    owned = df.sparkSession.createDataFrame([(experiment,)], "experiment_id string")
+    replace_partitions(df.withColumn("experiment_id", F.lit(experiment)), target, owned, ["experiment_id"])
+
+
+def append_report(df: DataFrame, target: str, experiment: str) -> None:
+    """Add ``df`` to the rows of ``experiment`` in the report at ``target``, keeping all that is there."""
+    df.withColumn("experiment_id", F.lit(experiment)).write.mode("append").partitionBy("experiment_id").parquet(target)
 
 
 def refresh_days(df: DataFrame, target: str, experiment: str, days, day_col: str = "event_date") -> None:
@@ -81,45 +106,10 @@ def refresh_days(df: DataFrame, target: str, experiment: str, days, day_col: str
     experiments keep their files, and rerunning with the same input rewrites
     the same partitions with the same rows.
     """
-    days = sorted(set(days))
-    with evaluated_once(df.withColumn("experiment_id", F.lit(experiment))) as rows:
-        present = {r[0] for r in rows.select(day_col).distinct().collect()}
-        if present:
-            _overwrite_partitions(rows, target, ["experiment_id", day_col])
-        for d in days:
-            if d not in present:
-                _clear_partition(rows, target, {"experiment_id": experiment, day_col: d})
-
-
-def write_experiment_reports(df: DataFrame, target: str, experiments) -> None:
-    """Store rows of many experiments (``df`` carries ``experiment_id``), replacing each one's previous rows.
-
-    ``experiments`` lists the experiments the run owns (a bounded list); those
-    with no rows in ``df`` get an empty partition, as in ``write_report``.
-    """
-    with evaluated_once(df) as rows:
-        present = {r[0] for r in rows.select("experiment_id").distinct().collect()}
-        if present:
-            _overwrite_partitions(rows, target, ["experiment_id"])
-        for experiment in sorted(set(experiments) - present):
-            _clear_partition(rows, target, {"experiment_id": experiment})
-
-
-def refresh_experiment_days(df: DataFrame, target: str, owned: DataFrame,
-                            day_col: str = "event_date") -> None:
-    """Replace the (experiment_id, day) partitions listed in ``owned``; those with no new rows are cleared.
-
-    ``df`` holds the recomputed rows of exactly those days, for many
-    experiments at once; ``owned`` has one row per (experiment_id, day), a
-    bounded grid of window days.
-    """
-    keys = ["experiment_id", day_col]
-    with evaluated_once(df) as rows:
-        present = {tuple(r) for r in rows.select(*keys).distinct().collect()}
-        if present:
-            _overwrite_partitions(rows, target, keys)
-        for experiment, day in sorted({tuple(r) for r in owned.select(*keys).collect()} - present):
-            _clear_partition(rows, target, {"experiment_id": experiment, day_col: day})
+    owned = df.sparkSession.createDataFrame([(experiment, d) for d in sorted(set(days))],
+                                            f"experiment_id string, {day_col} date")
+    replace_partitions(df.withColumn("experiment_id", F.lit(experiment)), target, owned,
+                       ["experiment_id", day_col])
 
 
 def read_report(spark: SparkSession, target: str, experiment: str | None = None,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from urllib.parse import quote_plus
 
 import pytest
 
@@ -20,8 +21,7 @@ from armada.operators import experiments as multi
 from armada.operators import monetization as mon
 from armada.operators import retention as ret
 from armada.plans import catalog as catalog_jobs
-from armada.plans import params, runs
-from armada.plans.engagement import chat_depth_report_path
+from armada.plans import runs
 from armada.sources.tables import Tables
 from tests.compare import frame_difference
 
@@ -59,24 +59,15 @@ def per_experiment(registry):
 def test_registry_windows_resolve_like_tag_lookups(spark):
     registry = made_up_registry(spark)
     studies = multi.Studies.of(multi.registry_windows(registry))
-    assert studies.ids == ("chat_memory_v2", "onboarding_sunny_v4", "recs_night_v2", "search_harbor_v4")
     singles = per_experiment(registry)
-    assert set(singles) == set(studies.ids)
     windows = {r["experiment_id"]: r for r in studies.windows.collect()}
+    assert set(singles) == set(windows) == {"chat_memory_v2", "onboarding_sunny_v4", "recs_night_v2", "search_harbor_v4"}
     for experiment, study in singles.items():
         assert windows[experiment]["start_ts"] == study.start
         assert windows[experiment]["end_ts"] == study.end
         assert windows[experiment]["control"] == study.control
 
 
-def test_inner_day_grid(spark):
-    studies = multi.Studies.of(multi.registry_windows(made_up_registry(spark)))
-    grid = {(r[0], r[1]) for r in multi.inner_day_grid(studies).collect()}
-    assert ("recs_night_v2", dt.date(2024, 1, 6)) in grid
-    assert ("recs_night_v2", dt.date(2024, 1, 5)) not in grid
-    assert sum(1 for e, _ in grid if e == "chat_memory_v2") == 47
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_keyed_reports_equal_per_experiment_reports(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
@@ -118,6 +109,17 @@ def test_keyed_reports_equal_per_experiment_reports(spark, data_dir, folder):
             lambda s: ret.active_user_retention_wide(t.user_active_day, t.assignment_log, s)),
         "arpu_daily": (multi.arpu_daily(t.purchase_log, t.ui_event_log, t.assignment_log, studies),
                        lambda s: mon.arpu_daily(t.purchase_log, t.ui_event_log, t.assignment_log, s)),
+        **{name: (getattr(multi, name)(*logs, t.assignment_log, studies),
+                  lambda s, name=name, ops=ops, logs=logs: getattr(ops, name)(*logs, t.assignment_log, s))
+           for name, ops, logs in [
+               ("edits_per_user_day", eng, [t.chat_send_log]), ("dwell_time", eng, [t.ui_event_log]),
+               ("ltv_from_first_payment", mon, [t.purchase_log]), ("ad_metrics", mon, [t.ad_log]),
+               ("subscription_metrics", mon, [t.store_notices, t.purchase_log]),
+               ("subscription_metrics_by_flag", mon, [t.purchase_log])]},
+        "country_active_retention": (
+            multi.active_user_retention_wide(t.user_active_day, t.assignment_log, studies,
+                                             country=ret.user_country(t.backend_log)),
+            lambda s: ret.country_active_retention(t.user_active_day, t.assignment_log, t.backend_log, s)),
         "new_user_retention_wide": (
             multi.new_user_retention_wide(t.user_first_visit, t.user_active_day, t.assignment_log, studies),
             lambda s: ret.new_user_retention_wide(t.user_first_visit, t.user_active_day,
@@ -132,33 +134,25 @@ def test_keyed_reports_equal_per_experiment_reports(spark, data_dir, folder):
             assert diff is None, f"{name} {experiment}: {diff}"
 
 
-def test_all_tags_run_stores_each_experiments_reports(spark, sf001):
+def test_all_tags_run_stores_every_report_of_every_registry_row(spark, sf001):
     as_of = "2024-03-01T00:00:00Z"
     summary = runs.all_tags_run(spark, sf001, as_of=as_of).toPandas()
-    registry = catalog_jobs.registry(spark, sf001, as_of)
-    singles = per_experiment(registry)
-    assert set(summary["experiment_id"]) == set(singles)
-    chat_reports = ["chat_depth_daily", "continue_daily", "regenerate_daily", "edit_daily",
-                    "conversations_daily", "continue_total", "regenerate_total", "edit_total",
-                    "new_conversations_total"]
-    ui_reports = ["view_daily", "reset_daily", "follow_daily", "click_rate_daily", "reset_total",
-                  "follow_total", "view_total"]
-    purchase_reports = ["arppu_daily", "arpu_total", "arppu_total", "recharge_metrics", "ltv_daily",
-                        "payment_rate_daily"]
-    assert set(summary["report"]) == {*chat_reports, *ui_reports, "chat_start_rate_daily", *purchase_reports}
+    rows = catalog_jobs.registry(spark, sf001, as_of).collect()
+    assert rows and len(summary) == 43 * len(rows)
     t = Tables(spark, sf001)
-    root = f"{params.output_root(spark)}/reports"
-    for experiment, study in singles.items():
-        directs = {name: getattr(eng, name)(t.chat_send_log, t.assignment_log, study) for name in chat_reports}
-        directs.update({name: getattr(eng, name)(t.ui_event_log, t.assignment_log, study) for name in ui_reports})
-        directs["chat_start_rate_daily"] = eng.chat_start_rate_daily(t.ui_event_log, t.chat_send_log,
-                                                                     t.assignment_log, study)
-        directs.update({name: getattr(mon, name)(t.purchase_log, t.assignment_log, study)
-                        for name in purchase_reports})
+    for row in rows:
+        study = cat.registry_study(row)
+        new = ret.new_user_retention_wide(t.user_first_visit, t.user_active_day, t.assignment_log, study)
+        directs = runs.engagement_reports(t, study) | runs.revenue_reports(t, study) | {
+            "chat_depth_daily": eng.chat_depth_daily(t.chat_send_log, t.assignment_log, study),
+            "new_user_retention_report": ret.retention_report_bayes(new, study.control),
+            "pooled_new_user_retention": ret.pooled_retention(new, study.control),
+            "retention_report_frequentist": ret.retention_report_frequentist(new, study.control)}
+        mine = summary[(summary["experiment_id"] == row["experiment_id"]) & (summary["tags"] == row["tags"])]
+        counts = dict(zip(mine["report"], mine["row_count"], strict=True))
+        key = f"{quote_plus(row['tags'])}/{row['experiment_id']}"
         for name, direct in directs.items():
-            path = chat_depth_report_path(spark) if name == "chat_depth_daily" else f"{root}/{name}"
-            stored = sinks.read_report(spark, path, experiment).select(*direct.columns).toPandas()
+            stored = sinks.read_report(spark, runs.all_tags_path(spark, name), key).select(*direct.columns).toPandas()
             expected = direct.toPandas()
-            assert frame_difference(stored, expected) is None, f"{name} {experiment}"
-            row = summary[(summary["experiment_id"] == experiment) & (summary["report"] == name)]
-            assert int(row["rows"].iloc[0]) == len(expected)
+            assert frame_difference(stored, expected) is None, f"{name} {key}"
+            assert counts[name] == len(expected), f"{name} {key}"
