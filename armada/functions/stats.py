@@ -20,6 +20,7 @@ from armada.functions import beta as _beta
 from armada.functions.columns import col
 
 _ERF = "org.apache.commons.math3.special.Erf"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 _BETA = "org.apache.commons.math3.special.Beta"
 Z95 = 1.96
 _INTERVAL = T.StructType([T.StructField("low", T.DoubleType()), T.StructField("high", T.DoubleType())])
@@ -44,6 +45,12 @@ def regularized_beta(x, a, b) -> Column:
                          col(a).cast("double"), col(b).cast("double")).cast("double")
 
 
+def chi_square_p(chi_square, degrees) -> Column:
+    """Upper tail of the chi-square distribution."""
+    return F.try_reflect(F.lit(_GAMMA), F.lit("regularizedGammaQ"), col(degrees).cast("double") / 2.0,
+                         col(chi_square).cast("double") / 2.0).cast("double")
+
+
 def proportion_se(p, n) -> Column:
     """sqrt(p (1 - p) / n)."""
     return F.sqrt(col(p) * (F.lit(1.0) - col(p)) / col(n).cast("double"))

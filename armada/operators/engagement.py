@@ -358,3 +358,33 @@ def ui_sessions(ui_events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFra
     """Client sessions: a new session starts at a user's first event or after more than ``gap`` s idle."""
     ev = ui_events.dropDuplicates(["event_id"]).select("user_id", "event_id", "bot_id", "ingest_timestamp")
     return sessions(ev, gap).select("user_id", "session_start", "session_end", "events", "bots")
+
+
+def full_funnel(asg: DataFrame, ui_events: DataFrame, chat_sends: DataFrame, purchase_log: DataFrame,
+                study: Study) -> DataFrame:
+    """Per arm: assigned users who went in order from a bot's card to its page, a chat with it and a payment.
+
+    Steps are followed per (user, bot) within [S, E]; only the earliest time that completes a step
+    matters for the next one, so each step leaves one row per (user, bot). A payment counts on any
+    day from the first such chat's to date(E). Each user takes the arm of their first in-window assignment.
+    """
+    keys, ts = ["user_id", "bot_id"], "ingest_timestamp"
+    reached = None
+    steps = {}
+    for name, events in {"shown": _ui(ui_events, "card_show"), "viewed": _ui(ui_events, "bot_view"), "chatted": chat_sends}.items():
+        events = events.filter(F.col("bot_id").isNotNull() & study.instant_in_window(ts)).select(*keys, ts)
+        if reached is not None:
+            events = events.join(reached, keys).filter(F.col(ts) >= F.col("since"))
+        reached = events.groupBy(*keys).agg(F.min(ts).alias("since"))
+        steps[name] = reached.groupBy("user_id").agg(F.min("since").alias(name))
+    paid = (purchase_log.filter(F.col("type").isin("subscription", "currency") & (F.col("event_date") <= F.lit(study.end_date)))
+            .groupBy("user_id").agg(F.max("event_date").alias("last_paid")))
+    users = attr.first_arm(asg, study)
+    for step in (*steps.values(), paid):
+        users = users.join(step, "user_id", "left")
+    out = users.groupBy("variation").agg(
+        F.count(F.lit(1)).alias("assigned_users"), *[F.count(name).alias(f"{name}_users") for name in steps],
+        F.count(F.when(F.col("last_paid") >= F.to_date("chatted"), 1)).alias("paying_users"))
+    return out.select("*", ratio("viewed_users", "shown_users").alias("view_rate"),
+                      ratio("chatted_users", "viewed_users").alias("chat_rate"),
+                      ratio("paying_users", "chatted_users").alias("pay_rate"))

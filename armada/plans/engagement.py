@@ -90,6 +90,12 @@ def approx_daily_active_users(spark: SparkSession, root: str, **kw) -> DataFrame
     return eng.approx_daily_active_users(t.user_active_day, t.assignment_log, s)
 
 
+def full_funnel(spark: SparkSession, root: str, **kw) -> DataFrame:
+    """Users who go in order from a bot's card to its page, a chat and a payment, per arm."""
+    t, s = _inputs(spark, root, kw)
+    return eng.full_funnel(t.assignment_log, t.ui_event_log, t.chat_send_log, t.purchase_log, s)
+
+
 # -- the stored daily chat-depth report ---------------------------------------------------
 
 CHAT_DEPTH_REPORT = "chat_depth_daily"

@@ -30,6 +30,7 @@ EXPERIMENT_DOC_SCHEMA = _schema(
 
 SCHEMAS: dict[str, T.StructType] = {
     "experiment_docs": EXPERIMENT_DOC_SCHEMA,
+    "traffic_splits": _schema(("document_id", S), ("weights", T.ArrayType(_schema(("key", S), ("weight", D))))),
     "bot_catalog": _schema(("bot_id", L), ("title", S), ("tags", T.ArrayType(S)), ("created_at", TS)),
     "assignment_log": _schema(("experiment_id", S), ("user_id", S), ("variation_id", S),
                               ("timestamp_assigned", TS), ("event_date", DATE)),
