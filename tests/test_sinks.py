@@ -46,3 +46,10 @@ def test_materialize_reuses(spark):
     a = sinks.materialize(spark.createDataFrame([(D1, "0", 1)], SCHEMA), path)
     b = sinks.materialize(spark.createDataFrame([(D1, "0", 2)], SCHEMA), path)
     assert [tuple(r) for r in a.collect()] == [tuple(r) for r in b.collect()] == [(D1, "0", 1)]
+
+
+def test_append_report_keeps_earlier_rows(spark):
+    target = tempfile.mkdtemp(prefix="report-") + "/appended"
+    for n in (1, 2):
+        sinks.append_report(spark.createDataFrame([(D1, "0", n)], SCHEMA), target, "a")
+    assert _rows(spark, target, "a") == [(D1, "0", 1), (D1, "0", 2)]
