@@ -117,7 +117,8 @@ def link_near(prints: DataFrame, bits: int, shard_rows: int = 32_768, sample_row
     """
     spark, n = prints.sparkSession, prints.count()
     sample = np.array([r[0] for r in prints.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(sample_rows).collect()], np.int64)
-    tree = VantageTree.fit(sample.view(np.uint64), min(12, max(0, (2 * n // shard_rows).bit_length() - 1)))
+    # Shards fill to between a quarter and half of a block on average, so few need a second one.
+    tree = VantageTree.fit(sample.view(np.uint64), min(12, (2 * n // shard_rows).bit_length()))
 
     def route(batches):
         for batch in batches:
@@ -175,7 +176,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFra
     spark = docs.sparkSession
     prints = stored(fingerprints(docs, shingle), new_folder(spark, "simhash"))
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), new_folder(spark, "simhash-distinct"))
-    groups = connected_components(link_near(distinct.where("id IS NOT NULL"), bits))
+    links = stored(link_near(distinct.where("id IS NOT NULL"), bits), new_folder(spark, "simhash-links"))
+    groups = connected_components(links)
     named = stored(distinct.join(groups.withColumnRenamed("node", "id"), "id", "left")
                    .select("fingerprint", F.coalesce("component", "id").alias("component_id")), new_folder(spark, "simhash-named"))
     return prints.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
