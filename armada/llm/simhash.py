@@ -1,8 +1,11 @@
 """Near duplicates by SimHash fingerprints, found exactly with vantage-point trees.
 
-A tree over a sample of fingerprints sends every fingerprint to the shard at the end of its path, and
-also to each other shard that its search radius reaches past a boundary. Inside a shard, rings around
-further vantage points leave only pairs whose distances to the point differ by the radius at most.
+Of two fingerprints 4 bits apart, one third of the bits differs in 1 bit at most, so each third has
+its own tree with that smaller search radius. A tree sends every fingerprint to the shard at the end
+of its path, and also to each other shard that the radius reaches past a boundary. At most 23 values lie
+within 1 bit of a third, which bounds the shards that a fingerprint visits at any input size; within
+4 of 64 bits lie 679,121. Inside a shard whole fingerprints are compared, and rings around further
+vantage points leave only pairs whose distances to the point differ by the whole radius at most.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from armada.llm.store import new_folder, stored
 SEED = 42
 SLICE = 100_000  # shingles whose bits are counted at a time
 BLOCK = 1_000_000  # pairs compared at a time
+DEPTH = 12  # levels of a tree at most
 
 
 def simhash(text: str, shingle: int = 4) -> int:
@@ -107,38 +111,46 @@ def near_pairs(a: np.ndarray, b: np.ndarray, bits: int):
                     yield part[x], other[y]
 
 
-def link_near(prints: DataFrame, bits: int, shard_rows: int = 32_768, sample_rows: int = 8_192) -> DataFrame:
+def bit_range(prints: np.ndarray, k: int, ranges: int) -> np.ndarray:
+    """The ``k``-th of ``ranges`` nearly equal parts of all 64-bit numbers."""
+    low, high = 64 * k // ranges, 64 * (k + 1) // ranges
+    return prints << np.uint64(64 - high) >> np.uint64(64 - high + low)
+
+
+def link_near(prints: DataFrame, bits: int, shard_rows: int = 8_192, sample_rows: int = 16_384, ranges: int = 3) -> DataFrame:
     """Edges ``a, b`` that connect all ids whose fingerprints are at most ``bits`` apart.
 
-    ``prints`` has distinct ``fingerprint`` and ``id``. The tree is fitted on ``sample_rows``
-    fingerprints; that affects only how evenly shards fill. A shard with more than ``shard_rows``
-    own fingerprints is compared block by block, in as many tasks as it needs. Each task returns one
-    edge per fingerprint at most, however many pairs it finds.
+    ``prints`` has distinct ``fingerprint`` and ``id``. Each of ``ranges`` parts of the bits has a tree,
+    fitted on ``sample_rows`` fingerprints; that affects only how evenly shards fill. A shard with more
+    than ``shard_rows`` own fingerprints is compared block by block, in as many tasks as it needs. Each
+    task returns one edge per fingerprint at most, however many pairs it finds.
     """
     spark, n = prints.sparkSession, prints.count()
     sample = np.array([r[0] for r in prints.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(sample_rows).collect()], np.int64)
     # Shards fill to between a quarter and half of a block on average, so few need a second one.
-    tree = VantageTree.fit(sample.view(np.uint64), min(12, (2 * n // shard_rows).bit_length()))
+    depth = min(DEPTH, (2 * n // shard_rows).bit_length())
+    trees = [VantageTree.fit(bit_range(sample.view(np.uint64), k, ranges), depth, k << DEPTH) for k in range(ranges)]
 
     def route(batches):
         for batch in batches:
             prints_, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("fingerprint", "id"))
-            own = prints_.view(np.uint64)
-            home = np.empty(len(own), int)
-            for shard, rows in tree.reach(own, np.arange(len(own)), 0):
-                home[rows] = shard
-            for shard, rows in tree.reach(own, np.arange(len(own)), bits):
-                rows = rows[home[rows] <= shard]  # of two shards that reach each other, the first asks the second
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), shard), pa.int32()), pa.array(home[rows] == shard), pa.array(prints_[rows]), pa.array(ids[rows])],
-                    ["shard", "home", "fingerprint", "id"])
+            home = np.empty(len(ids), int)
+            for k, tree in enumerate(trees):
+                own = bit_range(prints_.view(np.uint64), k, ranges)
+                for shard, rows in tree.reach(own, np.arange(len(own)), 0):
+                    home[rows] = shard
+                for shard, rows in tree.reach(own, np.arange(len(own)), bits // ranges):
+                    rows = rows[home[rows] <= shard]  # of two shards that reach each other, the first asks the second
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(rows), shard), pa.int32()), pa.array(home[rows] == shard), pa.array(prints_[rows]), pa.array(ids[rows])],
+                        ["shard", "home", "fingerprint", "id"])
 
     routed = stored(prints.select("fingerprint", "id").mapInArrow(route, "shard int, home boolean, fingerprint long, id long"),
                     new_folder(spark, "simhash-shards"))
     blocks = lambda rows, most: F.greatest(F.lit(1), F.ceil(rows / most)).cast("int")
     sizes = routed.groupBy("shard").agg(blocks(F.count_if("home"), shard_rows).alias("n"),
                                         blocks(F.count(F.lit(1)), 8 * shard_rows).alias("m"))
-    dealt = routed.join(F.broadcast(sizes), "shard")  # at most 2 ** 12 shards
+    dealt = routed.join(F.broadcast(sizes), "shard")  # at most ranges * 2 ** DEPTH shards
     own = lambda count: F.pmod(F.xxhash64("fingerprint"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     units = (dealt.where("home").select("shard", own("n").alias("i"), every("m").alias("j"), F.lit(True).alias("held"), "fingerprint", "id")
