@@ -99,6 +99,16 @@ def append_report(df: DataFrame, target: str, experiment: str) -> None:
     df.withColumn("experiment_id", F.lit(experiment)).write.mode("append").partitionBy("experiment_id").parquet(target)
 
 
+def append_new_days(df: DataFrame, target: str, experiment: str, day_col: str) -> None:
+    """Add the rows of days that the report of ``experiment`` at ``target`` lacks; stored days stay as they are."""
+    spark = df.sparkSession
+    root = spark._jvm.org.apache.hadoop.fs.Path(target)
+    if root.getFileSystem(spark._jsc.hadoopConfiguration()).exists(root):
+        known = read_report(spark, target, experiment, df.withColumn("experiment_id", F.lit(experiment)).schema)
+        df = df.join(known.select(day_col).distinct(), day_col, "left_anti").select(*df.columns)
+    append_report(df, target, experiment)
+
+
 def refresh_days(df: DataFrame, target: str, experiment: str, days, day_col: str = "event_date") -> None:
     """Replace the given days of ``experiment`` in a daily report; days with no new rows are cleared.
 
