@@ -57,12 +57,23 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: Begins a ``root`` that is a database of the session's catalog.
+CATALOG = "catalog:"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan ``<root>/<name>.parquet`` with its declared schema (if it has one)."""
+    """Scan ``<root>/<name>.parquet`` with its declared schema (if it has one).
+
+    A ``root`` of ``catalog:<database>`` names a database of the session's catalog instead; its table
+    ``name`` may have further columns, which are left out, and other numeric types.
+    """
+    if root.startswith(CATALOG):
+        table = spark.table(f"{root.removeprefix(CATALOG)}.{name}")
+        return table.to(SCHEMAS[name]) if name in SCHEMAS else table
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -70,7 +81,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the raw tables under one folder: ``Tables(spark, root).chat_send_log``."""
+    """Lazy access to the raw tables of one folder or catalog database: ``Tables(spark, root).chat_send_log``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
