@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by a robust-pruned flat graph.
 
-Vectors of a label are dealt to tasks by their nearest pivots, overlapping so that close vectors meet.
+Vectors of a label are dealt to tasks by their nearest pivots, overlapping so that close vectors meet;
+sampled vectors, compared with the whole label, tell how many pivots each vector has to go to.
 A task links each vector with diverse neighbours inside small overlapping clusters, unites the
-adjacency lists, and searches the graph from the cluster medoids for every vector, widening as long
+adjacency lists, and searches the graph from the cluster medoids and its own neighbours for every vector, widening as long
 as it finds vectors in range. A brute-force audit of a sample decides whether the search was wide
 enough, and every link is verified in double precision.
 """
@@ -21,7 +22,8 @@ CLUSTER = 256  # vectors in a cluster of the build, about
 CANDIDATES, DEGREE = 48, 20
 QUERIES = 128  # searched at a time
 PAIRS = 200_000  # compared at a time
-AUDITED = 64
+AUDITED = 256
+SAMPLED = 1_024  # vectors of a split label that are compared with all of it
 SLACK = 0.08  # the search goes on from vectors this much below the threshold
 
 
@@ -91,12 +93,16 @@ def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, Neighbours]:
 
 def search(vectors: np.ndarray, queries: np.ndarray, medoids: np.ndarray, lists: Neighbours,
            threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(query, vector)`` index pairs at or above the threshold, found along the graph."""
+    """``(query, vector)`` index pairs of different vectors at or above the threshold, found along the graph."""
     seen = np.zeros((len(queries), len(vectors)), bool)
     starts = medoids[np.argsort(-(vectors[queries] @ vectors[medoids].T), axis=1)[:, :beam]]
-    q, v = np.repeat(np.arange(len(queries)), starts.shape[1]), starts.ravel()
-    best, found = np.full(len(queries), -np.inf), []
-    seen[q, v] = True
+    seen[np.repeat(np.arange(len(queries)), starts.shape[1]), starts.ravel()] = True
+    for q, v in lists.of(np.arange(len(queries)), queries):
+        seen[q, v] = True
+    seen[np.arange(len(queries)), queries] = False
+    q, v = np.nonzero(seen)
+    seen[np.arange(len(queries)), queries] = True
+    best, found = np.full(len(queries), -np.inf), [(np.empty(0, int), np.empty(0, int))]
     while len(q):
         near = cosines(vectors, queries[q], v)
         found.append((q[near >= threshold], v[near >= threshold]))
@@ -123,13 +129,73 @@ def audited_beam(vectors: np.ndarray, medoids: np.ndarray, lists: Neighbours, th
     A beam as wide as the medoids and all new vectors sees everything, so one is always found.
     """
     queries = np.unique(np.linspace(0, len(vectors) - 1, AUDITED).astype(int))
-    true = (vectors[queries] @ vectors.T >= threshold).sum()
+    near = vectors[queries] @ vectors.T >= threshold
+    near[np.arange(len(queries)), queries] = False
+    true = near.sum()
     beam = 4
     while beam < len(vectors) and len(search(vectors, queries, medoids, lists, threshold, beam)[0]) < least * true:
         beam *= 2
     return beam
 
 
+def cells_needed(pivots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """To how many of their nearest pivots both rows of each pair ``a[i], b[i]`` must go to meet at one."""
+    rank = lambda v: np.argsort(np.argsort(-(v @ pivots.T), axis=1), axis=1)
+    return np.maximum(rank(a), rank(b)).min(axis=1) + 1
+
+
+def audited_overlap(distinct: DataFrame, pivots: dict[tuple, np.ndarray], queries: dict[tuple, np.ndarray],
+                    threshold: float, least: float) -> dict[tuple, int]:
+    """For each label and width in ``queries``, the fewest nearest pivots at which a share ``least`` of close pairs meets.
+
+    The pairs are those of the queries with the whole label. As there can be few, the same share must hold
+    for the queries and points at the threshold from them, in the direction of other queries.
+    """
+    keys = list(queries)
+
+    def audit(batches):
+        for batch in batches:
+            rows: dict[tuple, list] = {}
+            for label, v in zip(batch.column("label").to_pylist(), batch.column("v"), strict=True):
+                if (key := (label, len(v.values))) in queries:
+                    rows.setdefault(key, []).append(v.values.to_numpy(zero_copy_only=False))
+            for key, vs in rows.items():
+                v = np.array(vs) / np.linalg.norm(vs, axis=1)[:, None]
+                near = queries[key] @ v.T
+                a, b = np.nonzero((near >= threshold) & (near < 1 - 1e-9))  # not the query itself
+                if len(a):
+                    some = np.random.default_rng(len(a)).permutation(len(a))[:max(100, PAIRS // len(pivots[key]))]
+                    needed, pairs = np.unique(cells_needed(pivots[key], queries[key][a[some]], v[b[some]]), return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"key": pa.array([keys.index(key)] * len(needed), pa.int32()),
+                                                      "needed": pa.array(needed, pa.int32()), "pairs": pairs * (len(a) / len(some))})
+
+    seen = distinct.select("label", "v").mapInArrow(audit, "key int, needed int, pairs double").groupBy("key", "needed").agg(F.sum("pairs").alias("pairs"))
+    met = {key: np.zeros(len(pivots[key]) + 1) for key in keys}
+    for r in seen.collect():
+        met[keys[r.key]][r.needed] = r.pairs
+    overlaps = {}
+    for key, own in queries.items():
+        away = np.roll(own, 1, axis=0)
+        away = away - (away * own).sum(axis=1)[:, None] * own
+        away /= np.maximum(np.linalg.norm(away, axis=1), 1e-12)[:, None]
+        edge = threshold * own + max(0.0, 1 - threshold ** 2) ** 0.5 * away
+        total = met[key].cumsum()
+        overlaps[key] = max(int((total >= least * total[-1]).argmax()),
+                            int(np.quantile(cells_needed(pivots[key], own, edge), least, method="higher")))
+    return overlaps
+
+
+def first_shared(cells: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The lowest cell that rows ``a[i]`` and ``b[i]`` of ``cells`` share; -1 pads rows, and counts as none."""
+    step, none = max(1, PAIRS // cells.shape[1]), np.iinfo(np.int32).max
+    parts = [np.empty(0, int)]
+    for at in range(0, len(a), step):
+        own, other = cells[a[at:at + step]], cells[b[at:at + step]]
+        shared = (own[:, :, None] == other[:, None, :]).any(axis=2) & (own >= 0)
+        parts.append(np.where(shared, own, none).min(axis=1))
+    return np.concatenate(parts)
+
+
 def near_embeddings(vectors: DataFrame, threshold: float = 0.93, unit_rows: int = 8_192, overlap: int = 3,
                     recall: float = 0.99) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (``vec_id, embedding, label``).
@@ -139,7 +205,10 @@ def near_embeddings(vectors: DataFrame, threshold: float = 0.93, unit_rows: int
     links. Vectors that are null, empty or zero, hold null or non-finite parts or have no label link
     with nothing; so do vectors of different length. Copies of a vector are searched once. A label
     with more than ``unit_rows`` distinct vectors is split at pivots sampled from it, each vector going
-    to the ``overlap`` nearest; a crowded pivot is worked off in pairs of blocks. Other columns are ignored.
+    to the ``overlap`` nearest or to as many more as it takes for close vectors to meet; a crowded pivot
+    is worked off in pairs of blocks. A label whose vectors would have to go to so many pivots that
+    comparing all its blocks costs no more is not split. ``recall`` is the share of links to find, by the
+    samples that decide on pivots and search. Other columns are ignored.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<double>").alias("v"))
@@ -162,13 +231,30 @@ def near_embeddings(vectors: DataFrame, threshold: float = 0.93, unit_rows: int
     for r in chosen:
         pivots.setdefault((r.label, r.width), []).append(r.v)
     units = {key: np.array(vs) / np.linalg.norm(vs, axis=1)[:, None] for key, vs in pivots.items()}
+    least = recall ** 0.5  # a link is lost where vectors don't meet, or where the search misses it
+    visits = dict.fromkeys(units, overlap)
+    if split := {key: own for key, own in units.items() if len(own) > overlap}:
+        draw = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1_000_000))
+        sampled = (distinct.withColumn("width", F.size("v")).join(rare.where(F.col("rows") > unit_rows), ["label", "width"])
+                   .where(draw <= F.ceil(2_000_000 * SAMPLED / F.col("rows")))
+                   .withColumn("k", F.row_number().over(Window.partitionBy("label", "width").orderBy(draw, "id")))
+                   .where(F.col("k") <= SAMPLED).orderBy("k", "label").limit(8 * SAMPLED).collect())
+        queries: dict[tuple, list] = {}
+        for r in sampled:
+            if (r.label, r.width) in split:
+                queries.setdefault((r.label, r.width), []).append(r.v)
+        queries = {key: np.array(vs) / np.linalg.norm(vs, axis=1)[:, None] for key, vs in queries.items()}
+        for key, needed in audited_overlap(distinct, split, queries, threshold, least).items():
+            visits[key] = max(overlap, needed)
+            if needed > overlap and needed ** 2 >= len(units[key]):
+                units[key] = units[key][:1]
 
     def deal(batches):
         for batch in batches:
             cells = []
             for label, v in zip(batch.column("label").to_pylist(), batch.column("v"), strict=True):
                 own = units.get((label, len(v.values)))
-                near = [] if own is None else np.argsort(-(own @ v.values.to_numpy(zero_copy_only=False)))[:overlap]
+                near = [] if own is None else np.argsort(-(own @ v.values.to_numpy(zero_copy_only=False)))[:visits[label, len(v.values)]]
                 cells.append(sorted(int(c) for c in near) or [0])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))], [*batch.schema.names, "cells"])
 
@@ -194,7 +280,7 @@ def near_embeddings(vectors: DataFrame, threshold: float = 0.93, unit_rows: int
         cell, i, j = (table.column(c)[0].as_py() for c in ("cell", "i", "j"))
         block = table.column("block").to_numpy()[order]
         medoids, lists = build_graph(rough)
-        beam = audited_beam(rough, medoids, lists, threshold, recall)
+        beam = audited_beam(rough, medoids, lists, threshold, least)
         links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
         for at in range(0, len(ids), QUERIES):
             queries = np.arange(at, min(at + QUERIES, len(ids)))
@@ -204,9 +290,7 @@ def near_embeddings(vectors: DataFrame, threshold: float = 0.93, unit_rows: int
             q, v = q[true], v[true]
             forest.link(q, v)
             # Two vectors can meet in several cells and blocks; the first that they share counts them.
-            shared = (cell_rows[q][:, :, None] == cell_rows[v][:, None, :]) & (cell_rows[q][:, :, None] >= 0)
-            lowest = np.where(shared.any(axis=2), cell_rows[q], 2**31 - 1).min(axis=1)
-            mine = (lowest == cell) & ((block[q] != block[v]) | (i == j))
+            mine = (first_shared(cell_rows, q, v) == cell) & ((block[q] != block[v]) | (i == j))
             links += np.bincount(q[mine], copies[v[mine]], len(ids)).astype(np.int64)
         return pa.table({"id": ids, "links": links, "root": ids[forest.root]})
 

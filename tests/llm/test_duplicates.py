@@ -106,3 +106,17 @@ def test_embedding_links_equal_brute_force(spark, unit_rows):
     assert np.mean([got[i].component_id == want[i] for i in range(n)]) >= 0.99
     assert all(got[i].n_links == 0 and got[i].kept for i in range(n, len(rows)))
     assert embedding_dedup.near_embeddings(df.limit(0)).count() == 0
+
+
+def test_close_embeddings_meet_in_a_crowded_label(spark):
+    """Vectors made up for the test: pairs just above the threshold, all around one centre, over about 140 pivots."""
+    draw = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    one = unit(np.eye(1, 32) * 1.4 + unit(draw.normal(size=(1500, 32))))
+    aside = draw.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(axis=1)[:, None] * one)
+    v = np.concatenate([one, 0.94 * one + (1 - 0.94 ** 2) ** 0.5 * aside])
+    near = (v @ v.T >= 0.93).sum(axis=1) - 1
+    df = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(v)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in embedding_dedup.near_embeddings(df, unit_rows=64).collect()}
+    assert all(found[i] <= n for i, n in enumerate(near)) and sum(found.values()) >= 0.99 * near.sum()
