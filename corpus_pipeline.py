@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armada.llm import exact_dedup, packing, quality, secrets, simhash
+from armada.llm.components import connected_components
 from armada.llm.queries import rank_file, table
 from armada.llm.store import new_folder, stored
 
@@ -20,16 +21,42 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.where(quality.accepted(F.col("text"), trees))
 
 
+KEY = ["_digest", "_id", "_no_id"]
+
+
+def row_key(digest) -> list:
+    """What tells documents apart where a ``doc_id`` is missing or used twice: the digest of the text, too."""
+    return [digest.alias("_digest"), F.coalesce("doc_id", F.lit(0)).alias("_id"), F.isnull("doc_id").alias("_no_id")]
+
+
+def text_digest():
+    return F.sha2(exact_dedup.normalised(F.col("text")), 256)
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts; a document delivered twice stays once."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"])
+    """One document of each group of equal texts, with or without a ``doc_id``; one delivered twice stays once.
+
+    Different texts under one ``doc_id`` all stay.
+    """
+    kept = exact_dedup.exact_duplicates(docs).where("kept").select(*row_key(F.col("text_sha256"))).distinct()
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text"))
+    return docs.select("*", *row_key(text_digest())).join(kept, KEY).groupBy(*KEY).agg(longest.alias("row")).select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=4, bits=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """The document with the smallest ``doc_id`` of each group of near duplicates; one without is the last choice.
+
+    Fingerprints are linked, not documents, so a missing or repeated ``doc_id`` neither joins nor loses texts.
+    """
+    fingerprint = F.udf(lambda text: simhash.simhash(text or "", 4), "long", useArrow=True)
+    prints = stored(docs.select(*row_key(text_digest()), fingerprint("text").alias("fingerprint")), new_folder(spark, "fingerprints"))
+    distinct = stored(prints.select("fingerprint", F.col("fingerprint").alias("id")).distinct(), new_folder(spark, "fingerprints-distinct"))
+    groups = connected_components(stored(simhash.link_near(distinct, bits=4), new_folder(spark, "fingerprint-links")))
+    first = F.min(F.struct("_no_id", "_id", "_digest")).alias("first")
+    # Copies of a fingerprint are reduced before the join, so that a large group is no burden to one task.
+    kept = (prints.groupBy("fingerprint").agg(first).join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .select(F.coalesce("component", "fingerprint").alias("group"), "first.*").groupBy("group").agg(first).select("first.*"))
+    return docs.select("*", *row_key(text_digest())).join(kept, KEY, "left_semi").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
