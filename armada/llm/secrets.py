@@ -25,8 +25,9 @@ KINDS = ("assign", "access", "hex", "guess")
 CONTEXT = re.compile(
     r"""(?i:password|passwd|passphrase|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key|access[_-]?key|bearer)"""
     r"""["']?\x20*[:=]\x20*(?:"([^"\r\n]{8,})"|'([^'\r\n]{8,})'|([^\s"',;]{8,}))""", re.ASCII)
-#: Values that take at least ten to this power guesses are secrets.
-HARD_TO_GUESS = 12.0
+#: Values that take at least ten to this power guesses are secrets; shorter ones are if
+#: each character adds so much, as random mixed characters do and words do not.
+HARD_TO_GUESS, HARD_CHARACTER = 12.0, 0.9
 
 #: Frequent parts of passwords and placeholders, most frequent first.
 COMMON_WORDS = (
@@ -82,13 +83,17 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+def hard_to_guess(value: str) -> bool:
+    return guess_cost(value) >= min(HARD_TO_GUESS, HARD_CHARACTER * len(value)) - 1e-9
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` in code points, in order; ``kind`` is an index of ``KINDS``."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     spans += [(m.start(m.lastindex), 3, m.end(m.lastindex)) for m in CONTEXT.finditer(text)
-              if guess_cost(m[m.lastindex]) >= HARD_TO_GUESS]
+              if hard_to_guess(m[m.lastindex])]
     return sorted(spans)
 
 
