@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armada.llm import bpe, embedding_dedup, exact_dedup, licences, packing, quality, secrets, sharding, simhash, warc
+from armada.llm import (
+    bpe, divergence, embedding_dedup, exact_dedup, licences, nearest, packing, quality, secrets, sharding, simhash, warc, whitening,
+)
 from armada.llm.store import new_folder
 
 
@@ -76,3 +78,18 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licence that each document states, or that a licence file of its source gives it."""
     path = F.concat_ws("/", "source", F.col("doc_id").cast("string"))
     return licences.scan_licences(table(spark, folder, "documents").withColumn("path", path))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all embeddings."""
+    return nearest.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four leading components, scaled to unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def source_term_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each source lies from the other sources of its language, and by which terms."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
