@@ -28,6 +28,12 @@ CONTEXT = re.compile(
 #: Values that take at least ten to this power guesses are secrets; shorter ones are if
 #: each character adds so much, as random mixed characters do and words do not.
 HARD_TO_GUESS, HARD_CHARACTER = 12.0, 0.9
+#: Words and the signs between them: the brute-force cost of these says how long a text is, not how random.
+JOINTS = r"\s._/:;,()\[\]{}<>-"
+LANGUAGE = re.compile(rf"(?<![^{JOINTS}])[^\W\d_][a-z\u00df-\U0010ffff]+(?![^{JOINTS}])|[A-Z][a-z\u00df-\U0010ffff]{{3,}}|"
+                      rf"[a-z\u00df-\U0010ffff]{{4,}}|[A-Z]{{4,}}|[{JOINTS}]")
+#: So many other characters must be left to brute force in a secret.
+RANDOM_CHARACTERS = 3
 
 #: Frequent parts of passwords and placeholders, most frequent first.
 COMMON_WORDS = (
@@ -51,7 +57,12 @@ DAYS, YEARS = log10(365 * 120), log10(120)
 
 
 def guess_cost(value: str) -> float:
-    """Power of ten of the guesses that the cheapest segmentation needs.
+    """Power of ten of the guesses that the cheapest segmentation needs."""
+    return cheapest_split(value)[0]
+
+
+def cheapest_split(value: str) -> tuple[float, int]:
+    """Cost of the cheapest segmentation as a power of ten, and its brute-force characters outside of language.
 
     By brute force a character costs a factor of ten or more, but less within a run of lower-case
     letters, as in prose. Time and memory grow with the length only:
@@ -70,21 +81,31 @@ def guess_cost(value: str) -> float:
                 start = i
     for match in DATE.finditer(value):
         ends.setdefault(match.end(), []).append((match.start(), DAYS if len(match[0]) > 4 else YEARS))
-    best = [0.0]
+    odd = [1] * len(value)
+    for match in LANGUAGE.finditer(value):
+        odd[match.start():match.end()] = [0] * len(match[0])
+    best, tried = [0.0], [0]
     for i in range(1, len(value) + 1):
+        at, brute = i - 1, odd[i - 1]
         cost = best[i - 1] + (0.8 if value[max(0, i - 2):i].isalpha() and value[max(0, i - 2):i].islower() else 1.2)
         for start, extra in ends.get(i, ()):
-            cost = min(cost, best[start] + extra)
+            if best[start] + extra < cost:
+                cost, at, brute = best[start] + extra, start, 0
         for start in range(max(0, i - LONGEST_WORD), i - 1):
             for word in (lower[start:i], plain[start:i]):
                 if word in WORD_COST:
-                    cost = min(cost, best[start] + WORD_COST[word] + (word != value[start:i]) * log10(2))
+                    own = best[start] + WORD_COST[word] + (word != value[start:i]) * log10(2)
+                    if own < cost:
+                        cost, at, brute = own, start, 0
         best.append(cost)
-    return best[-1]
+        tried.append(tried[at] + brute)
+    return best[-1], tried[-1]
 
 
 def hard_to_guess(value: str) -> bool:
-    return guess_cost(value) >= min(HARD_TO_GUESS, HARD_CHARACTER * len(value)) - 1e-9
+    """Whether a value takes many guesses because it is random, and not because it is a long piece of language or code."""
+    cost, tried = cheapest_split(value)
+    return tried >= RANDOM_CHARACTERS and cost >= min(HARD_TO_GUESS, HARD_CHARACTER * len(value)) - 1e-9
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
