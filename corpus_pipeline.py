@@ -29,8 +29,9 @@ def row_key(digest) -> list:
     return [digest.alias("_digest"), F.coalesce("doc_id", F.lit(0)).alias("_id"), F.isnull("doc_id").alias("_no_id")]
 
 
-def text_digest():
-    return F.sha2(exact_dedup.normalised(F.col("text")), 256)
+def keyed(docs: DataFrame) -> DataFrame:
+    """Every document as the struct ``row`` beside its key, so that no column of ``docs`` can clash with the key's."""
+    return docs.select(F.struct("*").alias("row"), *row_key(F.sha2(exact_dedup.normalised(F.col("text")), 256)))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +40,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Different texts under one ``doc_id`` all stay.
     """
     kept = exact_dedup.exact_duplicates(docs).where("kept").select(*row_key(F.col("text_sha256"))).distinct()
-    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text"))
-    return docs.select("*", *row_key(text_digest())).join(kept, KEY).groupBy(*KEY).agg(longest.alias("row")).select("row.*")
+    longest = F.max_by("row", F.struct(F.length("row.text"), "row.text"))
+    return keyed(docs).join(kept, KEY).groupBy(*KEY).agg(longest.alias("row")).select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,14 +50,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Fingerprints are linked, not documents, so a missing or repeated ``doc_id`` neither joins nor loses texts.
     """
     fingerprint = F.udf(lambda text: simhash.simhash(text or "", 4), "long", useArrow=True)
-    prints = stored(docs.select(*row_key(text_digest()), fingerprint("text").alias("fingerprint")), new_folder(spark, "fingerprints"))
+    prints = stored(keyed(docs).select(*KEY, fingerprint("row.text").alias("fingerprint")), new_folder(spark, "fingerprints"))
     distinct = stored(prints.select("fingerprint", F.col("fingerprint").alias("id")).distinct(), new_folder(spark, "fingerprints-distinct"))
     groups = connected_components(stored(simhash.link_near(distinct, bits=4), new_folder(spark, "fingerprint-links")))
     first = F.min(F.struct("_no_id", "_id", "_digest")).alias("first")
     # Copies of a fingerprint are reduced before the join, so that a large group is no burden to one task.
     kept = (prints.groupBy("fingerprint").agg(first).join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
             .select(F.coalesce("component", "fingerprint").alias("group"), "first.*").groupBy("group").agg(first).select("first.*"))
-    return docs.select("*", *row_key(text_digest())).join(kept, KEY, "left_semi").select(*docs.columns)
+    return keyed(docs).join(kept, KEY, "left_semi").select("row.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
