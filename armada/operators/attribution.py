@@ -68,6 +68,22 @@ def first_arm(asg: DataFrame, study: Study) -> DataFrame:
             .select("user_id", F.col("_best.arm.text").alias("variation")))
 
 
+def user_assignments(asg: DataFrame, study: Study) -> DataFrame:
+    """One row per user of the experiment with all that reports by cohort day ask of the assignment log.
+
+    Returns ``user_id, first_arm, window_arms, assigned``: the arm of the earliest in-window assignment (null
+    without one), all arms of in-window assignments, and the distinct (day, arm) pairs by event date within
+    the window's dates. A user's sets are bounded by the days of the window and the arms.
+    """
+    inside = study.instant_in_window("timestamp_assigned")
+    first = F.min(F.when(inside, F.struct(F.col("timestamp_assigned").alias("ts"), arm_sort_key("variation").alias("arm"))))
+    day_arm = F.struct(F.col("event_date").alias("dt"), F.col("variation").alias("variation"))
+    return (experiment_assignments(asg, study.experiment).groupBy("user_id")
+            .agg(first.alias("_first"), F.collect_set(F.when(inside, F.col("variation"))).alias("window_arms"),
+                 F.collect_set(F.when(study.dates_in_window("event_date"), day_arm)).alias("assigned"))
+            .select("user_id", F.col("_first.arm.text").alias("first_arm"), "window_arms", "assigned"))
+
+
 def day_min_arm(asg: DataFrame, study: Study) -> DataFrame:
     """One (user_id, event_date, variation) per user-day: the lowest arm assigned that day."""
     rows = experiment_assignments(asg, study.experiment)

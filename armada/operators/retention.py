@@ -1,20 +1,20 @@
 """Retention: cohort counts per (cohort day, arm), rates, and comparisons with control.
 
-Return checks are equi-joins on (user_id, date): each cohort user-day is
-expanded to one probe row per horizon and semi-joined with distinct active
-user-days.  Both keys are unique on the active side, so heavy users cannot
-create hot join keys, and no per-user date list is ever collected.
+A user's active days are held as bits in one row (``armada.functions.daybits``), so whether they
+returned N days later is a look at another bit, and no user-day is ever joined with another.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armada.functions import stats
 from armada.functions.columns import arm_sort_key, attach_control, ratio, valid_user
+from armada.functions.daybits import DayBits
 from armada.operators import attribution as attr
 from armada.study import Study
 
@@ -25,33 +25,38 @@ FOLLOWUP_DAYS = 15
 WIDE_COLUMNS = ["dt", "variation", "users", "d1", "d3", "d7", "d15", "total_assigned"]
 
 
-def active_days(activity: DataFrame) -> DataFrame:
-    """Distinct (user_id, active_date) of real activity (flag 1, non-empty user)."""
-    return (activity.filter((F.col("keep_alive_flag") == 1) & valid_user("user_id"))
-            .select("user_id", "active_date").distinct())
+def _active(activity: DataFrame) -> DataFrame:
+    """Rows of real activity (flag 1, non-empty user)."""
+    return activity.filter((F.col("keep_alive_flag") == 1) & valid_user("user_id"))
 
 
-def _return_flags(cohort: DataFrame, active: DataFrame, horizons=HORIZONS) -> DataFrame:
-    """Per cohort (user_id, dt): one 0/1 column dN per horizon, active exactly N days later."""
-    probes = cohort.select("user_id", "dt", F.explode(F.array(*[F.lit(h) for h in horizons]))
-                           .alias("n"))
-    probes = probes.withColumn("active_date", F.date_add("dt", F.col("n")))
-    hits = probes.join(active, ["user_id", "active_date"], "left_semi")
-    return hits.groupBy("user_id", "dt").agg(
-        *[F.max(F.when(F.col("n") == h, 1).otherwise(0)).alias(f"d{h}") for h in horizons])
+def _wide(users: DataFrame, returned: Callable[[Column, int], Column], by=(), horizons=HORIZONS) -> DataFrame:
+    """Counts per (cohort day, arm) from one row per user with ``arms``, ``cohort`` days and ``assigned`` days.
 
-
-def _wide(cohort_arms: DataFrame, flags: DataFrame, assigned: DataFrame, extra_keys=(),
-          horizons=HORIZONS) -> DataFrame:
-    keys = ["dt", "variation", *extra_keys]
-    counts = (cohort_arms.join(flags, ["user_id", "dt"], "left")
-              .groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("users"),
-                   *[F.coalesce(F.sum(f"d{h}"), F.lit(0)).cast("long").alias(f"d{h}")
-                     for h in horizons]))
-    wide = counts.join(assigned, ["dt", "variation"], "left").withColumn(
-        "total_assigned", F.coalesce("total_assigned", F.lit(0)).cast("long"))
-    return wide.select(*WIDE_COLUMNS, *extra_keys)
+    ``returned`` tells from a cohort day and a horizon whether the user came back. Each user's days
+    become rows only here, and are summed before the one shuffle they take part in. ``total_assigned``
+    counts users by assignment day and arm, whatever ``by`` is.
+    """
+    flags = [f"d{h}" for h in horizons]
+    member = F.flatten(F.transform("arms", lambda arm: F.transform("cohort", lambda day: F.struct(
+        day.alias("dt"), arm.alias("variation"), F.lit(1).alias("users"),
+        *[returned(day, h).cast("int").alias(f"d{h}") for h in horizons], F.lit(0).alias("total_assigned")))))
+    assigned = F.transform("assigned", lambda a: F.struct(
+        a["dt"].alias("dt"), a["variation"].alias("variation"), F.lit(0).alias("users"), *[F.lit(0).alias(f) for f in flags],
+        F.lit(1).alias("total_assigned")))
+    none = F.array().cast("array<date>")
+    rows = users.withColumn("cohort", F.coalesce("cohort", none)).select(*by, F.inline(F.concat(member, assigned)))
+    counts = rows.groupBy("dt", "variation", *by).agg(*[F.sum(c).alias(c) for c in ("users", *flags, "total_assigned")])
+    if by:
+        of_arm = Window.partitionBy("dt", "variation")
+        counts = counts.withColumn("total_assigned", F.sum("total_assigned").over(of_arm))
+    return counts.filter("users > 0").select(*WIDE_COLUMNS, *by)
+
+
+def _first_visit_days(first_visits: DataFrame, study: Study) -> DataFrame:
+    """Per user, the first-visit days within the window (one, unless the log disagrees with itself)."""
+    return (first_visits.filter(study.dates_in_window("first_visit_date") & valid_user("user_id"))
+            .groupBy("user_id").agg(F.collect_set("first_visit_date").alias("cohort")))
 
 
 def new_user_retention_wide(first_visits: DataFrame, activity: DataFrame, asg: DataFrame,
@@ -62,13 +67,12 @@ def new_user_retention_wide(first_visits: DataFrame, activity: DataFrame, asg: D
     Returns count only activity whose midnight lies in [S, E], so horizons past
     the window end read 0.
     """
-    cohort = (first_visits.filter(study.dates_in_window("first_visit_date") & valid_user("user_id"))
-              .select("user_id", F.col("first_visit_date").alias("dt")).distinct())
-    members = attr.window_arms(asg, study, "ts")
-    active = active_days(activity).filter(study.midnight_in_window("active_date"))
-    cohort_arms = cohort.join(members, "user_id")
-    flags = _return_flags(cohort, active)
-    return _wide(cohort_arms, flags, attr.assigned_by_event_date(asg, study))
+    span = DayBits(study.start_date, study.end_date)
+    active = (_active(activity).filter(study.midnight_in_window("active_date"))
+              .groupBy("user_id").agg(span.collect("active_date").alias("days")))
+    users = (attr.user_assignments(asg, study).withColumnRenamed("window_arms", "arms")
+             .join(_first_visit_days(first_visits, study), "user_id", "left").join(active, "user_id", "left"))
+    return _wide(users, lambda day, h: span.holds("days", F.date_add(day, h)))
 
 
 def new_user_retention_rolling(first_visits: DataFrame, activity: DataFrame, asg: DataFrame,
@@ -80,17 +84,12 @@ def new_user_retention_rolling(first_visits: DataFrame, activity: DataFrame, asg
     day decides every horizon, so activity is reduced to one row per user by a
     map-side-combined ``max`` before it meets the cohort.
     """
-    cohort = (first_visits.filter(study.dates_in_window("first_visit_date") & valid_user("user_id"))
-              .select("user_id", F.col("first_visit_date").alias("dt")).distinct())
-    last = (activity.filter((F.col("keep_alive_flag") == 1) & valid_user("user_id")
-                            & study.midnight_in_window("active_date"))
+    last = (_active(activity).filter(study.midnight_in_window("active_date"))
             .groupBy("user_id").agg(F.max("active_date").alias("last_active")))
-    flags = cohort.join(last, "user_id").select(
-        "user_id", "dt",
-        *[(F.col("last_active") >= F.date_add("dt", h)).cast("int").alias(f"d{h}") for h in horizons])
-    members = attr.window_arms(asg, study, "ts")
-    return _wide(cohort.join(members, "user_id"), flags, attr.assigned_by_event_date(asg, study),
-                 horizons=horizons)
+    users = (attr.user_assignments(asg, study).withColumnRenamed("window_arms", "arms")
+             .join(_first_visit_days(first_visits, study), "user_id", "left").join(last, "user_id", "left"))
+    later = lambda day, h: F.coalesce(F.col("last_active") >= F.date_add(day, h), F.lit(False))
+    return _wide(users, later, horizons=horizons)
 
 
 def active_user_retention_wide(activity: DataFrame, asg: DataFrame, study: Study,
@@ -103,20 +102,22 @@ def active_user_retention_wide(activity: DataFrame, asg: DataFrame, study: Study
     when ``date_only``); returns may run until date(E) + 15.  With ``country``
     (user_id, country), counts are also split by country and users without one
     are dropped; total_assigned stays per (dt, arm).
+
+    The activity log and the assignment log are each reduced to one row per user, which carries the user's
+    days as bits; those rows meet without a further shuffle, and the last one sums the counts.
     """
-    active = active_days(activity).filter(
-        F.col("active_date") <= F.date_add(F.lit(study.end_date), FOLLOWUP_DAYS))
-    in_window = (study.dates_in_window("active_date") if date_only
-                 else study.midnight_in_window("active_date"))
-    cohort = active.filter(in_window).select("user_id", F.col("active_date").alias("dt"))
-    arms = attr.first_arm(asg, study)
-    cohort_arms = cohort.join(arms, "user_id")
-    extra = ()
+    first = study.start_date if date_only else study.first_midnight_date
+    span = DayBits(first, study.end_date + dt.timedelta(days=FOLLOWUP_DAYS))
+    active = (_active(activity).filter(F.col("active_date").between(F.lit(span.first), F.lit(span.last)))
+              .groupBy("user_id").agg(span.collect("active_date").alias("days")))
+    cohort = span.between("days", first, study.end_date)
+    users = attr.user_assignments(asg, study).join(active, "user_id", "left")
     if country is not None:
-        cohort_arms = cohort_arms.join(country, "user_id")
-        extra = ("country",)
-    flags = _return_flags(cohort, active)
-    return _wide(cohort_arms, flags, attr.assigned_by_event_date(asg, study), extra)
+        users = users.join(country, "user_id", "left")
+        cohort = F.when(F.col("country").isNotNull(), cohort)
+    arms = F.array_compact(F.array("first_arm"))
+    return _wide(users.withColumns({"arms": arms, "cohort": cohort}), lambda day, h: span.holds("days", F.date_add(day, h)),
+                 ("country",) if country is not None else ())
 
 
 def user_country(backend: DataFrame) -> DataFrame:
