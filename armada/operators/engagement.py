@@ -24,21 +24,25 @@ SESSION_GAP_SECONDS = 1800
 
 
 def intensity(events: DataFrame, arms: DataFrame, key: str, *, daily: bool = True,
-              day: str = "event_date", join_on_day: bool = False) -> DataFrame:
+              day: str = "event_date", join_on_day: bool = False, owned: bool = True) -> DataFrame:
     """total = distinct ``key``, users = distinct users, ratio = total / users (4 places).
 
     ``arms`` is (user_id, variation) or, with ``join_on_day``, (user_id, event_date, variation).
-    Groups without events give no row.
+    Groups without events give no row. A client event belongs to one user and day, so events are counted
+    before they meet the arms; conversations, and keys that aren't ``owned`` by a user, are counted after.
     """
-    cols = ["user_id", key] + ([day] if daily or join_on_day else [])
-    reduced = events.select(*cols).distinct()
+    cols = ["user_id"] + ([day] if daily or join_on_day else [])
+    reduced = events.select(*cols, key).distinct()
+    total, users = F.count_distinct(key), F.count_distinct("user_id")
+    if owned and key == "event_id" and daily >= join_on_day:
+        reduced = reduced.groupBy(*cols).agg(F.count(key).alias("_n"))
+        total, users = F.sum("_n"), F.count(F.lit(1))
     if join_on_day:
         joined = reduced.join(arms.withColumnRenamed("event_date", day), ["user_id", day])
     else:
         joined = reduced.join(arms, "user_id")
     keys = ([day] if daily else []) + ["variation"]
-    out = joined.groupBy(*keys).agg(F.count_distinct(key).alias("total"),
-                                    F.count_distinct("user_id").alias("users"))
+    out = joined.groupBy(*keys).agg(total.alias("total"), users.alias("users"))
     out = out.withColumn("ratio", ratio("total", "users", 4))
     if daily and day != "event_date":
         out = out.withColumnRenamed(day, "event_date")
@@ -232,7 +236,7 @@ def chat_total(backend: DataFrame, asg: DataFrame, study: Study) -> DataFrame:
     start_ms, end_ms = _epoch_ms_bounds(study)
     ev = backend.filter((F.col("event_name") == "chat")
                         & F.col("ingest_timestamp").between(F.lit(start_ms), F.lit(end_ms)))
-    return intensity(ev, attr.ever_arms(asg, study), "event_id", daily=False)
+    return intensity(ev, attr.ever_arms(asg, study), "event_id", daily=False, owned=False)
 
 
 def _epoch_ms_bounds(study: Study) -> tuple[int, int]:
