@@ -294,29 +294,45 @@ def view_total(ui_events: DataFrame, asg: DataFrame, study: Study) -> DataFrame:
 
 # -- ordered per-user metrics ------------------------------------------------------------
 
-def sessions(events: DataFrame, gap: int, ts: str = "ingest_timestamp",
-             bucket_seconds: int = 3600) -> DataFrame:
-    """Per user, runs of events with no pause over ``gap`` seconds: start, end, events, distinct bots.
+def session_fragments(events: DataFrame, gap: int, ts: str = "ingest_timestamp", bucket_seconds: int = 3600) -> DataFrame:
+    """Runs of a user's events inside time buckets, as (user_id, _start, _end, _n, _bots); ``merge_fragments`` joins them.
 
-    Two session-window aggregations keep every group bounded.  The first
-    merges events into session fragments inside (user, time bucket) groups,
-    so one very active user is spread over many tasks; the second merges each
-    user's fragments (at most a few per bucket) with a per-row gap that spans
-    the fragment plus ``gap``.  A pause of exactly ``gap`` seconds stays in the
-    session; one microsecond more starts a new one.
+    The buckets keep every group bounded, so one very active user is spread over many tasks.
     """
-    gap_us = gap * 1_000_000 + 1
     bucket = F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000))
-    fragments = (events.groupBy("user_id", bucket.alias("_bucket"),
-                                F.session_window(ts, f"{gap_us} microseconds").alias("_w"))
-                 .agg(F.min(ts).alias("_start"), F.max(ts).alias("_end"), F.count(F.lit(1)).alias("_n"),
-                      F.collect_set("bot_id").alias("_bots")))
-    span = F.concat((F.unix_micros("_end") - F.unix_micros("_start") + F.lit(gap_us)).cast("string"),
+    return (events.groupBy("user_id", bucket.alias("_bucket"),
+                           F.session_window(ts, f"{gap * 1_000_000 + 1} microseconds").alias("_w"))
+            .agg(F.min(ts).alias("_start"), F.max(ts).alias("_end"), F.count(F.lit(1)).alias("_n"),
+                 F.collect_set("bot_id").alias("_bots"))
+            .select("user_id", "_start", "_end", "_n", "_bots"))
+
+
+def merge_fragments(fragments: DataFrame, gap: int) -> DataFrame:
+    """Fragments of each user joined wherever no pause between them exceeds ``gap`` seconds; the result can be merged again."""
+    span = F.concat((F.unix_micros("_end") - F.unix_micros("_start") + F.lit(gap * 1_000_000 + 1)).cast("string"),
                     F.lit(" microseconds"))
     return (fragments.groupBy("user_id", F.session_window("_start", span).alias("_s"))
-            .agg(F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
-                 F.sum("_n").alias("events"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("_bots")))).cast("long").alias("bots")))
+            .agg(F.min("_start").alias("_first"), F.max("_end").alias("_last"), F.sum("_n").alias("_count"),
+                 F.array_distinct(F.flatten(F.collect_list("_bots"))).alias("_all"))
+            .select("user_id", F.col("_first").alias("_start"), F.col("_last").alias("_end"), F.col("_count").alias("_n"),
+                    F.col("_all").alias("_bots")))
+
+
+def as_sessions(merged: DataFrame) -> DataFrame:
+    """Sessions with start, end, events and distinct bots from merged fragments."""
+    return merged.select("user_id", F.col("_start").alias("session_start"), F.col("_end").alias("session_end"),
+                         F.col("_n").alias("events"), F.size("_bots").cast("long").alias("bots"))
+
+
+def sessions(events: DataFrame, gap: int, ts: str = "ingest_timestamp",
+             bucket_seconds: int = 3600) -> DataFrame:
+    """Per user, runs of events with no pause over ``gap`` seconds: start, end, events, distinct bots.
+
+    Two session-window aggregations keep every group bounded: events become fragments inside time buckets,
+    and a user's fragments (at most a few per bucket) become sessions. A pause of exactly ``gap`` seconds
+    stays in the session; one microsecond more starts a new one.
+    """
+    return as_sessions(merge_fragments(session_fragments(events, gap, ts, bucket_seconds), gap))
 
 
 def dwell_time(ui_events: DataFrame, asg: DataFrame, study: Study,

@@ -27,6 +27,17 @@ def _escape(spark: SparkSession, value) -> str:
     return utils.escapePathName(text)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def partition_path(spark: SparkSession, target: str, spec: dict) -> str:
     parts = [f"{k}={_escape(spark, v)}" for k, v in spec.items()]
     return "/".join([target.rstrip("/"), *parts])
@@ -61,8 +72,7 @@ def evaluated_once(df: DataFrame):
     try:
         yield spark.read.schema(df.schema).parquet(folder)
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        delete_folder(spark, folder)
 
 
 def replace_partitions(df: DataFrame, target: str, owned: DataFrame, keys: list[str]) -> None:

@@ -22,7 +22,7 @@ from armada.sources.tables import SCHEMAS
 from armada.study import Study
 
 
-def _stream(spark: SparkSession, path: str, table: str, max_files: int | None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, table: str, max_files: int | None) -> DataFrame:
     """A file stream over a folder of Parquet files; a single file streams as its folder, filtered to it."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
@@ -35,15 +35,31 @@ def _stream(spark: SparkSession, path: str, table: str, max_files: int | None) -
     return reader.parquet(path)
 
 
-def _run(writer, available_now: bool):
+def run_stream(writer, available_now: bool, finish=None):
+    """Start a query; with ``available_now`` wait until it has read every file, then call ``finish`` with it."""
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        if finish:
+            finish(query)
     return query
 
 
+def note_late_rows(spark: SparkSession, query, target: str) -> None:
+    """Store how many rows each recent batch of ``query`` left out as too late, one folder per batch.
+
+    A job that runs on calls this now and then; Spark keeps the progress of the last batches
+    (``spark.sql.streaming.numRecentProgressUpdates``).
+    """
+    for progress in query.recentProgress:
+        late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if late:
+            (spark.createDataFrame([(late,)], "late_rows long").coalesce(1)
+             .write.mode("overwrite").parquet(f"{target}/batch_id={progress.batchId}"))
+
+
 def run_chat_depth(spark: SparkSession, source: str, asg: DataFrame, study: Study, target: str,
                    checkpoint: str, max_files: int | None = None, available_now: bool = True):
     """Maintain the chat-depth report of ``study`` in ``target`` from the chat log folder ``source``.
@@ -62,10 +78,10 @@ def run_chat_depth(spark: SparkSession, source: str, asg: DataFrame, study: Stud
         log = batch.sparkSession.read.schema(schema).parquet(source)
         refresh_chat_depth(log, asg, study, days, target)
 
-    writer = (_stream(spark, source, "chat_send_log", max_files)
+    writer = (read_stream(spark, source, "chat_send_log", max_files)
               .filter(study.inner_days("event_date")).select("event_date")
               .writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def first_assignment_state(assignments: DataFrame) -> DataFrame:
@@ -87,10 +103,10 @@ def run_first_assignment(spark: SparkSession, source: str, target: str, checkpoi
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    writer = (first_assignment_state(_stream(spark, source, "assignment_log", max_files))
+    writer = (first_assignment_state(read_stream(spark, source, "assignment_log", max_files))
               .writeStream.outputMode("update").foreachBatch(save)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_first_assignment(spark: SparkSession, target: str) -> DataFrame:

@@ -11,6 +11,7 @@ import random
 import tempfile
 
 from armada import streaming
+from armada.streaming import sessions
 from armada.operators import engagement as eng
 from armada.plans.engagement import read_chat_depth
 from armada.sources.tables import SCHEMAS
@@ -83,3 +84,52 @@ def test_first_assignment_stream_restarts(spark):
            for r in streaming.read_first_assignment(spark, target).collect()}
     assert got == {("e", "u1"): ("0", t0 - dt.timedelta(hours=1)), ("e", "u2"): ("2", t0 + dt.timedelta(hours=1)),
                    ("e", "u3"): ("2", t0), ("f", "u1"): ("3", t0)}
+
+
+def ui_rows(seed: int, hours: range, first_id: int):
+    """Made-up client events; copies of an event are equal rows."""
+    rng, rows = random.Random(seed), []
+    for i in range(250):
+        t = dt.datetime(2024, 1, 1) + dt.timedelta(hours=rng.choice(hours), seconds=rng.randint(0, 3599))
+        rows.append((first_id + i, f"u{rng.randint(0, 5)}", "bot_view", None, rng.choice([None, 1, 2, 3]), t, t.date()))
+        rows += [rows[-1]] * (rng.random() < 0.1)
+    return rows
+
+
+def _drop(spark, rows, folder, name):
+    spark.createDataFrame(rows, SCHEMAS["ui_event_log"]).coalesce(1).write.parquet(f"{folder}/drop={name}")
+
+
+def _batch_sessions(spark, rows):
+    return sorted(map(tuple, eng.ui_sessions(spark.createDataFrame(rows, SCHEMAS["ui_event_log"])).collect()))
+
+
+def test_session_stream_equals_the_batch_in_any_order(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    src, target, ckpt = f"{base}/src", f"{base}/state", f"{base}/ckpt"
+    drops = [ui_rows(1, range(30, 50), 0), ui_rows(2, range(0, 40), 1000), ui_rows(3, range(20, 60), 2000)]
+    drops[2] += drops[0][:40]  # delivered again in another batch
+    for i, rows in enumerate(drops):
+        _drop(spark, rows, src, i)
+        sessions.run_sessions(spark, src + "/*", target, ckpt, max_files=1)
+        got = sorted(map(tuple, sessions.read_sessions(spark, target).collect()))
+        assert got == _batch_sessions(spark, [r for d in drops[:i + 1] for r in d])
+    assert sessions.late_events(spark, target) == 0
+
+
+def test_session_stream_closes_sessions_and_counts_late_events(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    src, target, ckpt = f"{base}/src", f"{base}/state", f"{base}/ckpt"
+    hour = 3600
+    drops = [ui_rows(1, range(0, 20), 0), ui_rows(2, range(14, 40), 1000), ui_rows(3, range(34, 60), 2000)]
+    last = max(r[5] for r in drops[2])
+    late = [(9000 + i, f"u{i}", "bot_view", None, 1, last - dt.timedelta(hours=12, minutes=i), last.date()) for i in range(3)]
+    close = [(9100, "u1", "bot_view", None, 7, last - dt.timedelta(hours=5), last.date())]
+    for i, rows in enumerate([*drops, late + close]):
+        _drop(spark, rows, src, i)
+        sessions.run_sessions(spark, src + "/*", target, ckpt, lateness=10 * hour)
+    got = sorted(map(tuple, sessions.read_sessions(spark, target).collect()))
+    assert got == _batch_sessions(spark, [r for d in drops for r in d] + close)
+    assert sessions.late_events(spark, target) == 3
+    kept = spark.read.parquet(f"{target}/open").filter("batch_id = since").groupBy("batch_id").agg({"_end": "min"}).orderBy("batch_id").collect()
+    assert kept[-1][1] >= last - dt.timedelta(hours=10, minutes=31)
