@@ -14,10 +14,13 @@ replayed micro-batch rewrites the same output instead of adding to it.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armada.functions.columns import arm_sort_key, valid_arm
+from armada.sinks import folder_exists
 from armada.sources.tables import SCHEMAS
 from armada.study import Study
 
@@ -60,6 +63,25 @@ def note_late_rows(spark: SparkSession, query, target: str) -> None:
              .write.mode("overwrite").parquet(f"{target}/batch_id={progress.batchId}"))
 
 
+def late_rows(spark: SparkSession, target: str) -> int:
+    """All rows that ``note_late_rows`` has stored at ``target``."""
+    if not folder_exists(spark, target):
+        return 0
+    return spark.read.schema("late_rows long").parquet(target).agg(F.coalesce(F.sum("late_rows"), F.lit(0))).first()[0]
+
+
+@contextmanager
+def keyed_state(spark: SparkSession):
+    """Queries started here keep their state in RocksDB, which state with timers and several values needs."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_chat_depth(spark: SparkSession, source: str, asg: DataFrame, study: Study, target: str,
                    checkpoint: str, max_files: int | None = None, available_now: bool = True):
     """Maintain the chat-depth report of ``study`` in ``target`` from the chat log folder ``source``.

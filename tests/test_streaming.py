@@ -11,7 +11,7 @@ import random
 import tempfile
 
 from armada import streaming
-from armada.streaming import sessions
+from armada.streaming import revenue, sessions
 from armada.operators import engagement as eng
 from armada.plans.engagement import read_chat_depth
 from armada.sources.tables import SCHEMAS
@@ -114,7 +114,7 @@ def test_session_stream_equals_the_batch_in_any_order(spark):
         sessions.run_sessions(spark, src + "/*", target, ckpt, max_files=1)
         got = sorted(map(tuple, sessions.read_sessions(spark, target).collect()))
         assert got == _batch_sessions(spark, [r for d in drops[:i + 1] for r in d])
-    assert sessions.late_events(spark, target) == 0
+    assert streaming.late_rows(spark, f"{target}/late") == 0
 
 
 def test_session_stream_closes_sessions_and_counts_late_events(spark):
@@ -130,6 +130,74 @@ def test_session_stream_closes_sessions_and_counts_late_events(spark):
         sessions.run_sessions(spark, src + "/*", target, ckpt, lateness=10 * hour)
     got = sorted(map(tuple, sessions.read_sessions(spark, target).collect()))
     assert got == _batch_sessions(spark, [r for d in drops for r in d] + close)
-    assert sessions.late_events(spark, target) == 3
+    assert streaming.late_rows(spark, f"{target}/late") == 3
     kept = spark.read.parquet(f"{target}/open").filter("batch_id = since").groupBy("batch_id").agg({"_end": "min"}).orderBy("batch_id").collect()
     assert kept[-1][1] >= last - dt.timedelta(hours=10, minutes=31)
+
+
+def exposures_and_orders(seed: int):
+    """Made-up assignments, repeated and switching arms, and orders around them; a few are copies."""
+    rng, start = random.Random(seed), dt.datetime(2024, 1, 1)
+    asg = [(f"e{rng.randint(0, 2)}", f"u{rng.randint(0, 40)}", rng.choice(["0", "1", "2", "10", "null", None]), t, t.date())
+           for t in (start + dt.timedelta(hours=rng.randint(0, 24 * 40)) for _ in range(300))]
+    orders = [(f"o{i}", f"u{rng.randint(0, 45)}", start.date() + dt.timedelta(days=rng.randint(0, 45)), rng.choice(["subscription", "currency", "other"]),
+               rng.choice([None, 5.25, 9.99, -3.0]), "USD", False, None, None) for i in range(300)]
+    return asg + asg[:20], orders + orders[:20]
+
+
+REVENUE_SQL = """
+    WITH a AS (SELECT experiment_id, user_id, min(struct(timestamp_assigned AS at, CAST(variation_id AS INT) AS arm)) AS f FROM asg
+               WHERE variation_id IS NOT NULL AND variation_id <> 'null' GROUP BY ALL),
+    o AS (SELECT DISTINCT order_id, user_id, event_date, coalesce(revenue, 0) AS revenue FROM orders WHERE type IN ('subscription', 'currency')),
+    u AS (SELECT experiment_id, a.user_id, f.arm AS variation, count(order_id) AS orders, coalesce(sum(revenue), 0) AS revenue
+          FROM a LEFT JOIN o ON a.user_id = o.user_id AND datediff(event_date, to_date(f.at)) BETWEEN 0 AND 7 GROUP BY ALL)
+    SELECT experiment_id, CAST(variation AS STRING), count(*), count_if(orders > 0), sum(orders), round(sum(revenue), 6) FROM u GROUP BY ALL"""
+
+
+def _expected_revenue(spark, asg, orders):
+    spark.createDataFrame(asg, ASG).createOrReplaceTempView("asg")
+    spark.createDataFrame(orders, SCHEMAS["purchase_log"]).createOrReplaceTempView("orders")
+    return sorted(map(tuple, spark.sql(REVENUE_SQL).collect()))
+
+
+def _revenue(spark, target):
+    rows = revenue.read_revenue(spark, target).collect()
+    assert all(r.revenue_per_user == r.revenue / r.assigned_users for r in rows)
+    return sorted((r.experiment_id, r.variation, r.assigned_users, r.payers, r.orders, round(r.revenue, 6)) for r in rows)
+
+
+def _arrive(spark, base, number, asg, orders):
+    spark.createDataFrame(asg, ASG).coalesce(1).write.parquet(f"{base}/asg/drop={number}")
+    spark.createDataFrame(orders, SCHEMAS["purchase_log"]).coalesce(1).write.parquet(f"{base}/orders/drop={number}")
+
+
+def test_revenue_stream_equals_the_batch_join_in_any_order(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    asg, orders = exposures_and_orders(1)
+    cuts = [(asg[200:], orders[:150]), (asg[:100], orders[150:]), (asg[100:200], orders[:3])]  # arms are corrected by later drops
+    for i, (a, o) in enumerate(cuts):
+        _arrive(spark, base, i, a, o)
+        revenue.run_revenue(spark, f"{base}/asg/*", f"{base}/orders/*", f"{base}/state", f"{base}/ckpt")
+        seen = cuts[:i + 1]
+        assert _revenue(spark, f"{base}/state") == _expected_revenue(spark, [r for a, _ in seen for r in a], [r for _, o in seen for r in o])
+
+
+def test_revenue_stream_forgets_users_whose_days_are_over(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    asg, orders = exposures_and_orders(2)
+    by_time = lambda lo, hi: ([r for r in asg if lo <= (r[3] - dt.datetime(2024, 1, 1)).days < hi],
+                              [r for r in orders if lo <= (r[2] - dt.date(2024, 1, 1)).days < hi])
+    kept = []
+    for i, (lo, hi) in enumerate([(0, 12), (12, 24), (24, 36), (36, 60)]):
+        _arrive(spark, base, i, *by_time(lo, hi))
+        query = revenue.run_revenue(spark, f"{base}/asg/*", f"{base}/orders/*", f"{base}/state", f"{base}/ckpt", lateness=13 * 86_400)
+        kept.append(query.lastProgress.stateOperators[0].numRowsTotal)
+    assert _revenue(spark, f"{base}/state") == _expected_revenue(spark, asg, orders)
+    start = dt.datetime(2024, 3, 20)
+    last = [("e9", "new", "1", start, start.date())]
+    for i, rows in ((8, last), (9, asg[:5])):  # the second drop is two months late
+        _arrive(spark, base, i, rows, [])
+        query = revenue.run_revenue(spark, f"{base}/asg/*", f"{base}/orders/*", f"{base}/state", f"{base}/ckpt", lateness=13 * 86_400)
+    assert _revenue(spark, f"{base}/state") == _expected_revenue(spark, asg + last, orders)
+    assert query.lastProgress.stateOperators[0].numRowsTotal < min(kept)
+    assert streaming.late_rows(spark, f"{base}/state/late") == sum(r[2] not in (None, "null") for r in asg[:5])
