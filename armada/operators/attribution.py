@@ -54,8 +54,8 @@ def window_arms(asg: DataFrame, study: Study, bound: str = "ts") -> DataFrame:
     return rows.filter(cond).select("user_id", "variation").distinct()
 
 
-def first_arm(asg: DataFrame, study: Study) -> DataFrame:
-    """One (user_id, variation) per user: the earliest in-window assignment, ties by lowest arm.
+def first_assignment(asg: DataFrame, study: Study) -> DataFrame:
+    """One (user_id, variation, timestamp_assigned) per user: the earliest in-window assignment, ties by lowest arm.
 
     A single partial/final aggregate (``min`` over a struct) replaces a
     ``row_number`` window, so heavy users are reduced map-side.
@@ -65,7 +65,12 @@ def first_arm(asg: DataFrame, study: Study) -> DataFrame:
     best = F.min(F.struct(F.col("timestamp_assigned").alias("ts"),
                           arm_sort_key("variation").alias("arm")))
     return (rows.groupBy("user_id").agg(best.alias("_best"))
-            .select("user_id", F.col("_best.arm.text").alias("variation")))
+            .select("user_id", F.col("_best.arm.text").alias("variation"), F.col("_best.ts").alias("timestamp_assigned")))
+
+
+def first_arm(asg: DataFrame, study: Study) -> DataFrame:
+    """One (user_id, variation) per user, from ``first_assignment``."""
+    return first_assignment(asg, study).select("user_id", "variation")
 
 
 def user_assignments(asg: DataFrame, study: Study) -> DataFrame:

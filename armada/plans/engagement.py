@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from armada import sinks
 from armada.operators import attribution as attr
 from armada.operators import engagement as eng
+from armada.operators import usage
 from armada.plans import params
 from armada.sources.tables import Tables
 from armada.study import Study
@@ -152,6 +153,21 @@ def daily_report_refresh(spark: SparkSession, chat_sends: DataFrame, asg: DataFr
         "event_date", "variation", "rounds", "users")
 
 
+def rolling_usage_report(spark: SparkSession, root: str, days=None, **kw) -> DataFrame:
+    """Active users and session lengths per arm over the last 1, 7 and 28 days, for every day of the window.
+
+    ``days`` names the days to summarise anew: a day that has just ended, or one that got late rows. The
+    report needs the facts of those days only; summaries of the others are stored. Without it all days are summarised.
+    """
+    t, s = _inputs(spark, root, kw)
+    window = [s.start_date + dt.timedelta(days=i) for i in range((s.end_date - s.start_date).days + 1)]
+    days = window if days is None else [d for d in days if d in window]
+    target = f"{params.output_root(spark)}/usage_days/{params.slug(root)}/{params.slug(f'{s.start.isoformat()}_{s.end.isoformat()}')}"
+    if days:
+        sinks.refresh_days(usage.daily_usage(t.user_active_day, t.app_sessions, t.assignment_log, s, days), target, s.experiment, days)
+    return usage.rolling_usage(sinks.read_report(spark, target, s.experiment))
+
+
 # -- assignment views -----------------------------------------------------------------------
 
 def first_exposure(spark: SparkSession, root: str, **kw) -> DataFrame:
