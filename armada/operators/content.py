@@ -13,6 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -165,34 +166,69 @@ def _vectors(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
+def mean_silhouettes(rows: DataFrame, labels: dict[int, str], block_rows: int = 2_048) -> dict[int, float]:
+    """The mean Euclidean silhouette of each clustering of ``rows`` (``bot_id``, the features, and a label column per k).
+
+    Rows are compared in pairs of blocks, so a task never holds more than two of them. Each row gets the sum
+    of its distances to every cluster of every clustering in one pass. A row alone in its cluster counts 0.
+    """
+    clusters = [(k, c) for k in labels for c in range(k)]
+    sums = [f"s{k}_{c}" for k, c in clusters]
+    blocks = -(-rows.count() // block_rows)
+    data = rows.select("bot_id", *FEATURES, *labels.values(), F.pmod(F.xxhash64("bot_id"), F.lit(blocks)).alias("block"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")).alias("other")
+
+    def distances(own: pa.Table, other: pa.Table) -> pa.Table:
+        a, b = (np.stack([t.column(f).to_numpy() for f in FEATURES], axis=1) for t in (own, other))
+        apart = np.sqrt(((a[:, None] - b[None]) ** 2).sum(axis=2))
+        member = np.stack([other.column(labels[k]).to_numpy() == c for k, c in clusters], axis=1)
+        return pa.table({"bot_id": own.column("bot_id"), **dict(zip(sums, (apart @ member).T, strict=True))})
+
+    left = data.select("*", every)
+    right = data.select("bot_id", *FEATURES, *labels.values(), F.col("block").alias("other"), every.alias("block"))
+    total = (left.groupBy("block", "other").cogroup(right.toDF(*right.columns).groupBy("block", "other"))
+             .applyInArrow(distances, ", ".join(["bot_id long", *(f"{s} double" for s in sums)]))
+             .groupBy("bot_id").agg(*[F.sum(s).alias(s) for s in sums]))
+    sizes = data.agg(*[F.count_if(F.col(labels[k]) == c).alias(f"n{k}_{c}") for k, c in clusters]).first()
+
+    def silhouette(k: int) -> F.Column:
+        own = F.col(labels[k])
+        within = F.coalesce(*[F.when(own == c, F.col(f"s{k}_{c}") / max(sizes[f"n{k}_{c}"] - 1, 1)) for c in range(k)])
+        between = F.array_min(F.array(*[F.when(own != c, F.col(f"s{k}_{c}") / sizes[f"n{k}_{c}"]) for c in range(k) if sizes[f"n{k}_{c}"]]))
+        alone = own.isin(*[c for c in range(k) if sizes[f"n{k}_{c}"] == 1])
+        return F.when(alone, 0.0).otherwise(F.coalesce(F.try_divide(between - within, F.greatest(between, within)), F.lit(0.0)))
+
+    means = total.join(data.select("bot_id", *labels.values()), "bot_id").agg(*[F.avg(silhouette(k)).alias(str(k)) for k in labels]).first()
+    return {k: means[str(k)] for k in labels}
+
+
 def cluster_items(standardized: DataFrame, ks=range(2, 7), seed: int = 42) -> DataFrame:
-    """K-means for each k (below the row count); the best silhouette wins, smallest k on ties.
+    """K-means for each k (below the row count); the best mean Euclidean silhouette wins, smallest k on ties.
 
     Bots that are all alike, or a single one, form cluster 0 with k = 1.
 
     The feature vectors are cached because every k refits over them.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.evaluation import ClusteringEvaluator
 
-    data = _vectors(standardized).select("bot_id", "features").cache()
+    data = _vectors(standardized).select("bot_id", *FEATURES, "features").cache()
     rows = data.count()
-    best = None
+    fitted, labels = data, {}
     for k in ks:
         if k >= rows:
             break
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
-        pred = model.transform(data)
-        if pred.select("cluster").distinct().count() < 2:
-            continue  # equal rows can't be told apart
-        score = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(pred)
-        if best is None or score > best[0] + 1e-12:
-            best = (score, k, pred)
-    if best is None:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol=f"k{k}").fit(data)
+        fitted = model.transform(fitted)
+        labels[k] = f"k{k}"
+    if labels:  # equal rows can't be told apart
+        found = fitted.agg(*[F.count_distinct(c).alias(c) for c in labels.values()]).first()
+        labels = {k: c for k, c in labels.items() if found[c] > 1}
+    if not labels:
         data.unpersist()
         return standardized.select("bot_id", F.lit(0).alias("cluster"), F.lit(1).alias("k"))
-    _, k, pred = best
-    return pred.select("bot_id", F.col("cluster").cast("int").alias("cluster"), F.lit(k).alias("k"))
+    scores = mean_silhouettes(fitted, labels)
+    k = min(k for k, score in scores.items() if score >= max(scores.values()) - 1e-12)
+    return fitted.select("bot_id", F.col(labels[k]).cast("int").alias("cluster"), F.lit(k).alias("k"))
 
 
 def project_items(standardized: DataFrame, k: int = 2) -> DataFrame:

@@ -86,3 +86,38 @@ def test_distribution_and_density(spark):
     got = dens.sort_values("x")["density"].to_numpy()
     assert got == pytest.approx(want, rel=1e-9)
     assert con.density_table(groups).filter("metric = 'chat_rate'").count() == 0  # h = 0 gives no rows
+
+
+def test_euclidean_silhouette_chooses_the_number_of_clusters(spark):
+    """Points made up for the test; the silhouette is computed over all pairs."""
+    draw = np.random.default_rng(5)
+    centres = np.array([[0, 0, 0, 0], [6, 0, 0, 0], [0, 7, 0, 0], [0, 0, 8, 0]])
+    points = np.concatenate([c + draw.standard_normal((n, 4)) for c, n in zip(centres, (40, 30, 20, 1), strict=True)])
+    rows = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], ["bot_id", *con.FEATURES])
+
+    def brute(labels):
+        apart = np.linalg.norm(points[:, None] - points[None], axis=2)
+        out = []
+        for i, own in enumerate(labels):
+            if (labels == own).sum() == 1:
+                out.append(0.0)
+                continue
+            a = apart[i][labels == own].sum() / ((labels == own).sum() - 1)
+            b = min(apart[i][labels == c].mean() for c in set(labels) if c != own)
+            out.append((b - a) / max(a, b))
+        return np.mean(out)
+
+    two, four = np.arange(len(points)) % 2, np.repeat([0, 1, 2, 3], (40, 30, 20, 1))
+    frame = spark.createDataFrame([(i, *map(float, p), int(two[i]), int(four[i])) for i, p in enumerate(points)],
+                                  ["bot_id", *con.FEATURES, "k2", "k4"])
+    got = con.mean_silhouettes(frame, {2: "k2", 4: "k4"}, block_rows=20)
+    assert got == pytest.approx({2: brute(two), 4: brute(four)})
+    clusters = con.cluster_items(rows).orderBy("bot_id").collect()
+    assert clusters[0].k in (3, 4) and len({r.cluster for r in clusters[:40]}) == 1
+    scores = {}
+    for k in range(2, 7):
+        own = con.cluster_items(rows, ks=[k]).orderBy("bot_id").collect()
+        scores[k] = brute(np.array([r.cluster for r in own]))
+    assert clusters[0].k == max(scores, key=scores.get)
+    same = spark.createDataFrame([(i, 1.0, 1.0, 1.0, 1.0) for i in range(5)], ["bot_id", *con.FEATURES])
+    assert {(r.cluster, r.k) for r in con.cluster_items(same).collect()} == {(0, 1)}
