@@ -33,6 +33,8 @@ ID_PATTERN = r"^[a-zA-Z0-9_-]{1,64}$"
 
 
 def _as_of(as_of) -> F.Column:
+    if isinstance(as_of, F.Column):
+        return as_of
     if isinstance(as_of, str):
         as_of = Study.of("", as_of, as_of).start
     return instant_literal(as_of)
@@ -89,25 +91,28 @@ def _last_phase(docs: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_tag(docs: DataFrame) -> DataFrame:
-    """Per distinct tag, the document whose last phase started latest (missing starts last, ties by id)."""
+def latest_per_tag(docs: DataFrame, by=()) -> DataFrame:
+    """Per distinct tag, the document whose last phase started latest (missing starts last, ties by id).
+
+    Here and below, ``by`` names columns of ``docs`` that tell several sets of documents apart.
+    """
     tagged = (_last_phase(docs)
-              .select(F.explode(F.array_distinct("tags")).alias("tag"), "id", "name",
+              .select(*by, F.explode(F.array_distinct("tags")).alias("tag"), "id", "name",
                       "_start", "_end", "_open"))
-    order = Window.partitionBy("tag").orderBy(F.col("_start").desc_nulls_last(), "id")
+    order = Window.partitionBy(*by, "tag").orderBy(F.col("_start").desc_nulls_last(), "id")
     return (tagged.withColumn("_rank", F.row_number().over(order))
             .filter("_rank = 1")
-            .select("tag", F.col("id").alias("experiment_id"), F.col("name").alias("experiment_name"),
+            .select(*by, "tag", F.col("id").alias("experiment_id"), F.col("name").alias("experiment_name"),
                     F.col("_start").alias("last_phase_start"), "_end", "_open"))
 
 
-def eligible_experiments(docs: DataFrame, as_of) -> DataFrame:
+def eligible_experiments(docs: DataFrame, as_of, by=()) -> DataFrame:
     """latest_per_tag rows whose last phase started >= 2 whole days before as_of and lasts <= 90 days.
 
     An open phase ends at as_of.  A dropped tag gets no row; no older experiment replaces it.
     """
     now = _as_of(as_of)
-    latest = latest_per_tag(docs)
+    latest = latest_per_tag(docs, by)
     end = F.when(F.col("_open"), now).otherwise(F.col("_end"))
     days = whole_days("last_phase_start", "phase_end_time")
     return (latest.withColumn("phase_end_time", end)
@@ -115,7 +120,7 @@ def eligible_experiments(docs: DataFrame, as_of) -> DataFrame:
             .filter(F.col("last_phase_start").isNotNull()
                     & (whole_days(F.col("last_phase_start"), now) >= MIN_AGE_DAYS)
                     & (F.col("days") <= MAX_DURATION_DAYS))
-            .select("tag", "experiment_id", "experiment_name",
+            .select(*by, "tag", "experiment_id", "experiment_name",
                     F.col("last_phase_start").alias("phase_start_time"), "phase_end_time", "days"))
 
 
@@ -124,15 +129,17 @@ def tag_key(tags) -> F.Column:
     return F.replace(F.array_join(tags, "_"), F.lit(" "), F.lit(""))
 
 
-def build_registry(docs: DataFrame, as_of, manual: DataFrame | None = None) -> DataFrame:
+def build_registry(docs: DataFrame, as_of, manual: DataFrame | None = None, by=()) -> DataFrame:
     """Registry rows (experiment name, tag key, window, arm count, control) of eligible experiments.
 
+    ``as_of`` may be a column of ``docs`` among ``by``, for the registries of many moments in one plan.
+
     Manual rows are appended; on a repeated (experiment_id, tags) the fetched row wins.
     """
-    eligible = eligible_experiments(docs, as_of)
-    fetched = (eligible.join(docs.select(F.col("id").alias("experiment_id"), "tags", "variations"),
-                             "experiment_id")
-               .select(F.col("experiment_name").alias("experiment_id"),
+    eligible = eligible_experiments(docs, as_of, by)
+    fetched = (eligible.join(docs.select(*by, F.col("id").alias("experiment_id"), "tags", "variations"),
+                             [*by, "experiment_id"])
+               .select(*by, F.col("experiment_name").alias("experiment_id"),
                        tag_key(F.col("tags")).alias("tags"),
                        "phase_start_time", "phase_end_time",
                        F.coalesce(F.size("variations"), F.lit(0)).cast("int")
@@ -144,10 +151,10 @@ def build_registry(docs: DataFrame, as_of, manual: DataFrame | None = None) -> D
         rows = rows.unionByName(
             manual.select(*[F.col(f.name).cast(f.dataType) for f in REGISTRY_SCHEMA.fields])
             .withColumn("_priority", F.lit(1)).withColumn("_doc", F.lit(None).cast("string")))
-    order = Window.partitionBy("experiment_id", "tags").orderBy(
+    order = Window.partitionBy(*by, "experiment_id", "tags").orderBy(
         "_priority", F.col("phase_start_time").desc_nulls_last(), "_doc")
     return (rows.withColumn("_rank", F.row_number().over(order)).filter("_rank = 1")
-            .select(*REGISTRY_SCHEMA.fieldNames()))
+            .select(*by, *REGISTRY_SCHEMA.fieldNames()))
 
 
 def list_tags(registry: DataFrame) -> DataFrame:

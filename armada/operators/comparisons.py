@@ -22,7 +22,7 @@ COUNTS = ("logins", "active_days", "messages", "session_minutes", "subscription_
 AMOUNTS = ("subscription_revenue", "currency_revenue", "ad_revenue")
 
 
-def _user_days(facts: list[DataFrame]) -> DataFrame:
+def user_days(facts: list[DataFrame]) -> DataFrame:
     """One row per user and ``day`` with the sums of all ``facts``; measures that a fact lacks are null."""
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
     return rows.groupBy("user_id", "day").agg(*_sums(rows.columns))
@@ -79,7 +79,7 @@ def user_experiment_wide(tables, studies: Studies) -> DataFrame:
             .select("experiment", "tags", "user_id", "start_date", "end_date", F.col("first.arm.text").alias("variation"),
                     F.col("first.at").alias("assigned_at")))
     span = studies.dates_in_span
-    days = _user_days([
+    days = user_days([
         first_logins(tables.backend_log).filter(span("day")),
         active_days(tables.user_active_day.filter(span("active_date"))),
         sent_messages(tables.chat_send_log.filter(span("event_date"))),
@@ -141,7 +141,7 @@ def pre_period_adjusted(tables, study: Study, days: int = 14) -> DataFrame:
     """
     begun = F.lit(study.start_date)
     span = lambda c: F.col(c).between(F.date_sub(begun, days), F.lit(study.end_date))
-    per_day = _user_days([active_days(tables.user_active_day.filter(span("active_date"))),
+    per_day = user_days([active_days(tables.user_active_day.filter(span("active_date"))),
                           sent_messages(tables.chat_send_log.filter(span("event_date"))),
                           paid_orders(tables.purchase_log.filter(span("event_date")))])
     metrics = {"active_days": F.col("active_days"), "messages": F.col("messages"),

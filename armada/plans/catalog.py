@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from armada import sinks
 from armada.operators import catalog as cat
+from armada.operators import history
 from armada.plans import params
 from armada.sources.files import read_experiment_pages
 from armada.sources.tables import Tables
@@ -71,3 +74,15 @@ def phase_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def lifetime_windows(spark: SparkSession, root: str) -> DataFrame:
     return cat.lifetime_windows(_docs(spark, root))
+
+
+def registry_history(spark: SparkSession, root: str, first=None, last=None, landed=None, pages: str | None = None) -> DataFrame:
+    """Which experiment each tag stood for on every day from ``first`` to ``last``, as spans of days.
+
+    The documents are first merged into the stored versions: one that has changed gets a further version, valid
+    from its last update, and days before that keep the earlier one. ``landed`` is when they were fetched (default: now).
+    """
+    versions = f"{params.output_root(spark)}/document_versions/{params.slug(pages or root)}"
+    history.store_versions(_docs(spark, root, pages), versions, landed or dt.datetime.now(dt.timezone.utc))
+    days = [dt.date.fromisoformat(str(params.setting(spark, f"armada.history.{end}", day))) for end, day in (("first", first), ("last", last))]
+    return history.registry_history(spark.read.schema(history.VERSION_SCHEMA).parquet(versions), *days)

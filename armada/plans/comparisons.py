@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armada import sinks
-from armada.operators import comparisons
+from armada.operators import comparisons, uplift
 from armada.operators.experiments import Studies, row_windows
 from armada.plans import catalog, params
 from armada.sources.tables import Tables
@@ -50,3 +50,10 @@ def daily_result_history(spark: SparkSession, root: str, experiment=None, start=
     sinks.append_new_days(results, target, study.experiment, "day")
     schema = results.withColumn("experiment_id", F.lit(study.experiment)).schema
     return sinks.read_report(spark, target, study.experiment, schema).select(*results.columns)
+
+
+def uplift_model(spark: SparkSession, root: str, treatment: str = "1", **kw) -> DataFrame:
+    """Chance of return on the next day under control and treatment for every user of both arms."""
+    t, s = Tables(spark, root), params.study(spark, **kw)
+    users = uplift.users_before_assignment(t.assignment_log, t.user_first_visit, t.user_active_day, t.chat_send_log, t.purchase_log, s, treatment)
+    return uplift.uplift_model(users, s.control, treatment)

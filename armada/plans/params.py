@@ -22,6 +22,8 @@ DEFAULTS = {
     "armada.window.end": "2024-02-20T12:00:00Z",
     "armada.control": "0",
     "armada.as_of": "2024-03-01T00:00:00Z",
+    "armada.history.first": "2024-01-01",
+    "armada.history.last": "2024-03-01",
     "armada.tag": "chat",
     "armada.item.tag": "ECONOMY",
     "armada.item.after": "2024-01-01",
