@@ -307,43 +307,60 @@ def density_table(groups: DataFrame, grid: int = 100) -> DataFrame:
 
 # -- text embedding -----------------------------------------------------------------------
 
-def hashed_token_encoder(dim: int = 64):
-    """A dependency-free token encoder: each token maps to a fixed pseudo-random unit vector.
+def _tokens(column: str) -> F.Column:
+    """Words and single symbols of a text in lower case, in order."""
+    return F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"(?U)(\w+|[^\w\s])"), F.lit(1))
 
-    It stands in for a language model's token table when none is supplied;
-    callers pass their own ``encode(list_of_token_lists) -> list_of_matrices``.
-    """
-    import xxhash
-
-    def encode(token_lists):
-        out = []
-        for tokens in token_lists:
-            vecs = np.empty((len(tokens), dim), dtype=np.float32)
-            for i, tok in enumerate(tokens):
-                rng = np.random.default_rng(xxhash.xxh64_intdigest(tok))
-                v = rng.standard_normal(dim)
-                vecs[i] = v / np.linalg.norm(v)
-            out.append(vecs)
-        return out
 
-    return encode
+def token_vectors(catalog: DataFrame, column: str = "title", dim: int = 64, window: int = 5) -> DataFrame:
+    """``token, vector``: unit vectors learnt from what each token of the catalog's texts occurs with.
 
-
-def embed_text(df: DataFrame, column: str, encoder=None, dim: int = 64, key: str = "bot_id") -> DataFrame:
-    """Mean of the token vectors of each text, computed in Arrow batches on the executors.
+    A token's contexts are the tokens at most ``window`` places away and the tags of its item. Each context adds its
+    positive pointwise mutual information along a direction drawn from its hash, so tokens with like contexts get like
+    vectors, and the table of all pairs is never held.
+    """
+    items = catalog.select(_tokens(column).alias("tokens"), F.coalesce("tags", F.array().cast("array<string>")).alias("tags"))
+    near = lambda i: F.concat(F.slice("tokens", F.greatest(i - window + 1, F.lit(1)), F.least(i, F.lit(window))),
+                              F.slice("tokens", i + 2, F.lit(window)))
+    tags = F.transform(F.filter("tags", lambda t: t.isNotNull()), lambda t: F.concat(F.lit("tag:"), t))
+    pairs = (items.select("tokens", tags.alias("tags"), F.posexplode("tokens").alias("i", "token"))
+             .select("token", F.explode(F.concat(near(F.col("i")), "tags")).alias("context"))
+             .groupBy("token", "context").agg(F.count(F.lit(1)).alias("n")))
+    sums = {c: pairs.groupBy(c).agg(F.sum("n").alias(f"{c}_n")) for c in ("token", "context")}
+    total = pairs.agg(F.sum("n").alias("n")).select("n").scalar()
+    informed = pairs.join(sums["token"], "token").join(sums["context"], "context").select(
+        "token", *[F.xxhash64("context", F.lit(at)).alias(f"h{at}") for at in range(0, dim, 64)],
+        F.greatest(F.ln(F.col("n") * total / (F.col("token_n") * F.col("context_n"))), F.lit(0.0)).alias("w"))
+    bit = lambda j: F.getbit(f"h{j // 64 * 64}", F.lit(j % 64))
+    rows = informed.groupBy("token").agg(F.array(*[F.sum(F.when(bit(j) == 1, F.col("w")).otherwise(-F.col("w"))) for j in range(dim)]).alias("v"))
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))
+    return rows.withColumn("length", length).select(
+        "token", F.transform("v", lambda x: F.coalesce(F.try_divide(x, F.col("length")), F.lit(0.0))).alias("vector"))
+
+
+def embed_by_tokens(df: DataFrame, column: str, vectors: DataFrame, dim: int = 64, key: str = "bot_id") -> DataFrame:
+    """Mean vector of each text's tokens; unknown tokens count nothing, and a text without known ones gets a zero vector."""
+    means = (df.select(key, F.explode(_tokens(column)).alias("token")).groupBy(key, "token").agg(F.count(F.lit(1)).alias("n"))
+             .join(vectors, "token").groupBy(key)
+             .agg(F.array(*[F.sum(F.col("n") * F.col("vector")[j]) / F.sum("n") for j in range(dim)]).alias("embedding")))
+    zero = F.array_repeat(F.lit(0.0), dim)
+    return df.select(key).join(means, key, "left").select(key, F.coalesce("embedding", zero).cast("array<float>").alias("embedding"))
+
+
+def embed_text(df: DataFrame, column: str, encoder, dim: int = 64, key: str = "bot_id") -> DataFrame:
+    """Mean of the token vectors that ``encoder(token_lists) -> matrices`` gives each text, in Arrow batches on the executors.
 
     Texts are tokenized whole (Unicode word characters and single symbols);
     an empty text gets a zero vector.
     """
     import regex
 
-    make = encoder or hashed_token_encoder(dim)
     token_re = regex.compile(r"\w+|[^\w\s]", regex.UNICODE)
 
     @F.pandas_udf("array<float>")
     def _embed(texts: pd.Series) -> pd.Series:
         token_lists = [token_re.findall((t or "").lower()) for t in texts]
-        mats = make(token_lists)
+        mats = encoder(token_lists)
         return pd.Series([m.mean(axis=0).astype(np.float32).tolist() if len(m) else [0.0] * dim
                           for m in mats])
 

@@ -116,5 +116,8 @@ def tagged_vs_matched_test(spark: SparkSession, root: str, tag: str | None = Non
 
 
 def embed_titles(spark: SparkSession, root: str, encoder=None, dim: int = 64) -> DataFrame:
-    """Mean token vector of every bot title (the caller may pass its own token encoder)."""
-    return con.embed_text(Tables(spark, root).bot_catalog, "title", encoder, dim)
+    """Mean token vector of every bot title, from the caller's language model, else from vectors learnt over the catalog."""
+    catalog = Tables(spark, root).bot_catalog
+    if encoder:
+        return con.embed_text(catalog, "title", encoder, dim)
+    return con.embed_by_tokens(catalog, "title", con.token_vectors(catalog, "title", dim), dim)

@@ -121,3 +121,33 @@ def test_euclidean_silhouette_chooses_the_number_of_clusters(spark):
     assert clusters[0].k == max(scores, key=scores.get)
     same = spark.createDataFrame([(i, 1.0, 1.0, 1.0, 1.0) for i in range(5)], ["bot_id", *con.FEATURES])
     assert {(r.cluster, r.k) for r in con.cluster_items(same).collect()} == {(0, 1)}
+
+
+def test_titles_that_share_tags_lie_closer(spark):
+    """A catalog made up for the test: each topic has tags and words of its own, and all share some words."""
+    draw = np.random.default_rng(8)
+    topics = {"Space": "rocket star orbit planet comet moon", "Food": "bread soup spice oven honey salt", "Sea": "wave harbor tide sail anchor reef"}
+    rows, topic = [], []
+    for i in range(240):
+        tag = list(topics)[i % 3]
+        words = [*draw.choice(topics[tag].split(), 2), *draw.choice(["the", "my", "great", "little"], 2)]
+        rows.append((i, " ".join(draw.permutation(words)).title(), [tag, "Chat"]))
+        topic.append(i % 3)
+    rows += [(900, "", ["Sea"]), (901, "★ Rocket", None), (902, "long " * 3000, [])]
+    catalog = spark.createDataFrame(rows, "bot_id long, title string, tags array<string>")
+    got = {r.bot_id: np.array(r.embedding) for r in con.embed_by_tokens(catalog, "title", con.token_vectors(catalog)).collect()}
+    assert len(got) == len(rows) and not got[900].any() and all(len(v) == 64 for v in got.values())
+    unit = np.stack([got[i] / np.linalg.norm(got[i]) for i in range(240)])
+    near, same = unit @ unit.T, np.equal.outer(topic, topic)
+    np.fill_diagonal(same, False)
+    other = ~np.equal.outer(topic, topic)
+    assert near[same].mean() > near[other].mean() + 0.2
+    nearest = np.argmax(np.where(np.eye(240, dtype=bool), -1, near), axis=1)
+    assert np.mean(np.array(topic)[nearest] == topic) > 0.95
+
+
+def test_titles_by_the_callers_encoder(spark):
+    catalog = spark.createDataFrame([(1, "Ab c!", None), (2, None, None)], "bot_id long, title string, tags array<string>")
+    lengths = lambda lists: [np.array([[len(t), 1.0] for t in tokens]).reshape(-1, 2) for tokens in lists]
+    got = {r.bot_id: list(r.embedding) for r in con.embed_text(catalog, "title", lengths, dim=2).collect()}
+    assert got == {1: pytest.approx([4 / 3, 1.0]), 2: [0.0, 0.0]}
