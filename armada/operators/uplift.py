@@ -54,19 +54,22 @@ def uplift_model(users: DataFrame, control: str, treatment: str, folds: int = FO
     ``users`` are rows of ``users_before_assignment``. An arm without users in the other folds scores 0.5.
     The model parameters, a few numbers per arm and fold, are the only thing that reaches the driver.
     """
-    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GeneralizedLinearRegression
 
     dealt = users.withColumn("fold", F.pmod(F.xxhash64("user_id"), F.lit(folds)).cast("int"))
     data = (VectorAssembler(inputCols=FEATURES, outputCol="features")
             .transform(dealt.withColumn("label", F.col("returned").cast("double"))).cache())
     sizes = {(r.variation, r.fold): r["count"] for r in data.groupBy("variation", "fold").count().collect()}
 
+    # Reweighted least squares take a handful of passes over the users, fewer than a gradient search.
+    logistic = GeneralizedLinearRegression(family="binomial", maxIter=8, regParam=1e-3)
+
     def score(arm: str) -> Column:
         weights = []
         for fold in range(folds):
             if any(n for (own, other), n in sizes.items() if own == arm and other != fold):
-                model = LogisticRegression(maxIter=25, regParam=1e-3).fit(data.filter((F.col("variation") == arm) & (F.col("fold") != fold)))
+                model = logistic.fit(data.filter((F.col("variation") == arm) & (F.col("fold") != fold)))
                 weights.append([model.intercept, *map(float, model.coefficients)])
             else:
                 weights.append([0.0] * (1 + len(FEATURES)))
