@@ -31,9 +31,14 @@ def experiment_assignments(asg: DataFrame, experiment: str) -> DataFrame:
                     "event_date"))
 
 
-def ever_arms(asg: DataFrame, study: Study) -> DataFrame:
-    """Distinct (user_id, variation) over all of the experiment's assignments."""
-    return experiment_assignments(asg, study.experiment).select("user_id", "variation").distinct()
+def ever_arms(asg: DataFrame, study: Study, dedupe: bool = True) -> DataFrame:
+    """(user_id, variation) over all of the experiment's assignments, each once.
+
+    ``dedupe=False`` keeps one row per assignment: sums over it weigh users by how often they were logged, as
+    some older reports did.
+    """
+    rows = experiment_assignments(asg, study.experiment).select("user_id", "variation")
+    return rows.distinct() if dedupe else rows
 
 
 def window_arms(asg: DataFrame, study: Study, bound: str = "ts") -> DataFrame:

@@ -94,15 +94,16 @@ def assign_bins(df: DataFrame, edges: F.Column, bins: int = 5) -> DataFrame:
     return df.withColumn("bin", reduce(lambda x, y: x + y, below, F.lit(0)).cast("int"))
 
 
-def matched_sample(target: DataFrame, pool: DataFrame, bins: int = 5, seed: int = 42) -> DataFrame:
+def matched_sample(target: DataFrame, pool: DataFrame, bins: int = 5, seed: int = 42, size: int | None = None) -> DataFrame:
     """Pool bots drawn to match the target's click distribution over the target's quantile bins.
 
-    Per bin the quota is the target's count there, capped by the pool's supply;
+    Per bin the quota is the target's count there, or an equal share of ``size``, capped by the pool's supply;
     bots are taken in a seeded hash order.
     """
     edges = click_bin_edges(target, bins)
     t = assign_bins(target.select("bot_id", "clicks"), edges, bins)
-    quota = t.groupBy("bin").agg(F.count(F.lit(1)).alias("quota"))
+    share = F.count(F.lit(1)) if size is None else F.lit(size // bins)
+    quota = t.groupBy("bin").agg(share.alias("quota"))
     p = assign_bins(pool.select("bot_id", "clicks"), edges, bins)
     rank = F.row_number().over(Window.partitionBy("bin").orderBy(_hash_order(seed), "bot_id"))
     return (p.withColumn("_r", rank).join(F.broadcast(quota), "bin")

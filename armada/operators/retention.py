@@ -192,20 +192,28 @@ def _against_control(rows: DataFrame, keys: list[str], control: str | Column, co
     return attach_control(rows, keys, control, cols)
 
 
-def _z_and_uplift(p_t, n_t, p_c, n_c):
+def _z_and_uplift(p_t, n_t, p_c, n_c, error: str = "relative"):
+    """z of the difference of two rates, relative uplift, and half the width of its 95% interval.
+
+    ``error`` chooses the standard error around the uplift: that of the ratio (``relative``), or that of the
+    difference (``absolute``), which older reports drew around the same figure.
+    """
     se_t, se_c = stats.proportion_se(p_t, n_t), stats.proportion_se(p_c, n_c)
     den = F.sqrt(se_c * se_c + se_t * se_t)
     z = F.when(den > 0, (p_t - p_c) / den)
     nonzero = (p_c != 0) & (p_t != 0)
     uplift = F.when(nonzero, (p_t - p_c) / p_c)
-    spread = F.when(nonzero, stats.Z95 * F.sqrt((se_c / p_c) ** 2 + (se_t / p_t) ** 2))
-    return z, uplift, spread
+    around = {"relative": F.sqrt((se_c / p_c) ** 2 + (se_t / p_t) ** 2), "absolute": den}[error]
+    return z, uplift, F.when(nonzero, stats.Z95 * around)
 
 
-def retention_significance(rates: DataFrame, control: str = "0") -> DataFrame:
-    """Per (dt, horizon, treatment): z-test and relative uplift of the rate against control."""
+def retention_significance(rates: DataFrame, control: str = "0", error: str = "relative") -> DataFrame:
+    """Per (dt, horizon, treatment): z-test and relative uplift of the rate against control.
+
+    The interval around the uplift is ``relative``, or ``absolute`` as in older reports.
+    """
     j = _against_control(rates, ["dt", "day"], control, ["rate", "users"])
-    z, uplift, spread = _z_and_uplift(F.col("rate"), F.col("users"), F.col("c_rate"), F.col("c_users"))
+    z, uplift, spread = _z_and_uplift(F.col("rate"), F.col("users"), F.col("c_rate"), F.col("c_users"), error)
     out = j.select("dt", "day", "variation", "rate", F.col("c_rate").alias("baseline"),
                    z.alias("z"), uplift.alias("uplift"), spread.alias("_s"))
     return out.select("dt", "day", "variation", "rate", "baseline", "z",
