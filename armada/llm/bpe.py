@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,28 +93,27 @@ class Encoder:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
         if len(self.units) > self.memory:
             self.units, self.pieces = {}, {}
-        out, waiting, new = [], [], set()
-        for text in texts:
-            units = text.split(" ")
+        split, met = [text.split(" ") for text in texts], set()
+        for units in split:
             units[0] += " "  # only the first unit has no space before it, and only its key has one behind
-            ids = list(map(self.units.get, units))
-            if None in ids:
-                new.update(unit for unit, known in zip(units, ids, strict=True) if known is None)
-                waiting.append((len(out), units, ids))
-                out.append(b"")
-            else:
-                out.append(b"".join(ids))
-        self.learn({unit for unit in new if unit.strip() == unit.removesuffix(" ") != ""})
-        for i, units, ids in waiting:
-            ids = [self.units.get(unit) if known is None else known for unit, known in zip(units, ids, strict=True)]
-            out[i] = self.encode_whole(texts[i]) if None in ids else b"".join(ids)
+            met.update(units)
+        self.learn({unit for unit in met.difference(self.units) if unit.strip() == unit.removesuffix(" ") != ""})
+        out = []
+        for text, units in zip(texts, split, strict=True):
+            try:
+                out.append(b"".join(map(self.units.__getitem__, units)))
+            except KeyError:  # a unit that is empty or holds other white space
+                out.append(self.encode_whole(text))
         return out
 
     def learn(self, units: set[str]) -> None:
-        split = {unit: self.split.findall(unit[:-1] if unit[-1] == " " else " " + unit) for unit in units}
-        self.learn_pieces(set().union(*split.values()))
-        for unit, pieces in split.items():
-            self.units[unit] = b"".join(map(self.pieces.__getitem__, pieces))
+        words = [unit for unit in units if unit.isascii() and unit.isalpha()]  # each is one piece with the space before it
+        pieces = list(map(" ".__add__, words))
+        split = {unit: self.split.findall(unit[:-1] if unit[-1] == " " else " " + unit) for unit in units.difference(words)}
+        self.learn_pieces(set(pieces).union(*split.values()))
+        self.units.update(zip(words, map(self.pieces.__getitem__, pieces), strict=True))
+        for unit, parts in split.items():
+            self.units[unit] = b"".join(map(self.pieces.__getitem__, parts))
 
     def learn_pieces(self, pieces: set[str]) -> None:
         self.pieces |= self.merge(list(pieces.difference(self.pieces)))
@@ -128,24 +126,22 @@ class Encoder:
 
     def merge(self, pieces: list[str]) -> dict[str, bytes]:
         """Ids of new pieces, by matrices of pieces of similar length."""
-        out: dict[str, bytes] = {}
-        buckets = defaultdict(list)
-        for piece in pieces:
-            raw = piece.encode("utf-8")
-            if len(raw) > LONG:
-                out[piece] = self.merge_long(self.bytes_to_id[np.frombuffer(raw, np.uint8)]).astype("<u4").tobytes()
-            else:
-                buckets[-(-len(raw) // 4) * 4].append((piece, raw))
-        for width, rows in buckets.items():
-            step = max(1, MATRIX_CELLS // width)
-            for at in range(0, len(rows), step):
-                part = rows[at:at + step]
-                matrix = np.frombuffer(b"".join(raw.ljust(width, b"\0") for _, raw in part), np.uint8).reshape(-1, width)
-                lengths = np.array([len(raw) for _, raw in part])
-                ids = np.where(np.arange(width) < lengths[:, None], self.bytes_to_id[matrix], self.padding)
-                for (piece, _), row in zip(part, self.merge_rows(ids.astype(np.int32)), strict=True):
-                    out[piece] = row
-        return out
+        raw = [piece.encode("utf-8") for piece in pieces]
+        lengths = np.fromiter(map(len, raw), np.int64, len(raw))
+        starts = np.cumsum(lengths) - lengths
+        data = self.bytes_to_id[np.frombuffer(b"".join(raw) + bytes(LONG), np.uint8)]
+        out: list[bytes] = [b""] * len(raw)
+        for i in np.flatnonzero(lengths > LONG):
+            out[i] = self.merge_long(data[starts[i]:starts[i] + lengths[i]]).astype("<u4").tobytes()
+        widths = np.where(lengths > LONG, 0, -(-lengths // 4) * 4)
+        for width in np.unique(widths[widths > 0]):
+            same = np.flatnonzero(widths == width)
+            for part in np.array_split(same, -(-len(same) * width // MATRIX_CELLS)):
+                places = np.arange(width)
+                ids = np.where(places < lengths[part, None], data[starts[part, None] + places], self.padding)
+                for i, row in zip(part.tolist(), self.merge_rows(ids.astype(np.int32)), strict=True):
+                    out[i] = row
+        return dict(zip(pieces, out, strict=True))
 
     def merge_rows(self, ids: np.ndarray) -> list[bytes]:
         """One merge per row and round; a row leaves the matrix when none of its pairs merges."""
@@ -157,9 +153,10 @@ class Encoder:
             best = ranks.min(axis=1) if width > 1 else np.full(len(ids), NONE)
             done = best == NONE
             if done.any():
-                counts = (ids[done] != self.padding).sum(axis=1)
-                for i, row, n in zip(live[done], ids[done].astype("<u4"), counts, strict=True):
-                    out[i] = row[:n].tobytes()
+                ends = 4 * (ids[done] != self.padding).sum(axis=1)
+                rows, at = ids[done].astype("<u4").tobytes(), range(0, 4 * width * len(ends), 4 * width)
+                for i, start, size in zip(live[done].tolist(), at, ends.tolist(), strict=True):
+                    out[i] = rows[start:start + size]
                 live, ids, ranks, best = live[~done], ids[~done], ranks[~done], best[~done]
                 continue
             rows, at = np.arange(len(ids)), ranks.argmin(axis=1)
