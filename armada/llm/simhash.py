@@ -183,13 +183,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFra
     Documents link when their fingerprints differ in at most ``bits`` bits; ``component_id`` is the
     smallest ``doc_id`` reached by links, itself included. Texts without words have the fingerprint
     zero, as 16 hexadecimal digits like the others, and link like any other. Rows without a
-    ``doc_id`` link with nothing and have no component unless a copy has one. Other columns are ignored.
+    ``doc_id`` link with nothing and have no component unless a copy has one. Different texts under one
+    ``doc_id`` each have the component of their own fingerprint. Other columns are ignored.
     """
     spark = docs.sparkSession
     prints = stored(fingerprints(docs, shingle), new_folder(spark, "simhash"))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), new_folder(spark, "simhash-distinct"))
-    links = stored(link_near(distinct.where("id IS NOT NULL"), bits), new_folder(spark, "simhash-links"))
-    groups = connected_components(links)
-    named = stored(distinct.join(groups.withColumnRenamed("node", "id"), "id", "left")
-                   .select("fingerprint", F.coalesce("component", "id").alias("component_id")), new_folder(spark, "simhash-named"))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), new_folder(spark, "simhash-distinct"))
+    # Fingerprints are linked, not documents, so that two texts under one doc_id don't join their groups.
+    linked = distinct.where("first IS NOT NULL").select("fingerprint", F.col("fingerprint").alias("id"))
+    groups = connected_components(stored(link_near(linked, bits), new_folder(spark, "simhash-links")))
+    placed = (distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+              .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")))
+    named = stored(placed.join(placed.groupBy("group").agg(F.min("first").alias("component_id")), "group").select("fingerprint", "component_id"),
+                   new_folder(spark, "simhash-named"))
     return prints.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

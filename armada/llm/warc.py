@@ -2,7 +2,7 @@
 
 ``payloads`` holds one row per distinct payload under its SHA-256 digest. ``headers`` holds the
 exact WARC header block of every record with the digest of its payload. A record is its header
-block, an empty line and its payload; reading checks every payload against its digest.
+block, an empty line, its payload and two closing line ends; reading checks every payload against its digest.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CRLF = "\r\n"
+#: What a revisit record has in common with the response it names.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -31,11 +33,12 @@ def header_block(warc_date: str) -> Column:
         F.lit(f"WARC/1.1{CRLF}"), line("WARC-Type", F.col("record_type")),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
         F.when(F.col("record_type") == "revisit",
-               line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("response_id").cast("string"), F.lit(">")))
+               F.concat(line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("response_id").cast("string"), F.lit(">"))),
+                        line("WARC-Profile", F.lit(SAME_PAYLOAD)))
                ).otherwise(""),
         line("WARC-Target-URI", uri), line("WARC-Date", F.lit(warc_date)),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
-        line("Content-Length", F.col("payload_bytes").cast("string")))
+        line("Content-Type", F.lit("text/html; charset=UTF-8")), line("Content-Length", F.col("payload_bytes").cast("string")))
 
 
 def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0,
@@ -44,7 +47,8 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0,
 
     Of records with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the
     smallest ``page_id`` is the response and the others are revisits of it. Null html is an empty
-    payload. A repeated ``page_id`` with equal html gives equal records.
+    payload. A repeated ``page_id`` with equal html gives equal records. A null ``page_id`` is archived with an
+    empty record number and is never the response of others.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     records = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
@@ -73,7 +77,7 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every archived record: ``page_id, header, record_type, refers_to`` and its payload's columns.
 
-    The original record is ``header``, an empty line, then ``payload``; ask only for the columns
+    ``record_bytes`` puts the original record together; ask only for the columns
     you need, and payload bytes stay where they are.
     """
     field = lambda name: F.regexp_extract("header", rf"\r\n{name}: ([^\r]*)\r\n", 1)
@@ -86,4 +90,4 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def record_bytes() -> Column:
     """The original bytes of a record of ``read_records``."""
-    return F.concat(F.encode(F.concat("header", F.lit(CRLF)), "UTF-8"), F.col("payload"))
+    return F.concat(F.encode(F.concat("header", F.lit(CRLF)), "UTF-8"), F.col("payload"), F.encode(F.lit(2 * CRLF), "UTF-8"))

@@ -120,3 +120,12 @@ def test_close_embeddings_meet_in_a_crowded_label(spark):
     df = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(v)], "vec_id long, embedding array<double>, label int")
     found = {r.vec_id: r.n_links for r in embedding_dedup.near_embeddings(df, unit_rows=64).collect()}
     assert all(found[i] <= n for i, n in enumerate(near)) and sum(found.values()) >= 0.99 * near.sum()
+
+
+def test_two_texts_under_one_number_keep_their_groups(spark):
+    """Texts made up for the test; number 5 stands for two of them."""
+    first, second = " ".join(f"alpha{i}" for i in range(80)), " ".join(f"beta{i}" for i in range(80))
+    rows = [(5, first), (5, second), (7, first), (3, second), (None, "no number"), (9, "another")]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = sorted((str(r.doc_id), str(r.component_id)) for r in got)
+    assert groups == [("3", "3"), ("5", "3"), ("5", "5"), ("7", "5"), ("9", "9"), ("None", "None")]
