@@ -73,7 +73,7 @@ def experiment_overlap(asg: DataFrame) -> DataFrame:
     cells = (a.join(b, "user_id").filter("experiment_a < experiment_b")
              .groupBy(*pair, "arm_a", "arm_b").agg(F.count(F.lit(1)).alias("n")))
     total = lambda *keys: F.sum("n").over(Window.partitionBy(*pair, *keys))
-    cells = cells.withColumn("expected", total("arm_a") * total("arm_b") / total())
+    cells = cells.withColumn("expected", total("arm_a").cast("double") * total("arm_b") / total())
     out = cells.groupBy(*pair).agg(
         F.sum("n").alias("shared_users"),
         F.sum((F.col("n") - F.col("expected")) ** 2 / F.col("expected")).alias("_filled"), F.sum("expected").alias("_expected"),

@@ -1,9 +1,9 @@
 """Content analysis: compare bots carrying a tag with matched other bots, and cluster the tagged ones.
 
 The bot catalog is a bounded dimension (it stops growing at its full size), so
-bot sets built from it may be broadcast.  Behaviour counts come from the event
-logs, which are scanned once per log, semi-joined with the broadcast bot set
-and aggregated per bot.
+Spark broadcasts bot sets built from it.  Behaviour counts come from the event
+logs, which are scanned once per log, semi-joined with the bot set and
+aggregated per bot.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def comparison_items(catalog: DataFrame, tag: str, exclusive: bool = True) -> Da
 
 def item_behaviour(bots: DataFrame, ui_events: DataFrame, chat_sends: DataFrame, after) -> DataFrame:
     """Per bot in ``bots``: views, viewers, shows, chats, chatters, conversations and follows after a date."""
-    ids = F.broadcast(bots.select("bot_id").distinct())
+    ids = bots.select("bot_id").distinct()
     ui = (ui_events.filter((F.col("event_date") > F.lit(after))
                            & F.col("event_name").isin("bot_view", "card_show", "bot_follow"))
           .select("bot_id", "event_name", "event_id", "user_id").join(ids, "bot_id", "left_semi"))
