@@ -54,7 +54,7 @@ def shared_dir(spark: SparkSession) -> str:
     try:
         return checkpoint_dir(spark)
     except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.split("[")[0] != "local":
             raise
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="armada-"))
         return checkpoint_dir(spark)
