@@ -14,10 +14,11 @@ from armada.functions.stats import chi_square_p
 from armada.study import instant_literal
 
 
-def _earliest_arm(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per ``keys``, the arm of the earliest assignment; ties by the lowest arm."""
+def earliest_arm(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``, the arm of the earliest assignment and its time ``assigned_at``; ties by the lowest arm."""
     first = F.min(F.struct("timestamp_assigned", arm_sort_key("variation_id").alias("arm")))
-    return rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, F.col("_first.arm.text").alias("variation"))
+    return rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, F.col("_first.arm.text").alias("variation"),
+                                                                    F.col("_first.timestamp_assigned").alias("assigned_at"))
 
 
 def _open_end(text: Column, end: Column) -> Column:
@@ -25,19 +26,27 @@ def _open_end(text: Column, end: Column) -> Column:
     return F.when(text.isNull() | (F.trim(text) == ""), end).otherwise(parse_iso_time(text))
 
 
-def srm_check(docs: DataFrame, splits: DataFrame, asg: DataFrame, as_of, alpha: float = 0.001) -> DataFrame:
-    """Per (document, planned arm): users against the planned share, with a chi-square test per document.
+def document_windows(docs: DataFrame, as_of) -> DataFrame:
+    """``document_id, experiment_id, variations, start_ts, end_ts``: the last phase of each document.
 
-    A document's window is its last phase, open phases ending at ``as_of`` (UTC). Each user counts
-    once, in the earliest arm of the window. Without positive weights, all variations share the
-    traffic evenly; users of unplanned arms are left out.
+    Open phases end at ``as_of`` (UTC); documents without phases or with unreadable times drop out.
     """
     last = F.try_element_at("phases", F.lit(-1))
-    windows = docs.select(
+    return docs.select(
         F.col("id").alias("document_id"), F.col("name").alias("experiment_id"), "variations",
         parse_iso_time(last["dateStarted"]).alias("start_ts"),
         _open_end(last["dateEnded"], instant_literal(as_of)).alias("end_ts"),
     ).filter("start_ts IS NOT NULL AND end_ts IS NOT NULL")
+
+
+def srm_check(docs: DataFrame, splits: DataFrame, asg: DataFrame, as_of, alpha: float = 0.001) -> DataFrame:
+    """Per (document, planned arm): users against the planned share, with a chi-square test per document.
+
+    A document's window is its last phase, open phases ending at ``as_of`` (UTC). Each user counts
+    once, in the earliest arm of the window. Without positive weights, all variations share the
+    traffic evenly; users of unplanned arms are left out.
+    """
+    windows = document_windows(docs, as_of)
     positive = F.filter("weights", lambda w: w["weight"] > 0)
     even = F.transform(F.array_distinct("variations"), lambda v: F.struct(v["key"].alias("key"), F.lit(1.0).alias("weight")))
     planned = (windows.join(splits, "document_id", "left")
@@ -46,7 +55,7 @@ def srm_check(docs: DataFrame, splits: DataFrame, asg: DataFrame, as_of, alpha:
                .agg(F.sum("arm.weight").alias("weight")))
     held = (asg.filter(valid_arm("variation_id")).join(windows, "experiment_id")
             .filter(F.col("timestamp_assigned").between(F.col("start_ts"), F.col("end_ts"))))
-    users = _earliest_arm(held, "document_id", "user_id").groupBy("document_id", "variation").agg(F.count(F.lit(1)).alias("users"))
+    users = earliest_arm(held, "document_id", "user_id").groupBy("document_id", "variation").agg(F.count(F.lit(1)).alias("users"))
     document = Window.partitionBy("document_id")  # one row per arm
     rows = (planned.join(users, ["document_id", "variation"], "left").fillna(0, ["users"])
             .withColumn("planned_share", F.col("weight") / F.sum("weight").over(document))
@@ -66,7 +75,7 @@ def experiment_overlap(asg: DataFrame) -> DataFrame:
     A user is paired only with their own experiments, of which there are few. Empty cells of the
     table of arms add their expected counts to chi-square.
     """
-    arms = _earliest_arm(asg.filter(valid_arm("variation_id")), "experiment_id", "user_id")
+    arms = earliest_arm(asg.filter(valid_arm("variation_id")), "experiment_id", "user_id")
     a = arms.select("user_id", F.col("experiment_id").alias("experiment_a"), F.col("variation").alias("arm_a"))
     b = arms.select("user_id", F.col("experiment_id").alias("experiment_b"), F.col("variation").alias("arm_b"))
     pair = ["experiment_a", "experiment_b"]
@@ -103,7 +112,7 @@ def audited_assignments(asg: DataFrame, docs: DataFrame) -> DataFrame:
              .when(~F.coalesce(F.array_contains("_arms", F.col("variation_id")), F.lit(False)), "unknown_arm")
              .when(~running, "outside_phases"))
     rows = asg.distinct().join(known, "experiment_id", "left").select(*asg.columns, fault.alias("fault"))
-    first = _earliest_arm(rows.filter("fault IS NULL"), "experiment_id", "user_id")
+    first = earliest_arm(rows.filter("fault IS NULL"), "experiment_id", "user_id")
     switched = F.when(F.col("variation") != F.col("variation_id"), "switched")
     return (rows.join(first, ["experiment_id", "user_id"], "left")
             .select(*asg.columns, F.coalesce("fault", switched, F.lit("valid")).alias("status")))

@@ -33,6 +33,16 @@ def _sums(columns) -> list[Column]:
             + [F.coalesce(money_sum(c), F.lit(0.0)).alias(c) for c in AMOUNTS if c in columns])
 
 
+def totals_of(users: DataFrame, days: DataFrame, key: list[str]) -> DataFrame:
+    """``users`` with the sums of their ``days`` from ``start_date`` to ``end_date``; zeros without any.
+
+    ``key`` names the columns that tell the rows of ``users`` apart, ``user_id`` among them.
+    """
+    totals = (users.select(*key, "start_date", "end_date").join(days, "user_id")
+              .filter(F.col("day").between(F.col("start_date"), F.col("end_date"))).groupBy(*key).agg(*_sums(days.columns)))
+    return users.join(totals, key, "left").fillna(0, [c for c in (*COUNTS, *AMOUNTS) if c in days.columns])
+
+
 def active_days(user_active_day: DataFrame) -> DataFrame:
     """Each user's days with activity, once."""
     return (user_active_day.filter("keep_alive_flag = 1").select("user_id", F.col("active_date").alias("day")).distinct()
@@ -88,10 +98,8 @@ def user_experiment_wide(tables, studies: Studies) -> DataFrame:
         paid_orders(tables.purchase_log.filter(span("event_date"))),
         finished_ads(tables.ad_log.filter(span("event_date")))])
     key = ["experiment", "tags", "user_id"]
-    totals = (arms.select(*key, "start_date", "end_date").join(days, "user_id")
-              .filter(F.col("day").between(F.col("start_date"), F.col("end_date"))).groupBy(*key).agg(*_sums(days.columns)))
     first_visits = tables.user_first_visit.select("user_id", "platform", "first_visit_date").distinct()
-    return (arms.join(totals, key, "left").join(first_visits, "user_id", "left").fillna(0, [*COUNTS, *AMOUNTS])
+    return (totals_of(arms, days, key).join(first_visits, "user_id", "left")
             .select(F.col("experiment").alias("experiment_id"), "tags", "user_id", "variation", "assigned_at", "platform",
                     "first_visit_date", *COUNTS, *AMOUNTS))
 
