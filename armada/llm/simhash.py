@@ -10,8 +10,6 @@ vantage points leave only pairs whose distances to the point differ by the whole
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -24,7 +22,6 @@ from armada.llm.store import new_folder, stored
 SEED = 42
 SLICE = 100_000  # shingles whose bits are counted at a time
 BLOCK = 1_000_000  # pairs compared at a time
-DEPTH = 12  # levels of a tree at most
 
 
 def simhash(text: str, shingle: int = 4) -> int:
@@ -58,34 +55,31 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
-@dataclass
 class VantageTree:
-    """Points within ``radius`` bits of ``point`` lie ``inside``; a leaf has a shard number only."""
-
-    shard: int = -1
-    point: np.uint64 = np.uint64(0)
-    radius: int = 0
-    inside: VantageTree | None = None
-    outside: VantageTree | None = None
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, depth: int, first: int = 0) -> VantageTree:
-        """Split at the median distance; shards are numbered from ``first`` in steps that leave room for both sides."""
-        if not depth or len(sample) < 2:
-            return cls(shard=first)
-        distance = np.bitwise_count(sample ^ sample[0])
-        radius = int(np.median(distance))
-        near = distance <= radius
-        return cls(-1, sample[0], radius, cls.fit(sample[near][1:], depth - 1, first),
-                   cls.fit(sample[~near], depth - 1, first + (1 << depth - 1)))
-
-    def reach(self, prints: np.ndarray, rows: np.ndarray, bits: int) -> list[tuple[int, np.ndarray]]:
-        """For every shard, the rows that may have a point of it within ``bits``."""
-        if self.inside is None:
-            return [(self.shard, rows)]
-        distance = np.bitwise_count(prints[rows] ^ self.point).astype(int)
-        return (self.inside.reach(prints, rows[distance - bits <= self.radius], bits)
-                + self.outside.reach(prints, rows[distance + bits > self.radius], bits))
+    """A tree of ``depth`` levels in arrays: the points within ``radii[i]`` bits of ``points[i]`` go on to node 2i + 1, the others to 2i + 2."""
+
+    def __init__(self, sample: np.ndarray, depth: int):
+        """Each level splits the sample at the median distance from one of its points."""
+        self.depth = depth
+        self.points = np.zeros((1 << depth) - 1, np.uint64)
+        self.radii = np.full(len(self.points), -1_000)  # without two points to tell apart, all go to one side
+        todo = [(0, sample)]
+        while todo:
+            node, own = todo.pop()
+            if node < len(self.points) and len(own) > 1:
+                distance = np.bitwise_count(own ^ own[0])
+                self.points[node], self.radii[node] = own[0], int(np.median(distance))
+                near = distance <= self.radii[node]
+                todo += [(2 * node + 1, own[near][1:]), (2 * node + 2, own[~near])]
+
+    def reach(self, prints: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """``(row, shard)`` of every shard that may hold a point within ``bits`` of the row; exactly one for 0 bits."""
+        rows, node = np.arange(len(prints)), np.zeros(len(prints), int)
+        for _ in range(self.depth):
+            distance = np.bitwise_count(prints[rows] ^ self.points[node]).astype(int)
+            inside, outside = distance - bits <= self.radii[node], distance + bits > self.radii[node]
+            rows, node = np.concatenate([rows[inside], rows[outside]]), np.concatenate([2 * node[inside] + 1, 2 * node[outside] + 2])
+        return rows, node - len(self.points)
 
 
 def near_pairs(a: np.ndarray, b: np.ndarray, bits: int):
@@ -121,15 +115,18 @@ def link_near(prints: DataFrame, bits: int, shard_rows: int = 8_192, sample_rows
     """Edges ``a, b`` that connect all ids whose fingerprints are at most ``bits`` apart.
 
     ``prints`` has distinct ``fingerprint`` and ``id``. Each of ``ranges`` parts of the bits has a tree,
-    fitted on ``sample_rows`` fingerprints; that affects only how evenly shards fill. A shard with more
-    than ``shard_rows`` own fingerprints is compared block by block, in as many tasks as it needs. Each
-    task returns one edge per fingerprint at most, however many pairs it finds.
+    fitted on ``sample_rows`` fingerprints or four a shard; that affects only how evenly shards fill. Trees
+    grow with the fingerprints, up to a level for each bit of their part, when the sample takes 64 MB. A shard
+    with more than ``shard_rows`` own fingerprints is compared block by block, in as many tasks as it needs.
+    Each task returns one edge per fingerprint at most, however many pairs it finds.
     """
     spark, n = prints.sparkSession, prints.count()
-    sample = np.array([r[0] for r in prints.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(sample_rows).collect()], np.int64)
     # Shards fill to between a quarter and half of a block on average, so few need a second one.
-    depth = min(DEPTH, (2 * n // shard_rows).bit_length())
-    trees = [VantageTree.fit(bit_range(sample.view(np.uint64), k, ranges), depth, k << DEPTH) for k in range(ranges)]
+    depth = min(64 // ranges, (2 * n // shard_rows).bit_length())
+    share = max(sample_rows, 4 << depth) / max(1, n)
+    drawn = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30)) < int(min(1, share) * (1 << 30))).select("fingerprint").toArrow()
+    sample = np.random.default_rng(7).permutation(np.sort(drawn.column(0).to_numpy())).view(np.uint64)
+    trees = [VantageTree(bit_range(sample, k, ranges), depth) for k in range(ranges)]
 
     def route(batches):
         for batch in batches:
@@ -137,20 +134,21 @@ def link_near(prints: DataFrame, bits: int, shard_rows: int = 8_192, sample_rows
             home = np.empty(len(ids), int)
             for k, tree in enumerate(trees):
                 own = bit_range(prints_.view(np.uint64), k, ranges)
-                for shard, rows in tree.reach(own, np.arange(len(own)), 0):
-                    home[rows] = shard
-                for shard, rows in tree.reach(own, np.arange(len(own)), bits // ranges):
-                    rows = rows[home[rows] <= shard]  # of two shards that reach each other, the first asks the second
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), shard), pa.int32()), pa.array(home[rows] == shard), pa.array(prints_[rows]), pa.array(ids[rows])],
-                        ["shard", "home", "fingerprint", "id"])
+                rows, shard = tree.reach(own, 0)
+                home[rows] = shard
+                rows, shard = tree.reach(own, bits // ranges)
+                first = home[rows] <= shard  # of two shards that reach each other, the first asks the second
+                rows, shard = rows[first], shard[first]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((k << depth) + shard, pa.int32()), pa.array(home[rows] == shard), pa.array(prints_[rows]), pa.array(ids[rows])],
+                    ["shard", "home", "fingerprint", "id"])
 
     routed = stored(prints.select("fingerprint", "id").mapInArrow(route, "shard int, home boolean, fingerprint long, id long"),
                     new_folder(spark, "simhash-shards"))
     blocks = lambda rows, most: F.greatest(F.lit(1), F.ceil(rows / most)).cast("int")
-    sizes = routed.groupBy("shard").agg(blocks(F.count_if("home"), shard_rows).alias("n"),
-                                        blocks(F.count(F.lit(1)), 8 * shard_rows).alias("m"))
-    dealt = routed.join(F.broadcast(sizes), "shard")  # at most ranges * 2 ** DEPTH shards
+    sizes = stored(routed.groupBy("shard").agg(blocks(F.count_if("home"), shard_rows).alias("n"),
+                                               blocks(F.count(F.lit(1)), 8 * shard_rows).alias("m")), new_folder(spark, "simhash-sizes"))
+    dealt = routed.join(sizes, "shard")  # stored, so that its size decides how it is joined
     own = lambda count: F.pmod(F.xxhash64("fingerprint"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     units = (dealt.where("home").select("shard", own("n").alias("i"), every("m").alias("j"), F.lit(True).alias("held"), "fingerprint", "id")
