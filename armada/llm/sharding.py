@@ -82,13 +82,18 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, tolerance: float = 0.001,
     # A shard is numbered in parts of bounded size, so no task has to hold one whole.
     parts = max(1, -(-sizes.count() // (shards * part_rows)))
     part = lambda c: F.pmod(c, F.lit(parts)).cast("int")
-    before = Window.partitionBy("_shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sizes.groupBy(shard(F.col("key")).alias("_shard"), part(F.col("spread")).alias("_part"))
-               .agg(F.count(F.lit(1)).alias("_n"))
-               .select("_shard", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
-    inside = Window.partitionBy("_shard", "_part").orderBy("_key", "doc_id")
-    placed = docs.withColumns({"size": size, "_key": key, "_shard": shard(key), "_part": part(F.xxhash64("doc_id"))})
-    return (placed.withColumn("_row", F.row_number().over(inside))
-            .join(offsets, ["_shard", "_part"])
-            .withColumns({"shard": F.col("_shard"), "slot": (F.col("_offset") + F.col("_row") - 1).cast("long")})
-            .drop("_key", "_shard", "_part", "_row", "_offset"))
+    # Names that no column of docs begins with, so that none is lost or ambiguous.
+    mark = "_"
+    while any(c.startswith(mark) for c in docs.columns):
+        mark += "_"
+    row_key, in_shard, in_part, n, offset, row = (mark + name for name in ("key", "shard", "part", "n", "offset", "row"))
+    before = Window.partitionBy(in_shard).orderBy(in_part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sizes.groupBy(shard(F.col("key")).alias(in_shard), part(F.col("spread")).alias(in_part))
+               .agg(F.count(F.lit(1)).alias(n))
+               .select(in_shard, in_part, F.coalesce(F.sum(n).over(before), F.lit(0)).alias(offset)))
+    inside = Window.partitionBy(in_shard, in_part).orderBy(row_key, "doc_id")
+    placed = docs.withColumns({"size": size, row_key: key, in_shard: shard(key), in_part: part(F.xxhash64("doc_id"))})
+    return (placed.withColumn(row, F.row_number().over(inside))
+            .join(offsets, [in_shard, in_part])
+            .withColumns({"shard": F.col(in_shard), "slot": (F.col(offset) + F.col(row) - 1).cast("long")})
+            .drop(row_key, in_shard, in_part, row, offset))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 
 #: Extra columns under names that operators also use inside.
-EXTRA = "size string, shard string, rank string, content string, digest string, id string, n string, tokens string, score string, _id string, _digest string, _no_id string, row string"
+EXTRA = ("size string, shard string, rank string, content string, digest string, id string, n string, tokens string, score string, _id string, _digest string, _no_id string, row string, "
+         "_key string, _row string, _shard string, _part string, _offset string, _n string, __key string")
 SCHEMA = f"doc_id long, text string, n_chars long, {EXTRA}"
 
 
@@ -21,7 +22,7 @@ def texts() -> list[str | None]:
 
 
 def documents(spark):
-    rows = [(i, t, len(t or "")) + ("x",) * 13 for i, t in enumerate(texts())]
+    rows = [(i, t, len(t or "")) + ("x",) * len(EXTRA.split(",")) for i, t in enumerate(texts())]
     return spark.createDataFrame([*rows, rows[3], rows[-4]], SCHEMA)  # two rows are delivered twice
 
 

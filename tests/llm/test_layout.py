@@ -16,6 +16,7 @@ from tests.llm.rows import documents, empty
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark, shards):
     docs = documents(spark)
     rows = sharding.shard_by_bytes(docs, shards=shards, part_rows=7).collect()
+    assert set(docs.columns) <= set(rows[0].asDict()) and rows[0]["_key"] == rows[0]["_offset"] == "x"
     assert len(rows) == docs.count() and all(r["size"] == len((r.text or "").encode()) + 1 for r in rows)
     total = [sum(r["size"] for r in rows if r.shard == k) for k in range(shards)]
     assert max(total) - min(total) <= 2 * max(r["size"] for r in rows)
