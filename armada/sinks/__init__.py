@@ -14,17 +14,17 @@ import datetime as dt
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from armada.session import shared_dir
 
 
 def _escape(spark: SparkSession, value) -> str:
-    """A partition value as Spark writes it in a folder name."""
+    """A partition value as Spark writes it in a folder name; null has a name of its own."""
     text = value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
     utils = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    return utils.escapePathName(text)
+    return utils.getPartitionValueString(None if value is None else text)
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
@@ -80,18 +80,17 @@ def replace_partitions(df: DataFrame, target: str, owned: DataFrame, keys: list[
 
     Only partitions that held rows and have none now are overwritten with an empty file, so
     experiments and days without events cost nothing. A table written for the first time without
-    any row gets one empty partition, which gives it its schema.
+    any row gets one empty partition, which gives it its schema; its key is null if ``owned`` is empty too.
     """
     spark = df.sparkSession
     root = spark._jvm.org.apache.hadoop.fs.Path(target)
     with evaluated_once(df) as rows:
         some, emptied = not rows.isEmpty(), []
         if root.getFileSystem(spark._jsc.hadoopConfiguration()).exists(root):
-            emptied = (spark.read.schema(rows.schema).parquet(target).select(*keys).distinct()
-                       .join(owned, keys, "left_semi")
-                       .join(rows.select(*keys).distinct(), keys, "left_anti").collect())
+            held = spark.read.schema(rows.schema).parquet(target).select(*keys).distinct().join(owned, keys, "left_semi")
+            emptied = (held.join(rows.select(*keys).distinct(), keys, "left_anti") if some else held).collect()
         elif not some:
-            emptied = owned.select(*keys).limit(1).collect()
+            emptied = owned.select(*keys).limit(1).collect() or [Row(**dict.fromkeys(keys))]
         if some:
             _overwrite_partitions(rows, target, keys)
         for partition in emptied:

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from armada import sinks
 from armada.operators import comparisons
@@ -15,6 +16,7 @@ from armada.plans import catalog, params
 from armada.plans import comparisons as jobs
 from armada.sources.tables import SCHEMAS, Tables
 from armada.study import Study
+from tests.test_assignments import documents
 
 
 def first_arms(rows, start, end):
@@ -132,3 +134,29 @@ def test_empty_tables(spark):
     none = SimpleNamespace(**{name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()})
     study = Study.of("x", "2024-01-01", "2024-01-05")
     assert comparisons.pre_period_adjusted(none, study).count() == comparisons.daily_results(none.assignment_log, none.purchase_log, study).count() == 0
+
+
+@pytest.fixture
+def one_experiment(spark, tmp_path, monkeypatch):
+    """Tables with one made-up experiment from 10 March 2024 on and four users; jobs store what they find beside them."""
+    at = dt.datetime(2024, 3, 11, 9)
+    tables = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    tables["experiment_docs"] = documents(spark, [("d", "x", "01", [("2024-03-10T00:00:00Z", None)])]).withColumn("tags", F.array(F.lit("chat")))
+    tables["assignment_log"] = spark.createDataFrame([("x", f"u{i}", str(i % 2), at, at.date()) for i in range(4)], SCHEMAS["assignment_log"])
+    for name, rows in tables.items():
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(params, "output_root", lambda spark: f"{tmp_path}/stored")
+    return str(tmp_path)
+
+
+BEFORE, AFTER = "2024-03-01T00:00:00Z", "2024-03-20T00:00:00Z"
+
+
+def test_wide_table_before_any_experiment_is_eligible(spark, one_experiment):
+    assert jobs.user_experiment_wide(spark, one_experiment, BEFORE).count() == 0
+    stored = lambda: spark.read.parquet(f"{one_experiment}/stored/user_experiment_wide")
+    columns = stored().columns
+    assert {"experiment_id", "user_id", "variation", "messages"} <= set(columns) and stored().count() == 0
+    assert jobs.user_experiment_wide(spark, one_experiment, AFTER).count() == 4
+    assert stored().columns == columns and {(r.experiment_id, r.user_id) for r in stored().collect()} == {("x", f"u{i}") for i in range(4)}
+    assert jobs.user_experiment_wide(spark, one_experiment, BEFORE).count() == 0 and stored().count() == 4
