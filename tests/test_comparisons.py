@@ -160,3 +160,10 @@ def test_wide_table_before_any_experiment_is_eligible(spark, one_experiment):
     assert jobs.user_experiment_wide(spark, one_experiment, AFTER).count() == 4
     assert stored().columns == columns and {(r.experiment_id, r.user_id) for r in stored().collect()} == {("x", f"u{i}") for i in range(4)}
     assert jobs.user_experiment_wide(spark, one_experiment, BEFORE).count() == 0 and stored().count() == 4
+
+
+def test_scorecard_before_any_experiment_is_eligible(spark, one_experiment):
+    card = jobs.experiment_scorecard(spark, one_experiment, BEFORE)
+    assert card.count() == 0 and spark.read.parquet(f"{one_experiment}/stored/experiment_scorecard").columns == card.columns
+    rows = jobs.experiment_scorecard(spark, one_experiment, AFTER).collect()
+    assert len(rows) == 6 and {(r.experiment_id, r.variation, r.control_users, r.users) for r in rows} == {("x", "1", 2, 2)}
