@@ -14,6 +14,7 @@ from armada import sinks
 from armada.operators import comparisons
 from armada.plans import catalog, params
 from armada.plans import comparisons as jobs
+from armada.plans import decisions as decision_jobs
 from armada.sources.tables import SCHEMAS, Tables
 from armada.study import Study
 from tests.test_assignments import documents
@@ -167,3 +168,10 @@ def test_scorecard_before_any_experiment_is_eligible(spark, one_experiment):
     assert card.count() == 0 and spark.read.parquet(f"{one_experiment}/stored/experiment_scorecard").columns == card.columns
     rows = jobs.experiment_scorecard(spark, one_experiment, AFTER).collect()
     assert len(rows) == 6 and {(r.experiment_id, r.variation, r.control_users, r.users) for r in rows} == {("x", "1", 2, 2)}
+
+
+def test_segment_effects_before_any_experiment_is_eligible(spark, one_experiment):
+    effects = decision_jobs.segment_effects(spark, one_experiment, BEFORE)
+    assert effects.count() == 0 and spark.read.parquet(f"{one_experiment}/stored/segment_effects").columns == effects.columns
+    rows = decision_jobs.segment_effects(spark, one_experiment, AFTER).collect()
+    assert len(rows) == 9 and {(r.experiment_id, r.segment, r.control_users, r.users) for r in rows} == {("x", "unknown", 2, 2)}
