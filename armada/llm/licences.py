@@ -102,7 +102,9 @@ class Templates:
     """Unit vectors of all templates over their terms; a term counts with its idf times one plus the logarithm of its count."""
 
     def __init__(self):
-        given = [*TEMPLATES, *short_notices(), *((path.stem, path.read_text()) for path in sorted(TEXTS.glob("*.txt")))]
+        texts = [(path.stem, path.read_text()) for path in sorted(TEXTS.glob("*.txt"))]
+        given = [*TEMPLATES, *short_notices(), *texts]
+        self.texts = slice(-len(texts), None)
         words = [Counter(TERM.findall(text.lower())) for _, text in given]
         self.licences = [licence for licence, _ in given]
         self.place = {w: i for i, w in enumerate(sorted(set().union(*words)))}
@@ -147,33 +149,45 @@ class Templates:
                     best = min(best or found, found)
         return best
 
+    def is_licence(self, text: str, threshold: float) -> bool:
+        """Whether a text is a whole licence, and not a file that has one in a comment."""
+        near = lambda part: self.similarities(TERM.findall(part.lower()))[self.texts].max() >= threshold
+        return bool(near(text)) and not any(near(block[0]) for block in COMMENT.finditer(text))
+
 
 def statement_licences(files: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``doc_id, path, licence, similarity``: the closest template of each file that states a licence.
+    """``doc_id, path, licence, similarity, whole``: the closest template of each file that states a licence.
 
     The whole text and its comment blocks are compared first, then paragraphs, then sentences and lines;
     the widest that reaches the threshold decides, as licences share sentences. Line breaks count as
     spaces. Words that no template has count with the highest idf, so a statement inside other prose
     in its sentence loses similarity. A short statement that a licence does not apply states none. Of equally close templates, the first by licence name counts.
+    ``whole`` tells files that are a licence from those that only state one.
     """
     templates = Templates()
 
+    def stated(text: str):
+        best = templates.closest(text, threshold)
+        return best and (*best, best[0] == 0 and templates.is_licence(text, threshold))
+
     def run(batches):
         for batch in batches:
-            found = [templates.closest(text.as_py() or "", threshold) for text in batch.column("text")]
+            found = [stated(text.as_py() or "") for text in batch.column("text")]
             rows = pa.array([i for i, f in enumerate(found) if f], pa.int64())
-            extent, similarity, licence = zip(*filter(None, found), strict=True) if len(rows) else ((), (), ())
+            extent, similarity, licence, whole = zip(*filter(None, found), strict=True) if len(rows) else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(rows), batch.column("path").take(rows), pa.array(extent, pa.int32()),
-                 pa.array(similarity, pa.float64()), pa.array(licence, pa.string())], ["doc_id", "path", "extent", "s", "licence"])
+                 pa.array(similarity, pa.float64()), pa.array(licence, pa.string()), pa.array(whole, pa.bool_())],
+                ["doc_id", "path", "extent", "s", "licence", "whole"])
 
     kind = files.schema["doc_id"].dataType.simpleString()
-    return (files.select("doc_id", "path", "text").mapInArrow(run, f"doc_id {kind}, path string, extent int, s double, licence string")
-            .groupBy("doc_id", "path").agg(F.min(F.struct("extent", "s", "licence")).alias("best"))
-            .select("doc_id", "path", F.col("best.licence").alias("licence"), (-F.col("best.s")).alias("similarity")))
+    schema = f"doc_id {kind}, path string, extent int, s double, licence string, whole boolean"
+    return (files.select("doc_id", "path", "text").mapInArrow(run, schema)
+            .groupBy("doc_id", "path").agg(F.min(F.struct("extent", "s", "licence", "whole")).alias("best"))
+            .select("doc_id", "path", F.col("best.licence").alias("licence"), (-F.col("best.s")).alias("similarity"), "best.whole"))
 
 
-def scan_licences(files: DataFrame, threshold: float = 0.8) -> DataFrame:
+def scan_licences(files: DataFrame, threshold: float = 0.8, named: bool = True) -> DataFrame:
     """``doc_id, path, licence, similarity, inherited_from`` for every row of ``files`` (``doc_id, path, text``).
 
     A file's own statement comes first. Otherwise the licence file (LICENSE, COPYING or NOTICE, with
@@ -181,12 +195,16 @@ def scan_licences(files: DataFrame, threshold: float = 0.8) -> DataFrame:
     several in one folder, the first licence by name. Without either, the licence is null. Null texts
     state nothing, null paths inherit nothing. Rows alike in ``doc_id`` and ``path`` share one result
     row each; other columns are ignored.
+
+    Without ``named`` the last part of a path is no file name: a file whose whole text is a licence is
+    then the licence file of its folder, unless it lies in none.
     """
     rows = files.select("doc_id", "path", F.coalesce("text", F.lit("")).alias("text"))
     own = stored(statement_licences(rows, threshold), new_folder(files.sparkSession, "licences"))
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
-    granted = (own.where(F.element_at(parts, -1).rlike(FILE_NAME)).groupBy(folder.alias("folder")).agg(F.min("licence").alias("granted")))
+    grants = F.element_at(parts, -1).rlike(FILE_NAME) if named else F.col("whole") & (folder != "")
+    granted = (own.where(grants).groupBy(folder.alias("folder")).agg(F.min("licence").alias("granted")))
     keys = rows.select("doc_id", "path").distinct()
     above = (keys.where("path IS NOT NULL").select("doc_id", "path", F.explode(F.transform(
         F.sequence(F.lit(0), F.size(parts) - 1), lambda k: F.array_join(F.slice(parts, 1, k), "/"))).alias("folder")))

@@ -75,9 +75,9 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """The licence that each document states, or that a licence file of its source gives it."""
+    """The licence that each document states, or that its source has: one of its documents is the licence itself."""
     path = F.concat_ws("/", "source", F.col("doc_id").cast("string"))
-    return licences.scan_licences(table(spark, folder, "documents").withColumn("path", path))
+    return licences.scan_licences(table(spark, folder, "documents").withColumn("path", path), named=False)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
