@@ -1,7 +1,8 @@
 """Byte-level BPE: texts to token ids and back, merged in numpy matrices.
 
 A text is cut at single spaces between words, where the split pattern always starts a new match.
-Only units not met before are split by the pattern and merged; the others are looked up.
+Units are numbered, and the ids of a text are gathered by the numbers of its units. Only units not met
+before are split by the pattern, all at once, and only pieces not met before are merged.
 New pieces of similar length form one padded matrix, in which every row merges its leftmost
 lowest-ranked pair each round and moves up by one column.
 """
@@ -12,6 +13,7 @@ import base64
 import functools
 import hashlib
 from collections.abc import Iterator
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +74,43 @@ class PairTable:
         return found.reshape(left.shape)
 
 
+class Numbered(dict):
+    """Strings numbered as they are looked up, with the ids of all of them in one array."""
+
+    def __init__(self):
+        super().__init__()
+        self.ids, self.starts, self.sizes = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def __missing__(self, string: str) -> int:
+        number = self[string] = len(self)
+        return number
+
+    def numbers(self, groups: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all strings, and where each group ends among them."""
+        ends = np.cumsum(np.fromiter(map(len, groups), np.int64, len(groups)))
+        return np.fromiter(map(self.__getitem__, chain.from_iterable(groups)), np.int64, ends[-1] if len(ends) else 0), ends
+
+    def new(self) -> list[str]:
+        """The strings that have a number but no ids yet."""
+        return [*islice(reversed(self), len(self) - len(self.sizes))][::-1]
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Ids of the new strings, one after another, and how many each has."""
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+
+    def ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these strings in a row, and where those of the first 0, 1, 2 ... strings end."""
+        sizes = self.sizes[numbers]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.arange(ends[-1]) + np.repeat(self.starts[numbers] - ends[:-1], sizes)], ends
+
+
+def _cut(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    data, ends = ids.tobytes(), (4 * ends).tolist()
+    return [data[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+
 class Encoder:
     """Ids of texts, the same as the ``tiktoken`` library gives without special tokens."""
 
@@ -86,46 +125,45 @@ class Encoder:
             if len(token) == 1:
                 self.bytes_to_id[token[0]] = i
         self.padding = len(self.tokens)  # merges with nothing
-        self.pieces: dict[str, bytes] = {}
-        self.units: dict[str, bytes] = {}
+        self.pieces, self.units = Numbered(), Numbered()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
-        if len(self.units) > self.memory:
-            self.units, self.pieces = {}, {}
-        split, met = [text.split(" ") for text in texts], set()
-        for units in split:
-            units[0] += " "  # only the first unit has no space before it, and only its key has one behind
-            met.update(units)
-        self.learn({unit for unit in met.difference(self.units) if unit.strip() == unit.removesuffix(" ") != ""})
-        out = []
-        for text, units in zip(texts, split, strict=True):
-            try:
-                out.append(b"".join(map(self.units.__getitem__, units)))
-            except KeyError:  # a unit that is empty or holds other white space
-                out.append(self.encode_whole(text))
-        return out
-
-    def learn(self, units: set[str]) -> None:
-        words = [unit for unit in units if unit.isascii() and unit.isalpha()]  # each is one piece with the space before it
-        pieces = list(map(" ".__add__, words))
-        split = {unit: self.split.findall(unit[:-1] if unit[-1] == " " else " " + unit) for unit in units.difference(words)}
-        self.learn_pieces(set(pieces).union(*split.values()))
-        self.units.update(zip(words, map(self.pieces.__getitem__, pieces), strict=True))
-        for unit, parts in split.items():
-            self.units[unit] = b"".join(map(self.pieces.__getitem__, parts))
-
-    def learn_pieces(self, pieces: set[str]) -> None:
-        self.pieces |= self.merge(list(pieces.difference(self.pieces)))
-
-    def encode_whole(self, text: str) -> bytes:
-        """For texts with white space beside a space, where units can't be told apart by spaces."""
-        pieces = self.split.findall(text)
-        self.learn_pieces(set(pieces))
-        return b"".join(map(self.pieces.__getitem__, pieces))
-
-    def merge(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of new pieces, by matrices of pieces of similar length."""
+        if max(len(self.units), len(self.pieces)) > self.memory:
+            self.pieces, self.units = Numbered(), Numbered()
+        split = [text.split(" ") for text in texts]
+        heads = [units.pop(0) for units in split]  # the only units without a space before them
+        numbers, last = self.units.numbers(split)
+        self.learn_units()
+        ids, ends = self.units.ids_of(numbers)
+        tails = _cut(ids, ends[last])
+        odd = np.searchsorted(last, np.flatnonzero(np.diff(ends) == 0), side="right").tolist()
+        for i in {*odd, *(i for i, head in enumerate(heads) if head[-1:].isspace())}:
+            heads[i], tails[i] = texts[i], b""  # white space beside a space: units can't be told apart
+        ids, ends, last = self.encode_pieces(list(map(self.split.findall, heads)))
+        return list(map(bytes.__add__, _cut(ids, ends[last]), tails))
+
+    def encode_pieces(self, groups: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all pieces, where those of the first 0, 1, 2 ... pieces end, and where each group ends among the pieces."""
+        numbers, last = self.pieces.numbers(groups)
+        self.pieces.add(*self.merge(self.pieces.new()))
+        return *self.pieces.ids_of(numbers), last
+
+    def learn_units(self) -> None:
+        """Split new units by the pattern as one text; those that are empty or begin or end with white space get no ids."""
+        new = self.units.new()
+        is_plain = np.fromiter((unit.strip() == unit != "" for unit in new), bool, len(new))
+        plain = list(compress(new, is_plain))
+        pieces = self.split.findall("".join(map(" ".__add__, plain)))
+        ids, ends, _ = self.encode_pieces([pieces])
+        piece_ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        unit_ends = np.cumsum(np.fromiter(map(len, plain), np.int64, len(plain)) + 1)
+        sizes = np.zeros(len(new), np.int64)
+        sizes[is_plain] = np.diff(ends[np.searchsorted(piece_ends, unit_ends) + 1], prepend=0)
+        self.units.add(ids, sizes)
+
+    def merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new pieces and how many each has, by matrices of pieces of similar length."""
         raw = [piece.encode("utf-8") for piece in pieces]
         lengths = np.fromiter(map(len, raw), np.int64, len(raw))
         starts = np.cumsum(lengths) - lengths
@@ -141,7 +179,7 @@ class Encoder:
                 ids = np.where(places < lengths[part, None], data[starts[part, None] + places], self.padding)
                 for i, row in zip(part.tolist(), self.merge_rows(ids.astype(np.int32)), strict=True):
                     out[i] = row
-        return dict(zip(pieces, out, strict=True))
+        return np.frombuffer(b"".join(out), "<u4"), np.fromiter(map(len, out), np.int64, len(out)) // 4
 
     def merge_rows(self, ids: np.ndarray) -> list[bytes]:
         """One merge per row and round; a row leaves the matrix when none of its pairs merges."""

@@ -39,6 +39,24 @@ def test_ids_equal_the_library_for_any_mix_of_characters(ranks, library):
         assert encoder.decode(ids) == text.encode()
 
 
+def test_new_units_are_split_together(ranks, library):
+    class Counting:
+        def __init__(self, pattern):
+            self.pattern, self.calls = pattern, 0
+
+        def findall(self, text):
+            self.calls += 1
+            return self.pattern.findall(text)
+
+    encoder = bpe.Encoder(ranks, memory=300)
+    texts = [" ".join(f"w{i}-{k}'s," for i in range(200)) for k in range(2)] + ["no-space", " led by one", "", "ends\n", "two  spaces"]
+    for _ in range(3):  # it forgets between the rounds
+        encoder.split = Counting(encoder.split)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == list(map(library.encode_ordinary, texts))
+        assert encoder.split.calls <= len(texts) + 1
+    assert encoder.encode([]) == []
+
+
 def test_digests_of_every_document(spark, ranks, library):
     got = {r.doc_id: r for r in bpe.token_digests(bpe.encode_documents(documents(spark), ranks)).collect()}
     for i, text in enumerate(texts()):
