@@ -103,7 +103,9 @@ class Numbered(dict):
         """The ids of these strings in a row, and where those of the first 0, 1, 2 ... strings end."""
         sizes = self.sizes[numbers]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        return self.ids[np.arange(ends[-1]) + np.repeat(self.starts[numbers] - ends[:-1], sizes)], ends
+        places = np.repeat(self.starts[numbers] - ends[:-1], sizes)
+        places += np.arange(ends[-1])
+        return self.ids[places], ends
 
 
 def _cut(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
@@ -134,6 +136,7 @@ class Encoder:
         split = [text.split(" ") for text in texts]
         heads = [units.pop(0) for units in split]  # the only units without a space before them
         numbers, last = self.units.numbers(split)
+        del split  # from here on numbers do, and the strings take much memory
         self.learn_units()
         ids, ends = self.units.ids_of(numbers)
         tails = _cut(ids, ends[last])
